@@ -1,0 +1,23 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Configuration-sized sides (groups, partners, courses) are broadcast only when a row
+# count proves them at most this large; beyond it the join shuffles both sides and AQE
+# picks the strategy from runtime sizes.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on: str | list[str] | Column,
+               how: str = "inner", row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join ``big`` with a side expected to be small, broadcasting it after a size check.
+
+    Broadcasting keeps the big side where it is: no shuffle, so a hot key on the big
+    side (a group holding a third of all learners) never lands in one task.
+    """
+    n = small.limit(row_limit + 1).count()
+    side = F.broadcast(small) if n <= row_limit else small
+    return big.join(side, on, how)
