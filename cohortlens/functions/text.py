@@ -56,15 +56,17 @@ def sheet_time(c: Column | str) -> Column:
     """Read a sheet time like ``9/14/2024 18:02:11`` as TIMESTAMP_NTZ.
 
     Any other shape, an impossible date (``2/30/2024``) or hour, and NULL give NULL.
+    One pattern check, then the six fields come from a single split.
     """
     c = _col(c)
+    fields = F.split(c, "[/ :]")
 
     def part(i: int) -> Column:
-        return F.regexp_extract(c, SHEET_TIME_PATTERN, i).try_cast("int")
+        return F.get(fields, i).try_cast("int")
 
     return F.when(
         c.rlike(SHEET_TIME_PATTERN),
-        F.try_make_timestamp_ntz(part(3), part(1), part(2), part(4), part(5), part(6)))
+        F.try_make_timestamp_ntz(part(2), part(0), part(1), part(3), part(4), part(5)))
 
 
 def _regex_literal(text: str) -> str:
