@@ -4,7 +4,7 @@ file."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,11 +40,14 @@ TEXT_PART_SCHEMA = T.StructType([
     T.StructField("subject", T.StringType()), T.StructField("text", T.StringType())])
 
 
-def text_part_splitter():
-    """A function from Arrow batches of (message_id, raw) to text/plain part rows.
+def text_part_splitter(per_message: bool = False, carry: tuple[str, ...] = ()):
+    """A function from Arrow batches of (message_id, raw, *carry) to text/plain parts.
 
-    Built as a closure with its imports inside, so it is shipped to the Python workers
-    by value and needs nothing installed there beyond the standard library and pandas.
+    By default it yields one row per part; with ``per_message`` one row per message
+    holding the list of its part texts, so later steps stay per row (and stateless on
+    a stream).  Built as a closure with its imports inside, so it is shipped to the
+    Python workers by value and needs nothing installed there beyond the standard
+    library and pandas.
     """
 
     def split(batches):
@@ -71,6 +74,18 @@ def text_part_splitter():
             return (None if subject is None else str(subject)), texts
 
         for pdf in batches:
+            if per_message:
+                out = {"message_id": [], "texts": []}
+                out.update({c: [] for c in carry})
+                for row in pdf.itertuples(index=False):
+                    raw = getattr(row, "raw")
+                    _, parts = text_parts(raw) if raw is not None else (None, [])
+                    out["message_id"].append(getattr(row, "message_id"))
+                    out["texts"].append(parts)
+                    for c in carry:
+                        out[c].append(getattr(row, c))
+                yield pd.DataFrame(out)
+                continue
             ids, idx, subjects, texts = [], [], [], []
             for message_id, raw in zip(pdf["message_id"], pdf["raw"]):
                 if raw is None:
@@ -104,6 +119,22 @@ def message_text_parts(messages: DataFrame) -> DataFrame:
 LINK_PATTERN = r"(?s)Click here[^\n]*\n\( (.*?) \)\r?\n to download"
 
 
+def message_texts(messages: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per message: message_id, the carried columns and ``texts``, the list of
+    its decoded text/plain parts in document order."""
+    fields = [T.StructField("message_id", T.LongType())]
+    fields += [messages.schema[c] for c in carry]
+    fields.append(T.StructField("texts", T.ArrayType(T.StringType())))
+    return (messages.select("message_id", "raw", *carry)
+            .mapInPandas(text_part_splitter(per_message=True, carry=carry), T.StructType(fields)))
+
+
+def links_in_texts(texts: Column | str = "texts") -> Column:
+    """Distinct links of a message's part texts, first occurrence first."""
+    found = F.transform(texts, lambda t: F.regexp_extract_all(t, F.lit(LINK_PATTERN), 1))
+    return F.array_distinct(F.transform(F.flatten(found), lambda link: remove_line_breaks(link)))
+
+
 def extract_export_links(parts: DataFrame) -> DataFrame:
     """Download links found in the plain-text parts, one row per (message, link), with
     the part that holds it first.  Parts without a link give no row."""
@@ -140,13 +171,14 @@ def assert_export_course(checked: DataFrame) -> None:
         raise ExportCourseMismatch(f"survey exports of other courses in the mailbox: {names}")
 
 
-def classify_exports(filtered: DataFrame, course: str) -> DataFrame:
-    """Report type, report name and saved file name of each export notice.
+def classify_columns(course: str, subject: Column | str = "subject") -> dict[str, Column]:
+    """Report type, report name and saved file name from an export notice's subject.
 
     The lower-cased subject's text between the first and second ``': '`` is split on
     ``' for '``: type, then name (a name holding ``' for '`` is cut there).
     """
-    s = F.lower(remove_line_breaks("subject"))
+    subject = F.col(subject) if isinstance(subject, str) else subject
+    s = F.lower(remove_line_breaks(subject))
     middle = F.get(F.split(s, ": "), 1)
     pieces = F.split(middle, " for ")
     report_type = title_case(F.get(pieces, 0))
@@ -160,8 +192,14 @@ def classify_exports(filtered: DataFrame, course: str) -> DataFrame:
                  .when(own_file, F.concat(report_type, F.lit("_"), name, F.lit(".csv")))
                  .otherwise(F.concat(F.lit("Group_"), report_type, F.lit("_"), name,
                                      F.lit(".csv"))))
-    return filtered.select("message_id", report_type.alias("report_type"),
-                           report_name.alias("report_name"), file_name.alias("file_name"))
+    return {"report_type": report_type.alias("report_type"),
+            "report_name": report_name.alias("report_name"),
+            "file_name": file_name.alias("file_name")}
+
+
+def classify_exports(filtered: DataFrame, course: str) -> DataFrame:
+    """Report type, report name and saved file name of each export notice."""
+    return filtered.select("message_id", *classify_columns(course).values())
 
 
 def latest_export_per_file(classified: DataFrame, links: DataFrame) -> DataFrame:
