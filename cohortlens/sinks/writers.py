@@ -11,6 +11,8 @@ from cohortlens.sinks.versioned import Run, VersionedOutput
 # start or end with blanks.
 CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false",
                "ignoreTrailingWhiteSpace": "false", "escape": '"', "quoteAll": "false"}
+# Reading the reports back: answers may hold line breaks inside quoted values.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true"}
 
 
 def write_csv_snapshot(df: DataFrame, out: VersionedOutput) -> Run:
