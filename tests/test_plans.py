@@ -18,7 +18,7 @@ def test_master_report_plan(spark, sf001):
     p = plan(report_jobs.master_report(spark, sf001))
     assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
     assert "PythonUDF" not in p and "MapInPandas" not in p and "BatchEvalPython" not in p
-    assert p.count("FileScan parquet") <= 8
+    assert p.count("survey_answers.parquet") == 1
 
 
 def test_python_only_in_mail_parser(spark, sf001):
