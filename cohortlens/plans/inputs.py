@@ -18,15 +18,18 @@ from cohortlens.sources.tables import read_table
 class CourseData:
     """Input tables and the course-scoped DataFrames most jobs start from.
 
-    Only the course's configuration row and the name of its progress export reach
+    ``tables`` replaces input tables by DataFrames read some other way.  Only the
+    course's configuration row and the name of its progress export reach
     the driver; their values become literal filters pushed into the Parquet scans.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, course: str = DEFAULT_COURSE,
                  drive_prefix: str = DEFAULT_DRIVE_PREFIX,
                  session_prefix: str = DEFAULT_SESSION_PREFIX,
-                 platform: str = DEFAULT_PLATFORM):
+                 platform: str = DEFAULT_PLATFORM,
+                 tables: dict[str, DataFrame] | None = None):
         self.spark = spark
+        self.tables = dict(tables or {})
         self.data_dir = data_dir
         self.course = course
         self.drive_prefix = drive_prefix
@@ -34,6 +37,10 @@ class CourseData:
         self.platform = platform
 
     def table(self, name: str) -> DataFrame:
+        """An input table: one given to the constructor (for example read from CSV
+        exports), else ``<data_dir>/<name>.parquet``."""
+        if name in self.tables:
+            return self.tables[name]
         return read_table(self.spark, self.data_dir, name)
 
     @cached_property

@@ -37,6 +37,11 @@ def master_report(spark: SparkSession, data_dir: str, course: str = DEFAULT_COUR
     return _master(CourseData(spark, data_dir, course))
 
 
+def master_report_from(d: CourseData) -> DataFrame:
+    """The master report over prepared inputs (tables read from CSV exports, say)."""
+    return _master(d)
+
+
 def reorder_columns(spark: SparkSession, data_dir: str, course: str = DEFAULT_COURSE) -> DataFrame:
     """Final column order of the master report."""
     names = _layout(CourseData(spark, data_dir, course)).final_columns
