@@ -9,6 +9,7 @@ join per input on the email key.  Everything wide happens last.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -124,19 +125,26 @@ def master_layout(gp: DataFrame, sessions: DataFrame, surveys: DataFrame,
                   course: str) -> MasterLayout:
     """Find the sessions and modules that become columns.
 
-    Two aggregate queries; one row per session label and one per module tab reach
-    the driver.
+    Two small aggregate queries, run concurrently; one row per session label and one
+    per module tab reach the driver.
     """
-    labels = [r["label"] for r in
-              att.session_labels(sessions, gp).orderBy("position").select("label").collect()]
-    tabs = (surveys.where(F.col("tab").contains(srv.MODULE_SEP))
-            .groupBy("tab_ord", "tab").agg(F.min(srv.question_list()).alias("questions"))
-            .select("tab_ord", srv.after_first("tab", srv.MODULE_SEP).alias("module"),
-                    "questions", srv.has_concat_rule(
-                        srv.after_first("tab", srv.MODULE_SEP)).alias("has_rule"))
-            .orderBy("tab_ord").collect())
+    rostered = rostered_emails(gp).withColumn("_rostered", F.lit(True))
+    labels_query = (sessions.join(rostered, "email", "left")
+                    .groupBy("label").agg(F.min("tab_ord").alias("first_tab_ord"),
+                                          F.max("_rostered").alias("attended")))
+    module = srv.after_first("tab", srv.MODULE_SEP)
+    tabs_query = (surveys.where(F.col("tab").contains(srv.MODULE_SEP))
+                  .groupBy("tab_ord", "tab").agg(F.min(srv.question_list()).alias("questions"))
+                  .select("tab_ord", module.alias("module"), "questions",
+                          srv.has_concat_rule(module).alias("has_rule")))
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        label_rows, tab_rows = pool.map(lambda q: q.collect(), [labels_query, tabs_query])
+    all_first = {r["label"]: r["first_tab_ord"] for r in label_rows}
+    labels = sorted((r["label"] for r in label_rows if r["attended"]),
+                    key=lambda label: (all_first[label], label.encode("utf-8")))
     modules = [ModuleLayout(r["tab_ord"], r["module"], list(r["questions"] or []),
-                            bool(r["has_rule"])) for r in tabs]
+                            bool(r["has_rule"]))
+               for r in sorted(tab_rows, key=lambda r: r["tab_ord"])]
     names = [m.module for m in modules]
     repeated = sorted({n for n in names if names.count(n) > 1})
     if repeated:
@@ -145,16 +153,19 @@ def master_layout(gp: DataFrame, sessions: DataFrame, surveys: DataFrame,
 
 
 def _module_struct(m: ModuleLayout, eligibility: bool) -> Column:
-    """One latest submission of module ``m`` as a struct of its report cells."""
-    fields = [F.col("submitted_at").alias("f0"), F.col("token").alias("f1"),
-              F.col("first_name").alias("f2"), F.col("last_name").alias("f3")]
-    fields += [F.get(F.col("answers"), j)["answer"].alias(f"f{4 + j}")
-               for j in range(len(m.questions))]
+    """One latest submission of module ``m`` as a struct of its report cells.
+
+    The cells are one SQL expression: a module can have dozens of questions, and one
+    expression is one call into the JVM instead of several per question.
+    """
+    values = ["submitted_at", "token", "first_name", "last_name"]
+    values += [f"get(answers, {j}).answer" for j in range(len(m.questions))]
+    expr = F.expr("named_struct(" + ", ".join(f"'f{i}', {v}" for i, v in enumerate(values)) + ")")
     if m.has_rule:
-        fields.append(srv.concat_expr("module").alias("concat"))
+        expr = expr.withField("concat", srv.concat_expr("module"))
     if eligibility and m.module == WELCOME_MODULE:
-        fields.append(srv.eligibility_expr().alias("elig"))
-    return F.struct(*fields)
+        expr = expr.withField("elig", srv.eligibility_expr())
+    return expr
 
 
 def build_master(gp: DataFrame, sessions: DataFrame, latest: DataFrame,
@@ -162,15 +173,14 @@ def build_master(gp: DataFrame, sessions: DataFrame, latest: DataFrame,
                  sort: bool = True) -> DataFrame:
     """Rows of the master report in final column order.
 
-    Every input is first reduced to one row per email: attendance count and markers;
-    per module, the set of distinct latest submissions (ties kept); the list of
-    credential rows.  These aggregates are hash-partitioned by email, so joining them
-    to the learner-by-group rows needs no further shuffle of their side.  Tied
-    submissions and repeated credential rows then multiply the report by exploding
-    those sets, a narrow step in the last stage: a distinct set per module leaves
-    exactly the rows a whole-row dedup of the joined report would, before the
-    credential rows multiply it.  Display names (blanks, dots, whole sentences) are
-    applied by the last ``select``.
+    Attendance and survey answers are first reduced to one row per email: the count
+    and markers, and per module the set of distinct latest submissions (ties kept).
+    These aggregates are hash-partitioned by email, so joining them to the
+    learner-by-group rows needs no further shuffle of their side.  Tied submissions
+    then multiply the report by exploding those sets, a narrow step: a distinct set
+    per module leaves exactly the rows a whole-row dedup of the joined report would.
+    Credential rows join last, so repeated credential rows multiply the report.
+    Display names (blanks, dots, whole sentences) are applied by the last ``select``.
     """
     display: dict[str, Column] = {}
     for src, name in PROGRESS_DISPLAY:
@@ -193,13 +203,8 @@ def build_master(gp: DataFrame, sessions: DataFrame, latest: DataFrame,
     answers = (rostered_latest.groupBy("email").agg(*module_sets)
                if module_sets else rostered_latest.select("email").distinct())
 
-    creds = credentials.groupBy("email").agg(F.collect_list(
-        F.struct(F.col("credential_status").alias("status"), F.col("notes").alias("notes")))
-        .alias("_cred"))
-
     master = (base.join(attendance, "email", "left")
-              .join(answers, "email", "left")
-              .join(creds, "email", "left"))
+              .join(answers, "email", "left"))
     eligibility_col = None
     for k, m in enumerate(layout.modules):
         master = master.withColumn(f"_m{k}", F.explode_outer(f"_m{k}"))
@@ -212,9 +217,13 @@ def build_master(gp: DataFrame, sessions: DataFrame, latest: DataFrame,
             eligibility_col = F.coalesce(F.col(f"_m{k}.elig"), F.lit(""))
     if layout.eligibility:
         display[ELIGIBILITY_COLUMN] = eligibility_col if eligibility_col is not None else F.lit("")
-    master = master.withColumn("_cred", F.explode_outer("_cred"))
-    display[CREDENTIAL_STATUS_COLUMN] = F.col("_cred.status")
-    display[NOTES_COLUMN] = F.col("_cred.notes")
+    # The exploded rows keep their email partitioning, so only the credential side is
+    # shuffled; an email with many credential rows streams through the join.
+    creds = credentials.select("email", F.col("credential_status").alias("_cred_status"),
+                               F.col("notes").alias("_cred_notes"))
+    master = master.join(creds, "email", "left")
+    display[CREDENTIAL_STATUS_COLUMN] = F.col("_cred_status")
+    display[NOTES_COLUMN] = F.col("_cred_notes")
 
     if sort:
         master = master.orderBy("email", "group_name")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -93,7 +94,9 @@ def eligibility_by_partner(spark: SparkSession, data_dir: str, course: str = DEF
     return prt.eligibility_by_partner(d.partners, routes, flags)
 
 
-MANIFEST_KEYS = ["group_name", "folder_id", "report_name"]
+MANIFEST_SCHEMA = T.StructType([
+    T.StructField("group_name", T.StringType()), T.StructField("folder_id", T.StringType()),
+    T.StructField("report_name", T.StringType()), T.StructField("row_count", T.LongType())])
 
 
 def partner_manifest(d: CourseData) -> DataFrame:
@@ -119,23 +122,31 @@ def partner_report_fanout(spark: SparkSession, data_dir: str, course: str = DEFA
 
     Reports go to a new run of ``out_dir`` (default: below the shared folder), one
     folder per partner: ``folder_id=<id>/report_name=<name>/``.  Partners with no
-    rows get a header-only report.  The manifest is stored with the run.
+    rows get a header-only report.  The routed master rows are persisted once and
+    feed both the row counts of the manifest and the write.  The manifest is stored
+    with the run.
     """
     d = CourseData(spark, data_dir, course, drive_prefix)
     out = VersionedOutput(spark, out_dir or job_dir(spark, "partner_reports", data_dir, course))
     master = _master(d, sort=False)
     partners = prt.titled_partners(d.partners).select(
         F.col("title").alias("_title"), "folder_id", "report_name")
-    routed = join_small(master, partners, master["Group"] == partners["_title"])
-    manifest = partner_manifest(d).cache()
-    empty = [(r["folder_id"], r["report_name"])
-             for r in manifest.where(F.col("row_count") == 0).select(*MANIFEST_KEYS[1:]).collect()]
+    routed = (join_small(master, partners, master["Group"] == partners["_title"])
+              .drop("_title").persist(StorageLevel.MEMORY_AND_DISK))
+    counts = routed.groupBy("folder_id", "report_name").agg(F.count(F.lit(1)).alias("row_count"))
+    p = d.partners.select("group_name", "folder_id", "report_name")
+    cond = (p["report_name"] == counts["report_name"]) & p["folder_id"].eqNullSafe(counts["folder_id"])
+    manifest = (p.join(counts, cond, "left")
+                .select(p["group_name"], p["folder_id"], p["report_name"],
+                        F.coalesce(counts["row_count"], F.lit(0)).cast("bigint").alias("row_count"))
+                .collect())
+    empty = [(r["folder_id"], r["report_name"]) for r in manifest if r["row_count"] == 0]
     run = write_partner_reports(routed, master.columns, empty, out)
-    manifest.write.parquet(f"{run.path}/_manifest")
-    manifest.unpersist()
-    out.commit(run)
-    return spark.read.parquet(f"{run.path}/_manifest").select(
-        "group_name", "folder_id", "report_name", "row_count")
+    routed.unpersist()
+    manifest_df = spark.createDataFrame(manifest, MANIFEST_SCHEMA)
+    manifest_df.coalesce(1).write.parquet(f"{run.path}/_manifest")
+    out.commit(run, rows=sum(r["row_count"] for r in manifest))
+    return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{run.path}/_manifest")
 
 
 def group_progress_report(spark: SparkSession, data_dir: str, course: str = DEFAULT_COURSE,

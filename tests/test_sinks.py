@@ -38,6 +38,10 @@ def test_partner_report_fanout(spark, sf001):
             files = [f for f in os.listdir(folder) if f.endswith(".csv")]
             assert files and all(open(os.path.join(folder, f)).read().count("\n") == 1
                                  for f in files)
+    from cohortlens.plans.inputs import CourseData
+    by_copies = {(r.group_name, r.folder_id): r.row_count
+                 for r in report_jobs.partner_manifest(CourseData(spark, sf001)).collect()}
+    assert {(r.group_name, r.folder_id): r.row_count for r in manifest} == by_copies
     again = report_jobs.partner_report_fanout(spark, sf001, out_dir=out).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, manifest))
     assert VersionedOutput(spark, out).latest().run_id > run.run_id
