@@ -168,6 +168,69 @@ def _module_struct(m: ModuleLayout, eligibility: bool) -> Column:
     return expr
 
 
+def attendance_pivot(pairs: DataFrame, labels: list[str]) -> DataFrame:
+    """Per email: distinct sessions attended and one ``ATTENDED``-or-NULL cell per
+    label, in the given order.  One aggregation with a conditional cell per label,
+    combined map-side before the shuffle."""
+    cells = [F.max(F.when(F.col("label") == F.lit(label), F.lit(ATTENDED))).alias(f"_att{i}")
+             for i, label in enumerate(labels)]
+    return pairs.groupBy("email").agg(F.count(F.lit(1)).alias("_att_n"), *cells)
+
+
+def survey_answer_sets(latest: DataFrame, gp: DataFrame, layout: MasterLayout) -> DataFrame:
+    """Per rostered email, for each module the set of its distinct latest submissions
+    as report-cell structs (column ``_m<k>``); an empty set when it has none."""
+    rostered_latest = latest.join(rostered_emails(gp), "email", "left_semi")
+    sets = [F.collect_set(F.when(F.col("tab_ord") == F.lit(m.tab_ord),
+                                 _module_struct(m, layout.eligibility))).alias(f"_m{k}")
+            for k, m in enumerate(layout.modules)]
+    if not sets:
+        return rostered_latest.select("email").distinct()
+    return rostered_latest.groupBy("email").agg(*sets)
+
+
+def add_survey_answers(rows: DataFrame, answer_sets: DataFrame, layout: MasterLayout,
+                       display: dict[str, Column]) -> DataFrame:
+    """Attach every module's latest answers side by side.
+
+    Joining the per-email sets and exploding them one module after another gives one
+    row per combination of tied submissions; a module without submissions leaves its
+    cells NULL.  Registers the display name of every kept cell in ``display``.
+    """
+    out = rows.join(answer_sets, "email", "left")
+    eligibility_col = None
+    for k, m in enumerate(layout.modules):
+        out = out.withColumn(f"_m{k}", F.explode_outer(f"_m{k}"))
+        for j, name in enumerate(m.column_names):
+            if not is_dropped(name):
+                display[name] = F.col(f"_m{k}.f{j}")
+        if m.has_rule:
+            display[m.module + CONCAT_SUFFIX] = F.col(f"_m{k}.concat")
+        if layout.eligibility and m.module == WELCOME_MODULE:
+            eligibility_col = F.coalesce(F.col(f"_m{k}.elig"), F.lit(""))
+    if layout.eligibility:
+        display[ELIGIBILITY_COLUMN] = eligibility_col if eligibility_col is not None else F.lit("")
+    return out
+
+
+def add_credential_columns(rows: DataFrame, credentials: DataFrame,
+                           display: dict[str, Column]) -> DataFrame:
+    """Left join of credential status and notes on the exact email; repeated
+    credential rows multiply rows.  The rows keep their email partitioning, so only
+    the credential side is shuffled, and an email with many credential rows streams
+    through the join."""
+    creds = credentials.select("email", F.col("credential_status").alias("_cred_status"),
+                               F.col("notes").alias("_cred_notes"))
+    display[CREDENTIAL_STATUS_COLUMN] = F.col("_cred_status")
+    display[NOTES_COLUMN] = F.col("_cred_notes")
+    return rows.join(creds, "email", "left")
+
+
+def sort_by_email(rows: DataFrame) -> DataFrame:
+    """Final report order: Email, then Group (a range-partitioned sort)."""
+    return rows.orderBy("email", "group_name")
+
+
 def build_master(gp: DataFrame, sessions: DataFrame, latest: DataFrame,
                  credentials: DataFrame, layout: MasterLayout,
                  sort: bool = True) -> DataFrame:
@@ -186,49 +249,19 @@ def build_master(gp: DataFrame, sessions: DataFrame, latest: DataFrame,
     for src, name in PROGRESS_DISPLAY:
         display[name] = F.col(src)
     display[GROUP_COLUMN] = F.col("group_name")
-    base = gp.select("email", "group_name", *[c for c, _ in PROGRESS_DISPLAY if c != "email"])
-
-    pairs = att.rostered_pairs(sessions, gp)
-    marker_aggs = [F.max(F.when(F.col("label") == F.lit(label), F.lit(ATTENDED)))
-                   .alias(f"_att{i}") for i, label in enumerate(layout.labels)]
-    attendance = pairs.groupBy("email").agg(F.count(F.lit(1)).alias("_att_n"), *marker_aggs)
     display[ATTENDANCE_COUNT_COLUMN] = F.coalesce(F.col("_att_n"), F.lit(0)).cast("bigint")
     for i, label in enumerate(layout.labels):
         display[ATTENDANCE_MARKER_PREFIX + label] = F.col(f"_att{i}")
 
-    rostered_latest = latest.join(rostered_emails(gp), "email", "left_semi")
-    module_sets = [F.collect_set(F.when(F.col("tab_ord") == F.lit(m.tab_ord),
-                                        _module_struct(m, layout.eligibility))).alias(f"_m{k}")
-                   for k, m in enumerate(layout.modules)]
-    answers = (rostered_latest.groupBy("email").agg(*module_sets)
-               if module_sets else rostered_latest.select("email").distinct())
-
-    master = (base.join(attendance, "email", "left")
-              .join(answers, "email", "left"))
-    eligibility_col = None
-    for k, m in enumerate(layout.modules):
-        master = master.withColumn(f"_m{k}", F.explode_outer(f"_m{k}"))
-        for j, name in enumerate(m.column_names):
-            if not is_dropped(name):
-                display[name] = F.col(f"_m{k}.f{j}")
-        if m.has_rule:
-            display[m.module + CONCAT_SUFFIX] = F.col(f"_m{k}.concat")
-        if layout.eligibility and m.module == WELCOME_MODULE:
-            eligibility_col = F.coalesce(F.col(f"_m{k}.elig"), F.lit(""))
-    if layout.eligibility:
-        display[ELIGIBILITY_COLUMN] = eligibility_col if eligibility_col is not None else F.lit("")
-    # The exploded rows keep their email partitioning, so only the credential side is
-    # shuffled; an email with many credential rows streams through the join.
-    creds = credentials.select("email", F.col("credential_status").alias("_cred_status"),
-                               F.col("notes").alias("_cred_notes"))
-    master = master.join(creds, "email", "left")
-    display[CREDENTIAL_STATUS_COLUMN] = F.col("_cred_status")
-    display[NOTES_COLUMN] = F.col("_cred_notes")
-
+    base = gp.select("email", "group_name", *[c for c, _ in PROGRESS_DISPLAY if c != "email"])
+    rows = base.join(attendance_pivot(att.rostered_pairs(sessions, gp), layout.labels),
+                     "email", "left")
+    rows = add_survey_answers(rows, survey_answer_sets(latest, gp, layout), layout, display)
+    rows = add_credential_columns(rows, credentials, display)
     if sort:
-        master = master.orderBy("email", "group_name")
+        rows = sort_by_email(rows)
     null = F.lit(None).cast("string")
-    return master.select(*[display.get(name, null).alias(name) for name in layout.final_columns])
+    return rows.select(*[display.get(name, null).alias(name) for name in layout.final_columns])
 
 
 def master_row_counts(gp: DataFrame, latest: DataFrame, credentials: DataFrame) -> DataFrame:

@@ -13,14 +13,24 @@ import hashlib
 from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for.  AQE re-plans joins from runtime sizes, splits
-# skewed shuffle partitions and coalesces small ones.
+# skewed shuffle partitions and coalesces small ones, so the shuffle partition count
+# can be set for the largest input and still give small tasks on small inputs.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
+    # Streaming state (seen sign-in pairs) lives in RocksDB, off the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
+# For a cluster reading on the order of 100 TB: enough shuffle partitions that each
+# holds roughly the advisory size before AQE coalesces them.
+CLUSTER_CONF = {"spark.sql.shuffle.partitions": "20000"}
+
 
 def build_session(master: str = "local[*]", app_name: str = "cohortlens",
                   shuffle_partitions: int | None = None,
