@@ -84,3 +84,25 @@ def test_extract_export_links_brute_force(spark, sf001):
                     expected.add((r.message_id, r.subject.replace("\r", "").replace("\n", ""), link))
     got = {tuple(r) for r in mail_jobs.extract_export_links(spark, sf001).collect()}
     assert got == expected
+
+
+def test_latest_export_per_file_brute_force(spark, sf001):
+    classified = {r.message_id: r for r in mail_jobs.classify_exports(spark, sf001).collect()}
+    first_link = {}
+    for r in sorted(mail_jobs.message_text_parts(spark, sf001).collect(),
+                    key=lambda r: (r.message_id, r.part_index)):
+        m = re.search(r"Click here[^\n]*\n\( (.*?) \)\r?\n to download", r.text, re.S)
+        if m and r.message_id not in first_link:
+            first_link[r.message_id] = m.group(1).replace("\r", "").replace("\n", "")
+    by_file = {}
+    for mid, c in classified.items():
+        if c.file_name is not None and mid in first_link:
+            by_file.setdefault(c.file_name, []).append(mid)
+    expected = {(f, max(ids), first_link[max(ids)], classified[max(ids)].report_type,
+                 classified[max(ids)].report_name, len(ids) - 1) for f, ids in by_file.items()}
+    got = {tuple(r) for r in mail_jobs.latest_export_per_file(spark, sf001).collect()}
+    assert got == expected
+    missing = {r.group_name: (r.expected_file, r.noticed)
+               for r in mail_jobs.missing_group_exports(spark, sf001).collect()}
+    for expected_file, noticed in missing.values():
+        assert noticed == (expected_file in by_file)
