@@ -260,3 +260,43 @@ def approx_answer_length_quantiles(surveys: DataFrame) -> DataFrame:
             .select("tab_ord", "question", "n",
                     F.col("q")[0].cast("bigint").alias("p50"),
                     F.col("q")[1].cast("bigint").alias("p90")))
+
+
+def module_completion_funnel(gp: DataFrame, latest: DataFrame,
+                             modules: list[tuple[int, str]]) -> DataFrame:
+    """Drop-off across the course's modules, in tab order.
+
+    Per module: ``responded``, rostered learners with a latest submission in it, and
+    ``reached``, those who also answered every earlier module; ``learners`` is the
+    number of rostered learners.  Each learner's answered tabs are gathered once
+    (at most one entry per module), then one aggregation counts every module.
+    """
+    tabs = [t for t, _ in modules]
+    answered = (latest.join(rostered_emails(gp), "email", "left_semi")
+                .groupBy("email").agg(F.collect_set("tab_ord").alias("tabs")))
+    per_learner = rostered_emails(gp).join(answered, "email", "left").select(
+        F.coalesce(F.col("tabs"), F.array().cast("array<int>")).alias("tabs"))
+    counts = [F.count(F.lit(1)).alias("learners")]
+    for k, t in enumerate(tabs):
+        earlier = F.array(*[F.lit(x) for x in tabs[: k + 1]])
+        counts.append(F.count_if(F.array_contains("tabs", F.lit(t))).alias(f"r{k}"))
+        counts.append(F.count_if(F.size(F.array_except(earlier, F.col("tabs"))) == 0)
+                      .alias(f"c{k}"))
+    totals = per_learner.agg(*counts)
+    rows = F.array(*[F.struct(F.lit(t).cast("int").alias("tab_ord"), F.lit(m).alias("module"),
+                              F.lit(k + 1).cast("int").alias("position"),
+                              F.col(f"r{k}").alias("responded"), F.col(f"c{k}").alias("reached"))
+                     for k, (t, m) in enumerate(modules)]) if modules else \
+        F.array().cast("array<struct<tab_ord:int,module:string,position:int,responded:bigint,"
+                       "reached:bigint>>")
+    return (totals.select("learners", F.explode(rows).alias("r"))
+            .select("r.tab_ord", "r.module", "r.position", "r.responded", "r.reached",
+                    "learners"))
+
+
+def module_tabs(surveys: DataFrame) -> list[tuple[int, str]]:
+    """(tab_ord, module) of the workbook's module tabs in tab order (schema-sized)."""
+    rows = (surveys.where(F.col("tab").contains(MODULE_SEP))
+            .select("tab_ord", after_first("tab", MODULE_SEP).alias("module"))
+            .distinct().collect())
+    return sorted((r["tab_ord"], r["module"]) for r in rows)

@@ -114,3 +114,11 @@ def credential_request_status(spark: SparkSession, data_dir: str,
     """Rostered learners who requested a micro-credential, with their statuses."""
     d = CourseData(spark, data_dir, course)
     return cred.credential_request_status(d.gp, d.latest, d.table("credential_status"))
+
+
+def module_completion_funnel(spark: SparkSession, data_dir: str,
+                             course: str = DEFAULT_COURSE) -> DataFrame:
+    """Rostered learners answering each module, and those who answered every module
+    up to it, in tab order."""
+    d = CourseData(spark, data_dir, course)
+    return srv.module_completion_funnel(d.gp, d.latest, srv.module_tabs(d.surveys))
