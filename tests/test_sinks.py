@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from cohortlens.plans import report_jobs
+from cohortlens.plans import course_jobs, report_jobs
 from cohortlens.sinks.versioned import VersionedOutput
 from cohortlens.sinks.writers import CSV_READ_OPTIONS, partition_dir_name
 
@@ -58,3 +58,30 @@ def test_group_progress_report_publishes_snapshot(spark, sf001):
     assert "position" not in back.columns
     table = VersionedOutput(spark, os.path.join(out, "table")).latest()
     assert spark.read.parquet(table.path).count() == len(rows)
+
+
+def test_partner_losing_all_rows_gets_header_only_report(spark, data_root):
+    import duckdb
+    src = os.path.join(data_root, "sf0.001")
+    before, after = tempfile.mkdtemp(prefix="before-"), tempfile.mkdtemp(prefix="after-")
+    names = ["course_config", "course_catalog", "group_config", "progress", "rosters",
+             "attendance", "survey_answers", "credential_status"]
+    first = report_jobs.partner_report_fanout(spark, src, out_dir=os.path.join(before, "out"))
+    partner = next(r for r in first.collect() if r.row_count > 0)
+    titles = {r.group_name: r.title for r in course_jobs.partner_title_case(spark, src).collect()}
+    roster_file = f"Group_Progress Report_{titles[partner.group_name]}.csv".replace("'", "''")
+    for name in names:
+        where = ""
+        if name == "rosters":
+            where = f"WHERE file_name <> '{roster_file}'"
+        duckdb.sql(f"COPY (SELECT * FROM read_parquet('{src}/{name}.parquet') {where}) "
+                   f"TO '{after}/{name}.parquet' (FORMAT parquet)")
+    out = os.path.join(before, "out")
+    second = {(r.group_name, r.folder_id): r.row_count
+              for r in report_jobs.partner_report_fanout(spark, after, out_dir=out).collect()}
+    assert second[(partner.group_name, partner.folder_id)] == 0
+    run = VersionedOutput(spark, out).latest()
+    folder = os.path.join(run.path, partition_dir_name("folder_id", partner.folder_id),
+                          partition_dir_name("report_name", partner.report_name))
+    files = [f for f in os.listdir(folder) if f.endswith(".csv")]
+    assert files and all(open(os.path.join(folder, f)).read().count("\n") == 1 for f in files)
