@@ -19,12 +19,16 @@ class ExportCourseMismatch(RuntimeError):
     """A survey-result export names another course than the one being reported."""
 
 
+def is_export_message(platform: str) -> Column:
+    """Unread, subject contains ``export`` and sender contains the platform name, both
+    ignoring case.  A NULL subject never matches."""
+    return (~F.col("seen") & F.lower(F.col("subject")).contains("export")
+            & F.lower(F.col("sender")).contains(platform.lower()))
+
+
 def filter_export_messages(messages: DataFrame, platform: str) -> DataFrame:
-    """Unread messages whose subject contains ``export`` and whose sender contains the
-    platform name, both ignoring case.  A NULL subject never matches."""
-    return (messages.where(~F.col("seen")
-                           & F.lower(F.col("subject")).contains("export")
-                           & F.lower(F.col("sender")).contains(platform.lower()))
+    """Unread export notifications from the platform."""
+    return (messages.where(is_export_message(platform))
             .select("message_id", "received_at", "sender", "subject"))
 
 

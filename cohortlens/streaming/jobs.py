@@ -104,9 +104,7 @@ def export_notification_intake(spark: SparkSession, data_dir: str, course: str =
     """
     base = stream_dir or job_dir(spark, "export_notification_intake", data_dir, course, platform)
     messages = read_stream(spark, data_dir, "messages", max_files_per_trigger)
-    wanted = messages.where(~F.col("seen")
-                            & F.lower(F.col("subject")).contains("export")
-                            & F.lower(F.col("sender")).contains(platform.lower()))
+    wanted = messages.where(mail.is_export_message(platform))
     texts = mail.message_texts(wanted, carry=("subject",))
     manifest = (texts.withColumn("link", F.explode(mail.links_in_texts()))
                 .select("message_id", remove_line_breaks("subject").alias("subject"), "link",
