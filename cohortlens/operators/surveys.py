@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.rules import (
@@ -41,14 +41,17 @@ def latest_submission(surveys: DataFrame) -> DataFrame:
     """Each email's latest submission per tab; every tied row is kept.
 
     Unparsable times rank below all others, so a tab with no readable time keeps all
-    its rows.  The ``rank() == 1`` filter plans as a group limit that also runs before
-    the shuffle: every task keeps only its own top rows per (email, tab), so an
-    account that submits a tenth of all rows sends only its latest rows on.
+    its rows.  The greatest time per (email, tab) is an aggregate, combined map-side
+    before its shuffle; the rows then join it back.  A (email, tab) group holding a
+    large share of all rows (copies of one submission all tie) is therefore split
+    across tasks by the skew handling of the join instead of landing in one task,
+    and when the per-group maxima are small they are broadcast and the rows do not
+    move at all.
     """
-    w = Window.partitionBy("email", "tab_ord").orderBy(F.col("ts").desc_nulls_last())
-    return (module_submissions(surveys)
-            .withColumn("_rank", F.rank().over(w))
-            .where(F.col("_rank") == 1)
+    rows = module_submissions(surveys)
+    best = rows.groupBy("email", "tab_ord").agg(F.max("ts").alias("_best"))
+    return (rows.join(best, ["email", "tab_ord"])
+            .where(F.col("ts").eqNullSafe(F.col("_best")))
             .select(*LATEST_COLUMNS))
 
 
