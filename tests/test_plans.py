@@ -1,6 +1,8 @@
 """Physical plans: filters reach the scans, no cartesian products, Python only in
 the mail parser, and the latest submission pre-aggregates before its shuffle."""
 
+import re
+
 from cohortlens.plans import mail_jobs, report_jobs, survey_jobs
 
 
@@ -20,7 +22,7 @@ def test_master_report_plan(spark, sf001):
     assert "PythonUDF" not in p and "MapInPandas" not in p and "BatchEvalPython" not in p
     # The wide answers column is read once; the greatest-time aggregate reads only
     # the narrow columns of the same table.
-    assert p.count("answers:array<struct<question:string,answer:string>>") == 1
+    assert len(re.findall(r"FileScan parquet [^\n]*\banswers#", p)) == 1
 
 
 def test_python_only_in_mail_parser(spark, sf001):
