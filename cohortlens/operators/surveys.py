@@ -37,24 +37,28 @@ def module_submissions(surveys: DataFrame) -> DataFrame:
             .withColumn("ts", sheet_time("submitted_at")))
 
 
-def latest_submission(surveys: DataFrame) -> DataFrame:
-    """Each email's latest submission per tab; every tied row is kept.
-
-    Unparsable times rank below all others, so a tab with no readable time keeps all
-    its rows.  The greatest time per (email, tab) is an aggregate, combined map-side
-    before its shuffle; the rows then join it back.  A (email, tab) group holding a
-    large share of all rows (copies of one submission all tie) is therefore split
-    across tasks by the skew handling of the join instead of landing in one task,
-    and when the per-group maxima are small they are broadcast and the rows do not
-    move at all.
+def keep_latest(rows: DataFrame) -> DataFrame:
+    """Rows whose ``ts`` is the greatest of their (email, tab_ord) group; all ties are
+    kept, and NULL times rank below all others (a group with no readable time keeps
+    all its rows).
+
+    The greatest time per group is an aggregate, combined map-side before its
+    shuffle; the rows then join it back.  A group holding a large share of all rows
+    (copies of one submission all tie) is therefore split across tasks by the skew
+    handling of the join instead of landing in one task, and when the per-group
+    maxima are small they are broadcast and the rows do not move at all.
     """
-    rows = module_submissions(surveys)
     best = rows.groupBy("email", "tab_ord").agg(F.max("ts").alias("_best"))
     return (rows.join(best, ["email", "tab_ord"])
             .where(F.col("ts").eqNullSafe(F.col("_best")))
             .select(*LATEST_COLUMNS))
 
 
+def latest_submission(surveys: DataFrame) -> DataFrame:
+    """Each email's latest submission per tab of the workbook, ties kept."""
+    return keep_latest(module_submissions(surveys))
+
+
 def question_list(answers: Column | str = "answers") -> Column:
     return F.transform(answers, lambda a: a["question"])
 

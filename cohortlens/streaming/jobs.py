@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -80,11 +80,8 @@ def latest_submission_stream(spark: SparkSession, data_dir: str, course: str = D
         batch = batch.select(*srv.LATEST_COLUMNS)
         touched = batch.select(*keys).distinct()
         kept = previous.join(touched, keys, "left_anti")
-        w = Window.partitionBy(*keys).orderBy(F.col("ts").desc_nulls_last())
-        reranked = (previous.join(touched, keys, "left_semi").unionByName(batch)
-                    .withColumn("_rank", F.rank().over(w)).where(F.col("_rank") == 1)
-                    .select(*srv.LATEST_COLUMNS))
-        return kept.unionByName(reranked)
+        candidates = previous.join(touched, keys, "left_semi").unionByName(batch)
+        return kept.unionByName(srv.keep_latest(candidates))
 
     _run_available(rows.writeStream.outputMode("append").foreachBatch(table.merger(merge)),
                    f"{base}/checkpoint")
