@@ -290,9 +290,9 @@ def email_variant_report(sources: dict[str, DataFrame]) -> DataFrame:
 
     pairs = None
     for table, df in sources.items():
-        part = (df.where(F.col("email").isNotNull())
-                .select("email", F.lit(table).alias("source")).distinct())
+        part = df.where(F.col("email").isNotNull()).select("email", F.lit(table).alias("source"))
         pairs = part if pairs is None else pairs.unionByName(part)
+    # One distinct over the union: each input is combined map-side, one shuffle.
     pairs = pairs.distinct()
     return (pairs.withColumn("form", F.lower(trim_unicode("email")))
             .groupBy("form").agg(F.sort_array(F.collect_set("email")).alias("variants"),
