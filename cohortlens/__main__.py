@@ -55,8 +55,9 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{name:34s} {summary}")
         return 0
 
-    from cohortlens.session import build_session
-    spark = build_session(args.master)
+    from cohortlens.session import CLUSTER_CONF, build_session
+    spark = build_session(args.master,
+                          extra_conf=None if args.master.startswith("local") else CLUSTER_CONF)
     if args.command == "run":
         fn = jobs[args.job]
         kwargs = {"course": args.course} if "course" in inspect.signature(fn).parameters else {}
