@@ -298,3 +298,35 @@ def email_variant_report(sources: dict[str, DataFrame]) -> DataFrame:
             .groupBy("form").agg(F.sort_array(F.collect_set("email")).alias("variants"),
                                  F.sort_array(F.collect_set("source")).alias("sources"))
             .where(F.size("variants") >= 2))
+
+
+def group_engagement_summary(gp: DataFrame, sessions: DataFrame, latest: DataFrame,
+                             credentials: DataFrame, flags: DataFrame | None) -> DataFrame:
+    """Per group: distinct learners, how many attended a session, their mean distinct
+    sessions, how many answered any survey module, how many are eligible for the
+    extended survey (NULL when the course takes none) and how many have a credential
+    record.
+
+    Each feature is an aggregate per email; the features join on email and the group
+    totals are combined map-side, so a very large group costs no single task more
+    than its share.
+    """
+    members = gp.select("group_name", "email").distinct()
+    counts = att.attendance_count(sessions)
+    answered = latest.select("email").distinct().withColumn("_answered", F.lit(1))
+    credited = credentials.select("email").distinct().withColumn("_credited", F.lit(1))
+    features = (members.join(counts, "email", "left").join(answered, "email", "left")
+                .join(credited, "email", "left"))
+    aggs = [F.count(F.lit(1)).alias("learners"),
+            F.count_if(F.col("attendance_count") > 0).alias("attended"),
+            F.avg(F.coalesce(F.col("attendance_count"), F.lit(0))).alias("mean_sessions"),
+            F.count("_answered").alias("responded")]
+    if flags is not None:
+        eligible = (flags.where(F.col("flag") == "Yes").select("email").distinct()
+                    .withColumn("_eligible", F.lit(1)))
+        features = features.join(eligible, "email", "left")
+        aggs.append(F.count("_eligible").alias("eligible"))
+    else:
+        aggs.append(F.lit(None).cast("bigint").alias("eligible"))
+    aggs.append(F.count("_credited").alias("with_credential"))
+    return features.groupBy("group_name").agg(*aggs)

@@ -166,3 +166,13 @@ def group_progress_report(spark: SparkSession, data_dir: str, course: str = DEFA
     write_csv_snapshot(rows, VersionedOutput(spark, f"{base}/snapshot"))
     overwrite_table(rows, VersionedOutput(spark, f"{base}/table"))
     return ranked
+
+
+def group_engagement_summary(spark: SparkSession, data_dir: str,
+                             course: str = DEFAULT_COURSE) -> DataFrame:
+    """Attendance, survey response, eligibility and credential coverage per group."""
+    d = CourseData(spark, data_dir, course)
+    flags = (srv.eligibility_flag(d.gp, d.latest, course)
+             if srv.course_has_eligibility(course) else None)
+    return rpt.group_engagement_summary(d.gp, d.sessions, d.latest,
+                                        d.table("credential_status"), flags)
