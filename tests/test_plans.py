@@ -28,3 +28,30 @@ def test_master_report_plan(spark, sf001):
 def test_python_only_in_mail_parser(spark, sf001):
     assert "MapInPandas" in plan(mail_jobs.message_text_parts(spark, sf001))
     assert "MapInPandas" not in plan(mail_jobs.classify_exports(spark, sf001))
+
+
+def _batch_jobs():
+    import inspect
+
+    from cohortlens.plans import attendance_jobs, course_jobs, mail_jobs, survey_jobs
+    writers = {"partner_report_fanout", "group_progress_report"}
+    jobs = {}
+    for mod in (course_jobs, attendance_jobs, survey_jobs, mail_jobs, report_jobs):
+        for name, fn in inspect.getmembers(mod, inspect.isfunction):
+            params = list(inspect.signature(fn).parameters)
+            if (fn.__module__ == mod.__name__ and not name.startswith("_")
+                    and params[:2] == ["spark", "data_dir"] and name not in writers):
+                jobs[name] = fn
+    return jobs
+
+
+MAIL_PARSING = {"message_text_parts", "extract_export_links", "latest_export_per_file",
+                "missing_group_exports"}
+
+
+def test_every_batch_job_plan(spark, sf001):
+    for name, fn in sorted(_batch_jobs().items()):
+        p = plan(fn(spark, sf001))
+        assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p, name
+        assert "PythonUDF" not in p and "BatchEvalPython" not in p, name
+        assert ("MapInPandas" in p) == (name in MAIL_PARSING), name
