@@ -89,3 +89,20 @@ def test_latest_submission_ignores_order_and_partitioning(spark, subs, parts):
         expected += [(e, o, t, tok) for p, t, tok in items if p == best]
     got = [(r.email, r.tab_ord, r.submitted_at, r.token) for r in a]
     assert sorted(map(key, got)) == sorted(map(key, expected))
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["G1", "G2", "Big"]),
+                          st.one_of(st.none(), st.sampled_from(["Aa", "b", "Éc", "a"])),
+                          st.integers(0, 10_000)), min_size=1, max_size=60, unique_by=lambda t: t[2]),
+       st.integers(1, 9))
+def test_global_position_is_the_sorted_rank(spark, rows, parts):
+    from cohortlens.operators.ordering import with_global_position
+    df = spark.createDataFrame(rows, "g string, name string, id long").repartition(parts)
+    order = [F.col("g").asc(), F.col("name").asc_nulls_last(), F.col("id").asc()]
+    got = {(r.g, r.name, r.id): r.position for r in with_global_position(df, order).collect()}
+
+    def key(t):
+        return (t[0].encode(), t[1] is None, (t[1] or "").encode(), t[2])
+    expected = {t: i for i, t in enumerate(sorted(rows, key=key), start=1)}
+    assert got == expected
