@@ -39,9 +39,11 @@ class CourseData:
     def table(self, name: str) -> DataFrame:
         """An input table: one given to the constructor (for example read from CSV
         exports), else ``<data_dir>/<name>.parquet``."""
-        if name in self.tables:
-            return self.tables[name]
-        return read_table(self.spark, self.data_dir, name)
+        if name not in self.tables:
+            # Read once per job: every use shares one relation (one file listing and
+            # footer read), and identical subplans can reuse each other's exchanges.
+            self.tables[name] = read_table(self.spark, self.data_dir, name)
+        return self.tables[name]
 
     @cached_property
     def course_row(self) -> Row:
