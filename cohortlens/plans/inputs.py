@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -59,6 +60,14 @@ class CourseData:
 
     @cached_property
     def gp(self) -> DataFrame:
+        """Learner-by-group rows.  The course row and the progress-export choice are
+        two small independent queries, so they run concurrently here; a failed course
+        lookup surfaces only when a step needs the course row."""
+        if "course_row" not in self.__dict__ and "progress_rows" not in self.__dict__:
+            with ThreadPoolExecutor(max_workers=2) as pool:
+                pool.submit(lambda: self.course_row)
+                rows = pool.submit(lambda: self.progress_rows)
+            rows.result()
         return roster.group_progress(self.progress_rows, self.membership)
 
     @cached_property
