@@ -5,7 +5,9 @@
     python -m cohortlens list
 
 ``report`` builds the grouped progress snapshot, the master report (a new Parquet run
-below ``--out``) and the partner reports, and prints the partner manifest.
+below ``--out``) and the partner reports, and prints the partner manifest.  With
+``--csv-rosters``, ``--csv-progress``, ``--csv-answers`` or ``--csv-attendance`` it
+reads those inputs from downloaded CSV export folders instead of the tables.
 """
 
 from __future__ import annotations
@@ -46,6 +48,10 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", help="folder to write the rows to (default: print 20)")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     report.add_argument("--out", required=True, help="folder for the published outputs")
+    for name, what in (("rosters", "group roster CSV files"), ("progress", "progress export CSVs"),
+                       ("answers", "survey workbook tabs as CSV"),
+                       ("attendance", "attendance workbook tabs as CSV")):
+        report.add_argument(f"--csv-{name}", help=f"folder of {what}, read instead of the table")
     args = parser.parse_args(argv)
 
     jobs = _jobs()
@@ -82,12 +88,20 @@ def main(argv: list[str] | None = None) -> int:
     from cohortlens.sinks.versioned import VersionedOutput
     from cohortlens.sinks.writers import overwrite_table
     base = args.out.rstrip("/")
-    report_jobs.group_progress_report(spark, args.data, args.course, out_dir=f"{base}/progress")
-    master = report_jobs.master_report(spark, args.data, args.course)
+    from cohortlens.operators.config import require_course
+    from cohortlens.sources.csv_exports import export_tables
+    from cohortlens.sources.tables import read_table
+    row = require_course(read_table(spark, args.data, "course_config"), args.course)
+    tables = export_tables(spark, row["answers_url"], row["attendance_url"],
+                           args.csv_rosters, args.csv_progress, args.csv_answers,
+                           args.csv_attendance)
+    report_jobs.group_progress_report(spark, args.data, args.course,
+                                      out_dir=f"{base}/progress", tables=tables)
+    master = report_jobs.master_report(spark, args.data, args.course, tables=tables)
     run_ = overwrite_table(master, VersionedOutput(spark, f"{base}/master"))
     print(f"master report: {run_.path}")
     manifest = report_jobs.partner_report_fanout(spark, args.data, args.course,
-                                                 out_dir=f"{base}/partners")
+                                                 out_dir=f"{base}/partners", tables=tables)
     manifest.show(100, truncate=False)
     return 0
 

@@ -32,10 +32,12 @@ def _master(d: CourseData, sort: bool = True) -> DataFrame:
                             _layout(d), sort=sort)
 
 
-def master_report(spark: SparkSession, data_dir: str, course: str = DEFAULT_COURSE) -> DataFrame:
+def master_report(spark: SparkSession, data_dir: str, course: str = DEFAULT_COURSE,
+                  tables: dict[str, DataFrame] | None = None) -> DataFrame:
     """The wide master report, one row per rostered learner and group (times tied
-    survey rows and repeated credential rows), sorted by Email then Group."""
-    return _master(CourseData(spark, data_dir, course))
+    survey rows and repeated credential rows), sorted by Email then Group.
+    ``tables`` replaces input tables (for example ones read from CSV exports)."""
+    return _master(CourseData(spark, data_dir, course, tables=tables))
 
 
 def master_report_from(d: CourseData) -> DataFrame:
@@ -117,7 +119,8 @@ def partner_manifest(d: CourseData) -> DataFrame:
 
 def partner_report_fanout(spark: SparkSession, data_dir: str, course: str = DEFAULT_COURSE,
                           drive_prefix: str = DEFAULT_DRIVE_PREFIX,
-                          out_dir: str | None = None) -> DataFrame:
+                          out_dir: str | None = None,
+                          tables: dict[str, DataFrame] | None = None) -> DataFrame:
     """Write one CSV report per partner group and return the manifest.
 
     Reports go to a new run of ``out_dir`` (default: below the shared folder), one
@@ -126,7 +129,7 @@ def partner_report_fanout(spark: SparkSession, data_dir: str, course: str = DEFA
     feed both the row counts of the manifest and the write.  The manifest is stored
     with the run.
     """
-    d = CourseData(spark, data_dir, course, drive_prefix)
+    d = CourseData(spark, data_dir, course, drive_prefix, tables=tables)
     out = VersionedOutput(spark, out_dir or job_dir(spark, "partner_reports", data_dir, course))
     master = _master(d, sort=False)
     partners = prt.titled_partners(d.partners).select(
@@ -150,14 +153,15 @@ def partner_report_fanout(spark: SparkSession, data_dir: str, course: str = DEFA
 
 
 def group_progress_report(spark: SparkSession, data_dir: str, course: str = DEFAULT_COURSE,
-                          out_dir: str | None = None) -> DataFrame:
+                          out_dir: str | None = None,
+                          tables: dict[str, DataFrame] | None = None) -> DataFrame:
     """Publish the grouped progress snapshot and return its rows with positions.
 
     Order: group, last name (missing last), email, user id.  The snapshot is written
     as a CSV folder with a header, and the progress table is replaced by a new
     Parquet run with the same rows.
     """
-    d = CourseData(spark, data_dir, course)
+    d = CourseData(spark, data_dir, course, tables=tables)
     base = out_dir or job_dir(spark, "group_progress", data_dir, course)
     order = [F.col("group_name").asc(), F.col("last_name").asc_nulls_last(),
              F.col("email").asc(), F.col("user_id").asc()]

@@ -228,3 +228,24 @@ def attendance_workbook(spark: SparkSession, folder: str, workbook: str) -> Data
         F.lit(workbook).alias("workbook"), "tab_ord", "tab",
         _cell("First name").alias("first_name"), _cell("Last name").alias("last_name"),
         _cell("Email").alias("email"), _cell("Submitted At").alias("submitted_at"))
+
+
+def export_tables(spark: SparkSession, answers_url: str, attendance_url: str,
+                  rosters_dir: str | None = None, progress_dir: str | None = None,
+                  answers_dir: str | None = None,
+                  attendance_dir: str | None = None) -> dict[str, DataFrame]:
+    """Input tables read from CSV export folders, for ``CourseData(tables=...)``.
+
+    Only the folders given are read; the workbook URLs tag the survey and attendance
+    rows as the course's own workbooks.
+    """
+    tables: dict[str, DataFrame] = {}
+    if rosters_dir:
+        tables["rosters"] = scan_rosters(spark, rosters_dir)[0]
+    if progress_dir:
+        tables["progress"] = scan_progress(spark, progress_dir)
+    if answers_dir:
+        tables["survey_answers"] = survey_workbook(spark, answers_dir, answers_url)
+    if attendance_dir:
+        tables["attendance"] = attendance_workbook(spark, attendance_dir, attendance_url)
+    return tables
