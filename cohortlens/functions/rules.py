@@ -66,3 +66,7 @@ RATING_MODULE = "Feedback"
 RATING_QUESTION = "Overall how do you rate your experience of participating in the program?"
 RATING_COLUMN = f"{RATING_MODULE}_{RATING_QUESTION}"
 CREDENTIAL_REQUEST_MODULE = "Request a micro-credential"
+
+# Month abbreviations used in session tab titles ("Jan 10", "Sept 14").
+SESSION_MONTHS = {"Jan": 1, "Feb": 2, "Mar": 3, "Apr": 4, "May": 5, "Jun": 6, "Jul": 7,
+                  "Aug": 8, "Sep": 9, "Sept": 9, "Oct": 10, "Nov": 11, "Dec": 12}

@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.functions.rules import ATTENDANCE_MARKER_PREFIX, ATTENDED
-from cohortlens.functions.text import strip_prefix
+from cohortlens.functions.rules import ATTENDANCE_MARKER_PREFIX, ATTENDED, SESSION_MONTHS
+from cohortlens.functions.text import sheet_time, strip_prefix
 from cohortlens.operators.roster import rostered_emails
 
 SESSION_COLUMNS = ["tab_ord", "tab", "label", "first_name", "last_name", "email",
@@ -131,3 +131,23 @@ def approx_session_reach(sessions: DataFrame) -> DataFrame:
             .groupBy("label")
             .agg(F.theta_sketch_agg("email", THETA_LG_NOMINAL_ENTRIES).alias("sk"))
             .select("label", F.theta_sketch_estimate("sk").cast("double").alias("reach")))
+
+
+def late_signins(sessions: DataFrame) -> DataFrame:
+    """Per session label ending in a month and day ("Sept 14", "Drop-in Oct 30"): sign-ins
+    with a readable time, how many fall on a later day than the session (the session's
+    year taken from the sign-in), and the most days late."""
+    months = F.create_map(*[x for k, v in SESSION_MONTHS.items() for x in (F.lit(k), F.lit(v))])
+    signed = sheet_time("submitted_at")
+    month = F.element_at(months, F.regexp_extract("label", r"([A-Za-z]+) (\d{1,2})$", 1))
+    day = F.regexp_extract("label", r"([A-Za-z]+) (\d{1,2})$", 2).try_cast("int")
+    session_day = F.try_make_timestamp_ntz(F.year(signed), month, day, F.lit(0), F.lit(0),
+                                           F.lit(0)).cast("date")
+    rows = (sessions.select("label", signed.cast("date").alias("signed_day"),
+                            session_day.alias("session_day"))
+            .where(F.col("signed_day").isNotNull() & F.col("session_day").isNotNull()))
+    late_days = F.datediff("signed_day", "session_day")
+    return rows.groupBy("label").agg(
+        F.count(F.lit(1)).alias("sign_ins"),
+        F.count_if(late_days > 0).alias("late"),
+        F.coalesce(F.max(F.when(late_days > 0, late_days)), F.lit(0)).alias("max_days_late"))

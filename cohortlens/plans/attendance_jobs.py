@@ -68,3 +68,8 @@ def approx_session_reach(spark: SparkSession, data_dir: str,
                          course: str = DEFAULT_COURSE) -> DataFrame:
     """Approximate distinct people per session."""
     return att.approx_session_reach(_data(spark, data_dir, course).sessions)
+
+
+def late_signins(spark: SparkSession, data_dir: str, course: str = DEFAULT_COURSE) -> DataFrame:
+    """Sign-ins on a later day than their session, per session."""
+    return att.late_signins(_data(spark, data_dir, course).sessions)
