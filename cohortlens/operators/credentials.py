@@ -47,3 +47,22 @@ def credential_request_status(gp: DataFrame, latest: DataFrame,
             .select("email", "requested_at",
                     F.coalesce(F.col("statuses"), F.array().cast("array<string>"))
                     .alias("statuses")))
+
+
+def credential_pipeline(gp: DataFrame, latest: DataFrame, credentials: DataFrame) -> DataFrame:
+    """Per group: distinct learners, learners who requested a micro-credential (a
+    latest submission of the request module), requesters with a credential record
+    (exact email), and learners with a record but no request.  Each flag is one
+    distinct email list joined on email; the group totals combine map-side."""
+    members = gp.select("group_name", "email").distinct()
+    requested = (latest.where(F.col("module") == CREDENTIAL_REQUEST_MODULE)
+                 .select("email").distinct().withColumn("_req", F.lit(True)))
+    recorded = credentials.select("email").distinct().withColumn("_rec", F.lit(True))
+    flags = (members.join(requested, "email", "left").join(recorded, "email", "left")
+             .select("group_name", F.coalesce("_req", F.lit(False)).alias("req"),
+                     F.coalesce("_rec", F.lit(False)).alias("rec")))
+    return flags.groupBy("group_name").agg(
+        F.count(F.lit(1)).alias("learners"),
+        F.count_if("req").alias("requested"),
+        F.count_if(F.col("req") & F.col("rec")).alias("requested_with_record"),
+        F.count_if(~F.col("req") & F.col("rec")).alias("record_without_request"))

@@ -122,3 +122,10 @@ def module_completion_funnel(spark: SparkSession, data_dir: str,
     up to it, in tab order."""
     d = CourseData(spark, data_dir, course)
     return srv.module_completion_funnel(d.gp, d.latest, srv.module_tabs(d.surveys))
+
+
+def credential_pipeline(spark: SparkSession, data_dir: str,
+                        course: str = DEFAULT_COURSE) -> DataFrame:
+    """Micro-credential requests and credential records per group."""
+    d = CourseData(spark, data_dir, course)
+    return cred.credential_pipeline(d.gp, d.latest, d.table("credential_status"))
