@@ -3,8 +3,10 @@ attendance markers, latest survey answers, eligibility and credential status.
 
 The report's columns depend on the data (sessions attended, survey modules and
 their questions).  They are found first, with small aggregate queries whose
-schema-sized results reach the driver, and then the rows are built with one left
-join per input on the email key.  Everything wide happens last.
+schema-sized results reach the driver.  The rows are then built from per-email
+aggregates (attendance, per-module answer sets) left-joined on the email key, tied
+submissions exploded in place, and credential rows joined last.  Everything wide
+happens last.
 """
 
 from __future__ import annotations
