@@ -77,3 +77,21 @@ def test_export_notification_intake(spark, arriving):
     assert rows(jobs.export_notification_intake(spark, folder, stream_dir=state)) == expected
     side = spark.read.parquet(os.path.join(state, "course_mismatches"))
     assert side.where(F.col("matches")).count() == 0
+
+
+def test_streams_with_one_file_per_micro_batch(spark, data_root):
+    src = os.path.join(data_root, "sf0.001")
+    folder = tempfile.mkdtemp(prefix="batches-")
+    for name in STATIC:
+        read_table(spark, src, name).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    for name in ("attendance", "survey_answers"):
+        for part in range(4):
+            duckdb.sql(f"COPY (SELECT * FROM read_parquet('{src}/{name}.parquet') t "
+                       f"WHERE hash(t::VARCHAR) % 4 = {part}) "
+                       f"TO '{folder}/{name}-{part:03d}.parquet' (FORMAT parquet)")
+    counts = jobs.attendance_count_stream(spark, folder, stream_dir=tempfile.mkdtemp(),
+                                          max_files_per_trigger=1)
+    assert rows(counts) == rows(attendance_jobs.attendance_count(spark, src))
+    latest = jobs.latest_submission_stream(spark, folder, stream_dir=tempfile.mkdtemp(),
+                                           max_files_per_trigger=1)
+    assert rows(latest) == rows(survey_jobs.latest_submission(spark, src))
