@@ -11,15 +11,17 @@ ends a section, ``.`` a paragraph and a space a phrase.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortlens.llm.frames import cut_lineage, read_table
+from cohortlens.llm.frames import read_table
 
 SECTION_END = r"(?<=\n[ \t]{0,9}\r?\n)"
 PARAGRAPH_END = r"(?<=\n)"
-# Up to a punctuation mark, but no longer than 32 characters.
-PHRASE = r"(?s)[^.,;:!?|]{0,32}[.,;:!?|]*\s?"
+# Up to a punctuation mark, but no longer than 48 characters.
+PHRASE = r"(?s)[^.;:!?|]{0,48}[.;:!?|]*\s?"
 SHOWN = 6  # hexadecimal digits of a phrase's digest
 
 
@@ -66,22 +68,40 @@ def changed_paragraphs(old: Column, new: Column) -> Column:
     return F.when(old == new, F.array().cast("array<int>")).otherwise(F.array_compact(marked))
 
 
-def previous_ids(ids: DataFrame) -> DataFrame:
-    """For each row of distinct ids the row before it in descending order; the last comes before the first.
+def _range_of(value: Column, bounds: list[int]) -> Column:
+    """How many of the sorted bounds are below a value, found in two steps."""
+    width = max(1, math.isqrt(len(bounds)))
+    groups = [bounds[k:k + width] for k in range(0, len(bounds), width)]
+
+    def below(numbers: Column) -> Column:
+        return F.size(F.filter(numbers, lambda bound: bound < value))
+
+    group = below(F.lit([numbers[-1] for numbers in groups]))
+    return F.when(value.isNull(), 0).otherwise(
+        F.least(group * width, F.lit(len(bounds))) + F.when(group < len(groups), below(F.get(F.lit(groups), group))).otherwise(0))
+
+
+def with_next(docs: DataFrame, columns: dict[str, str], id_column: str = "doc_id") -> DataFrame:
+    """Add columns of the next row in descending order of the id; the first follows the last.
 
-    Returns ``id`` and, of the row before, ``before`` and its length ``before_chars``.  Ids
-    are sorted in ranges; only the ends of the ranges meet in one task.
+    Ids are cut into ranges of about equal numbers of rows, and each range is ordered by
+    itself.  The row at the upper end of a range is also put below the range above it.
+    Null ids come last, and rows with one id are neighbours.
     """
-    ranged = cut_lineage(ids.repartitionByRange("id").withColumn("range", F.spark_partition_id()))
-    row = F.struct("id", "n_chars")
-    ends = ranged.groupBy("range").agg(F.min_by(row, "id").alias("least"))
-    above = F.lead("least").over(Window.orderBy("range"))
-    ends = ends.withColumn("above", F.coalesce(above, F.first("least").over(
-        Window.orderBy("range").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))))
-    inside = F.lead(row).over(Window.partitionBy("range").orderBy("id"))
-    before = F.coalesce(F.col("inside"), F.col("above"))
-    return ranged.withColumn("inside", inside).join(F.broadcast(ends.select("range", "above")), "range").select(
-        "id", before["id"].alias("before"), before["n_chars"].alias("before_chars"))
+    ranges = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = docs.agg(F.percentile_approx(id_column, [k / ranges for k in range(1, ranges)]), F.max(id_column)).first()
+    bounds = sorted(set(found[0] or []))
+    value, own = F.col(id_column), F.lit(0)
+    if bounds:
+        own = _range_of(value, bounds)
+    places = F.transform(F.array(own), lambda k: F.array_compact(F.array(
+        F.struct(k.alias("range"), F.lit(0).alias("guest")),
+        F.when(F.get(F.lit(bounds or [0]), k) == value, F.struct((k + 1).alias("range"), F.lit(1).alias("guest"))),
+        F.when(value.eqNullSafe(F.lit(found[1])), F.struct(F.lit(0).alias("range"), F.lit(2).alias("guest"))))))[0]
+    placed = docs.withColumn("_place", F.explode(places))
+    order = Window.partitionBy("_place.range").orderBy(F.col("_place.guest"), value.desc_nulls_last())
+    return placed.select("*", *(F.lead(c).over(order).alias(name) for c, name in columns.items())).where(
+        "_place.guest = 0").drop("_place")
 
 
 def compare_with_next(docs: DataFrame) -> DataFrame:
@@ -89,23 +109,17 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
 
     The edit replaces the last third of a text's characters by the first of the next
     document in descending order of ``doc_id``.  Null texts count as empty.  Rows that
-    repeat a ``doc_id`` stay, and one of them serves as the next document.
+    repeat a ``doc_id`` stay and are next to each other.
     """
     prints = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn(
         "fingerprint", fingerprint(F.col("text")))
-    ids = docs.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("id")).agg(
-        F.max(F.coalesce(F.char_length("text"), F.lit(0))).alias("n_chars"))
-    tails = prints.join(previous_ids(ids), F.col("doc_id") == F.col("id")).select(
-        F.col("before").alias("doc_id"), F.expr("substring(text, 1, cast(before_chars div 3 as int))").alias("next_start"),
-        F.col("fingerprint").alias("next_fingerprint")).dropDuplicates(["doc_id"])
-    both = prints.join(tails, "doc_id", "left").withColumn("n_chars", F.char_length("text").cast("long"))
-    kept = "substring(text, 1, cast(n_chars - n_chars div 3 as int))"
-    start = "substring(coalesce(next_start, ''), 1, cast(n_chars div 3 as int))"
-    return both.withColumn("edited", F.expr(f"concat({kept}, {start})")).withColumn(
-        "edited_fingerprint", fingerprint(F.col("edited"))).select(
+    both = with_next(prints, {"text": "next_text", "fingerprint": "next_fingerprint"}).withColumn(
+        "n_chars", F.char_length("text").cast("long"))
+    edited = F.expr("concat(left(text, cast(n_chars - n_chars div 3 as int)), left(next_text, cast(n_chars div 3 as int)))")
+    return both.withColumn("edited", edited).withColumn("edited_fingerprint", fingerprint(F.col("edited"))).select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        F.coalesce(likeness(F.col("fingerprint"), F.col("next_fingerprint")), F.lit(0.0)).alias("near_next"))
+        likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -222,15 +222,18 @@ def test_merkle_fingerprints(spark):
     assert 0.5 < pair[0] < 1 and pair[1] == pair[2] == 1 and pair[3] == [1] and pair[4] == []
 
 
-def test_edits_take_the_next_document(odd, none):
-    found = {r.doc_id: r for r in merkle.compare_with_next(odd).collect()}
-    texts = {r[0]: r[1] or "" for r in ODD}
-    order = sorted(texts, reverse=True)
-    for k, doc in enumerate(order):
-        text, after = texts[doc], texts[order[(k + 1) % len(order)]]
+def test_edits_take_the_next_document(spark, odd, none):
+    more = odd.select("doc_id", "text").union(spark.range(100, 400).select(F.col("id") * 7, F.concat(F.lit("Text no. "), "id")))
+    found = sorted(merkle.compare_with_next(more).collect(), key=lambda r: -r.doc_id)
+    texts = [r.text or "" for r in more.orderBy(F.desc("doc_id")).collect()]
+    assert len(found) == len(texts)
+    edits = []
+    for text, after in zip(texts, texts[1:] + texts[:1]):
         cut = len(text) // 3
-        assert found[doc].edited_sha256 == hashlib.sha256((text[:len(text) - cut] + after[:cut]).encode()).hexdigest()
-    assert merkle.compare_with_next(odd).count() == len(ODD) and merkle.compare_with_next(none).count() == 0
+        edits.append(hashlib.sha256((text[:len(text) - cut] + after[:cut]).encode()).hexdigest())
+    assert sorted(r.edited_sha256 for r in found) == sorted(edits)
+    assert [r.edited_sha256 for r in found[:300]] == edits[:300]
+    assert merkle.compare_with_next(none).count() == 0
 
 
 def test_shards_fit_and_hold_all_rows(spark, odd, none):
