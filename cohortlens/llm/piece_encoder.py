@@ -25,7 +25,7 @@ import numpy as np
 import sentencepiece
 
 SPACE = "▁"
-TABLE_SIZE = 600_000
+TABLE_SIZE = 400_000
 LONGEST_KEPT_PART = 64
 
 
