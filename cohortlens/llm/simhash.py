@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.components import connected_components
-from cohortlens.llm.frames import cut_lineage, free_name, map_text, read_table
+from cohortlens.llm.frames import cut_lineage, map_text, read_table
 
 SEED = 42
 FAN_OUT = 16
@@ -205,12 +205,13 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", id_column: str =
 
 
 def keep_one_of_each_group(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` without near-duplicates: of each group the one with the smallest id."""
-    kept = near_duplicate_groups(docs, id_column=id_column).where(
-        F.col(id_column).eqNullSafe(F.col("component_id"))).select(F.col(id_column).alias("_kept_id")).distinct()
-    name = free_name(docs, "_kept_id")
-    kept = kept.withColumnRenamed("_kept_id", name)
-    return docs.join(kept, docs[id_column].eqNullSafe(kept[name]), "left_semi").dropDuplicates([id_column])
+    """The rows of ``docs`` without near-duplicates: of each group the one with the smallest id.
+
+    Rows without an id can't be told apart by it, and all stay.
+    """
+    kept = near_duplicate_groups(docs, id_column=id_column).where(F.col(id_column) == F.col("component_id")).select(id_column)
+    chosen = docs.join(kept, id_column, "left_semi").dropDuplicates([id_column])  # one shuffle serves both
+    return chosen.union(docs.where(F.col(id_column).isNull()))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
