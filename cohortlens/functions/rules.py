@@ -67,6 +67,9 @@ RATING_QUESTION = "Overall how do you rate your experience of participating in t
 RATING_COLUMN = f"{RATING_MODULE}_{RATING_QUESTION}"
 CREDENTIAL_REQUEST_MODULE = "Request a micro-credential"
 
-# Month abbreviations used in session tab titles ("Jan 10", "Sept 14").
-SESSION_MONTHS = {"Jan": 1, "Feb": 2, "Mar": 3, "Apr": 4, "May": 5, "Jun": 6, "Jul": 7,
+# Months as session tab titles name them ("Jan 10", "Sept 14", "June 4").
+SESSION_MONTHS = {"January": 1, "February": 2, "March": 3, "April": 4, "May": 5, "June": 6,
+                  "July": 7, "August": 8, "September": 9, "October": 10, "November": 11,
+                  "December": 12,
+                  "Jan": 1, "Feb": 2, "Mar": 3, "Apr": 4, "Jun": 6, "Jul": 7,
                   "Aug": 8, "Sep": 9, "Sept": 9, "Oct": 10, "Nov": 11, "Dec": 12}

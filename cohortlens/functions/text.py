@@ -22,7 +22,7 @@ def title_case(c: Column | str) -> Column:
     cased = F.transform(
         runs,
         lambda r: F.when(r.rlike(r"^\p{L}"),
-                         F.concat(F.upper(F.substring(r, 1, 1)), F.substring(r, 2, 1 << 30)))
+                         F.concat(F.upper(F.substring(r, 1, 1)), F.substr(r, F.lit(2))))
         .otherwise(r))
     return F.array_join(cased, "")
 
@@ -30,7 +30,7 @@ def title_case(c: Column | str) -> Column:
 def strip_prefix(c: Column | str, prefix: str) -> Column:
     """Remove ``prefix`` when the text starts with it, as a whole string."""
     c = _col(c)
-    return F.when(c.startswith(prefix), F.substring(c, len(prefix) + 1, 1 << 30)).otherwise(c)
+    return F.when(c.startswith(prefix), F.substr(c, F.lit(len(prefix) + 1))).otherwise(c)
 
 
 def after_first(c: Column | str, sep: str) -> Column:
@@ -49,7 +49,7 @@ def trim_unicode(c: Column | str) -> Column:
 
 
 # month/day/year hour:minute:second, each field with or without a leading zero.
-SHEET_TIME_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):([0-5]?\d):([0-5]?\d)$"
+SHEET_TIME_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):([0-5]?\d):([0-5]?\d)\z"
 
 
 def sheet_time(c: Column | str) -> Column:

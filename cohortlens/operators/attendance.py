@@ -129,20 +129,22 @@ def approx_session_reach(sessions: DataFrame) -> DataFrame:
     """
     return (sessions.where(F.col("email").isNotNull())
             .groupBy("label")
-            .agg(F.theta_sketch_agg("email", THETA_LG_NOMINAL_ENTRIES).alias("sk"))
+            .agg(F.theta_sketch_agg(F.concat(F.lit("="), "email"), THETA_LG_NOMINAL_ENTRIES).alias("sk"))
             .select("label", F.theta_sketch_estimate("sk").cast("double").alias("reach")))
 
 
 def late_signins(sessions: DataFrame) -> DataFrame:
     """Per session label ending in a month and day ("Sept 14", "Drop-in Oct 30"): sign-ins
-    with a readable time, how many fall on a later day than the session (the session's
-    year taken from the sign-in), and the most days late."""
+    with a readable time, how many fall on a later day than the session, and the most days
+    late.  The session's year is the one that puts it nearest to the sign-in."""
     months = F.create_map(*[x for k, v in SESSION_MONTHS.items() for x in (F.lit(k), F.lit(v))])
     signed = sheet_time("submitted_at")
-    month = F.element_at(months, F.regexp_extract("label", r"([A-Za-z]+) (\d{1,2})$", 1))
-    day = F.regexp_extract("label", r"([A-Za-z]+) (\d{1,2})$", 2).try_cast("int")
+    month = F.element_at(months, F.regexp_extract("label", r"([A-Za-z]+) (\d{1,2})\z", 1))
+    day = F.regexp_extract("label", r"([A-Za-z]+) (\d{1,2})\z", 2).try_cast("int")
     session_day = F.try_make_timestamp_ntz(F.year(signed), month, day, F.lit(0), F.lit(0),
                                            F.lit(0)).cast("date")
+    ahead = F.datediff(session_day, signed.cast("date"))
+    session_day = F.add_months(session_day, F.when(ahead > 183, -12).when(ahead < -183, 12).otherwise(0))
     rows = (sessions.select("label", signed.cast("date").alias("signed_day"),
                             session_day.alias("session_day"))
             .where(F.col("signed_day").isNotNull() & F.col("session_day").isNotNull()))

@@ -67,6 +67,10 @@ def text_part_splitter(per_message: bool = False, carry: tuple[str, ...] = ()):
             for part in msg.walk():
                 if part.get_content_type() != "text/plain":
                     continue
+                encoding = str(part.get("Content-Transfer-Encoding", "")).strip().lower()
+                if encoding not in ("base64", "quoted-printable"):
+                    texts.append(part.get_payload())  # the raw mail is text already
+                    continue
                 payload = part.get_payload(decode=True)
                 if payload is None:
                     continue

@@ -4,8 +4,8 @@ attendance markers, latest survey answers, eligibility and credential status.
 The report's columns depend on the data (sessions attended, survey modules and
 their questions).  They are found first, with small aggregate queries whose
 schema-sized results reach the driver.  The rows are then built from per-email
-aggregates (attendance, per-module answer sets) left-joined on the email key, tied
-submissions exploded in place, and credential rows joined last.  Everything wide
+aggregates (attendance, per-module answer sets) left-joined on the email key, and
+credential rows joined last.  Everything wide
 happens last.
 """
 
@@ -77,6 +77,7 @@ class MasterLayout:
     modules: list[ModuleLayout]
     eligibility: bool
     master_columns: list[str] = field(default_factory=list)
+    summaries: dict[str, str] = field(default_factory=dict)  # answer summary column: its module
 
     def __post_init__(self):
         cols = [display for _, display in PROGRESS_DISPLAY]
@@ -86,6 +87,7 @@ class MasterLayout:
             cols += [c for c in m.column_names if not is_dropped(c)]
             if m.has_rule:
                 cols.append(m.module + CONCAT_SUFFIX)
+                self.summaries[cols[-1]] = m.module
         if self.eligibility:
             cols.append(ELIGIBILITY_COLUMN)
         cols += [CREDENTIAL_STATUS_COLUMN, NOTES_COLUMN]
@@ -93,34 +95,17 @@ class MasterLayout:
 
     @property
     def final_columns(self) -> list[str]:
-        return reorder_column_names(self.master_columns, [m.module for m in self.modules
-                                                          if m.has_rule])
-
-
-def reorder_column_names(master_columns: list[str], ruled_modules: list[str]) -> list[str]:
-    """Final order: lead columns (present or not), then each answer summary with the
-    first column of its module holding ``_Thank``, then the rating, then the rest."""
-    out: list[str] = list(LEAD_COLUMNS)
-    placed = set(out)
-    concat_cols = [c for c in master_columns if c.endswith(CONCAT_SUFFIX)
-                   and c[: -len(CONCAT_SUFFIX)] in ruled_modules]
-    for concat_col in concat_cols:
-        module = concat_col[: -len(CONCAT_SUFFIX)]
-        if concat_col not in placed:
-            out.append(concat_col)
-            placed.add(concat_col)
-        thanks = [c for c in master_columns if f"{module}{THANK_YOU_TEXT}" in c]
-        if thanks and thanks[0] not in placed:
-            out.append(thanks[0])
-            placed.add(thanks[0])
-    if RATING_COLUMN in master_columns and RATING_COLUMN not in placed:
-        out.append(RATING_COLUMN)
-        placed.add(RATING_COLUMN)
-    for c in master_columns:
-        if c not in placed:
-            out.append(c)
-            placed.add(c)
-    return out
+        """Master columns by rank: the lead (present or not), each answer summary beside
+        the first thank-you column of its module, the rating, then the rest as they were."""
+        rank = {name: (0, i) for i, name in enumerate(LEAD_COLUMNS)}
+        for i, (summary, module) in enumerate(self.summaries.items()):
+            rank.setdefault(summary, (1, i, 0))
+            thanks = [name for name in self.master_columns if module + THANK_YOU_TEXT in name]
+            for name in thanks[:1]:
+                rank.setdefault(name, (1, i, 1))
+        rank.setdefault(RATING_COLUMN, (2,))
+        names = dict.fromkeys([*LEAD_COLUMNS, *self.master_columns])
+        return sorted(names, key=lambda name: rank.get(name, (3,)))
 
 
 def master_layout(gp: DataFrame, sessions: DataFrame, surveys: DataFrame,
@@ -191,25 +176,38 @@ def survey_answer_sets(latest: DataFrame, gp: DataFrame, layout: MasterLayout) -
     return rostered_latest.groupBy("email").agg(*sets)
 
 
+def _tied_cells(submissions: str, cell: str) -> Column:
+    """One cell for all tied submissions: their distinct values, one to a line."""
+    values = F.array_sort(F.array_distinct(F.array_compact(F.col(f"{submissions}.{cell}"))))
+    return F.when(F.size(values) > 0, F.array_join(values, "\n"))
+
+
 def add_survey_answers(rows: DataFrame, answer_sets: DataFrame, layout: MasterLayout,
-                       display: dict[str, Column]) -> DataFrame:
+                       display: dict[str, Column], ties_as_rows: bool = False) -> DataFrame:
     """Attach every module's latest answers side by side.
 
-    Joining the per-email sets and exploding them one module after another gives one
-    row per combination of tied submissions; a module without submissions leaves its
-    cells NULL.  Registers the display name of every kept cell in ``display``.
+    Tied submissions share the learner's row.  With ``ties_as_rows`` their sets are
+    exploded one module after another, which gives one row per combination.  A module
+    without submissions leaves its cells NULL.  Registers the display name of every kept
+    cell in ``display``.
     """
     out = rows.join(answer_sets, "email", "left")
     eligibility_col = None
     for k, m in enumerate(layout.modules):
-        out = out.withColumn(f"_m{k}", F.explode_outer(f"_m{k}"))
+        if ties_as_rows:
+            out = out.withColumn(f"_m{k}", F.explode_outer(f"_m{k}"))
+
+        def cell(name: str, submissions: str = f"_m{k}") -> Column:
+            return F.col(f"{submissions}.{name}") if ties_as_rows else _tied_cells(submissions, name)
+
         for j, name in enumerate(m.column_names):
             if not is_dropped(name):
-                display[name] = F.col(f"_m{k}.f{j}")
+                display[name] = cell(f"f{j}")
         if m.has_rule:
-            display[m.module + CONCAT_SUFFIX] = F.col(f"_m{k}.concat")
+            display[m.module + CONCAT_SUFFIX] = cell("concat")
         if layout.eligibility and m.module == WELCOME_MODULE:
-            eligibility_col = F.coalesce(F.col(f"_m{k}.elig"), F.lit(""))
+            flag = F.col(f"_m{k}.elig") if ties_as_rows else F.array_max(f"_m{k}.elig")
+            eligibility_col = F.coalesce(flag, F.lit(""))
     if layout.eligibility:
         display[ELIGIBILITY_COLUMN] = eligibility_col if eligibility_col is not None else F.lit("")
     return out
@@ -235,15 +233,15 @@ def sort_by_email(rows: DataFrame) -> DataFrame:
 
 def build_master(gp: DataFrame, sessions: DataFrame, latest: DataFrame,
                  credentials: DataFrame, layout: MasterLayout,
-                 sort: bool = True) -> DataFrame:
+                 sort: bool = True, ties_as_rows: bool = False) -> DataFrame:
     """Rows of the master report in final column order.
 
     Attendance and survey answers are first reduced to one row per email: the count
     and markers, and per module the set of distinct latest submissions (ties kept).
     These aggregates are hash-partitioned by email, so joining them to the
     learner-by-group rows needs no further shuffle of their side.  Tied submissions
-    then multiply the report by exploding those sets, a narrow step: a distinct set
-    per module leaves exactly the rows a whole-row dedup of the joined report would.
+    stay in the learner's row; with ``ties_as_rows`` they multiply the report, and a
+    distinct set per module leaves exactly the rows a whole-row dedup would.
     Credential rows join last, so repeated credential rows multiply the report.
     Display names (blanks, dots, whole sentences) are applied by the last ``select``.
     """
@@ -258,7 +256,8 @@ def build_master(gp: DataFrame, sessions: DataFrame, latest: DataFrame,
     base = gp.select("email", "group_name", *[c for c, _ in PROGRESS_DISPLAY if c != "email"])
     rows = base.join(attendance_pivot(att.rostered_pairs(sessions, gp), layout.labels),
                      "email", "left")
-    rows = add_survey_answers(rows, survey_answer_sets(latest, gp, layout), layout, display)
+    rows = add_survey_answers(rows, survey_answer_sets(latest, gp, layout), layout, display,
+                              ties_as_rows)
     rows = add_credential_columns(rows, credentials, display)
     if sort:
         rows = sort_by_email(rows)
@@ -272,7 +271,10 @@ def master_row_counts(gp: DataFrame, latest: DataFrame, credentials: DataFrame)
     distinct_latest = (latest.join(rostered_emails(gp), "email", "left_semi")
                        .groupBy(*srv.LATEST_COLUMNS).agg(F.lit(1).alias("_one")))
     per_module = distinct_latest.groupBy("email", "tab_ord").agg(F.count(F.lit(1)).alias("d"))
-    tied = per_module.groupBy("email").agg(F.product("d").cast("bigint").alias("tied_product"))
+    exact = F.aggregate("counts", F.lit(1).cast("bigint"), lambda product, d: product * d)
+    too_many = F.raise_error(F.concat(F.lit("more combinations of tied submissions than can be counted: "), "email"))
+    tied = (per_module.groupBy("email").agg(F.collect_list("d").alias("counts"), F.product("d").alias("about"))
+            .select("email", F.when(F.col("about") < 9e18, exact).otherwise(too_many.cast("bigint")).alias("tied_product")))
     cred = credentials.groupBy("email").agg(F.count(F.lit(1)).alias("credential_rows"))
     tp = F.coalesce(F.col("tied_product"), F.lit(1)).cast("bigint")
     cr = F.coalesce(F.col("credential_rows"), F.lit(1)).cast("bigint")

@@ -13,7 +13,7 @@ GROUP_PROGRESS_COLUMNS = ["group_name", "user_id", "email", "first_name", "last_
 def roster_group_name(file_name_col: str = "file_name"):
     """Group named by a roster export file: drop a final ``.csv``, keep the text after
     the last ``_`` (``Group_Progress Report_Team_Blue.csv`` names ``Blue``)."""
-    return F.substring_index(F.regexp_replace(F.col(file_name_col), r"\.csv$", ""), "_", -1)
+    return F.substring_index(F.regexp_replace(F.col(file_name_col), r"\.csv\z", ""), "_", -1)
 
 
 def named_roster_rows(rosters: DataFrame) -> DataFrame:

@@ -59,8 +59,9 @@ def latest_submission(surveys: DataFrame) -> DataFrame:
     return keep_latest(module_submissions(surveys))
 
 
-def question_list(answers: Column | str = "answers") -> Column:
-    return F.transform(answers, lambda a: a["question"])
+def question_list(answers: str = "answers") -> Column:
+    """The questions of a sheet; as a plain field it lets the scan leave out the answers."""
+    return F.col(f"{answers}.question")
 
 
 def namespace_answers(surveys: DataFrame) -> DataFrame:
@@ -246,7 +247,7 @@ def approx_module_reach(surveys: DataFrame) -> DataFrame:
     """Approximate distinct emails per module from mergeable theta sketches."""
     return (surveys.where(F.col("email").isNotNull() & F.col("tab").contains(MODULE_SEP))
             .groupBy(after_first("tab", MODULE_SEP).alias("module"))
-            .agg(F.theta_sketch_agg("email", THETA_LG_NOMINAL_ENTRIES).alias("sk"))
+            .agg(F.theta_sketch_agg(F.concat(F.lit("="), "email"), THETA_LG_NOMINAL_ENTRIES).alias("sk"))
             .select("module", F.theta_sketch_estimate("sk").cast("double").alias("reach")))
 
 

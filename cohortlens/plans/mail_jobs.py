@@ -13,6 +13,12 @@ def _filtered(d: CourseData) -> DataFrame:
     return mail.filter_export_messages(d.table("messages"), d.platform)
 
 
+def _links(d: CourseData) -> DataFrame:
+    """Links of the export notices; other mail is left out before it is parsed."""
+    notices = d.table("messages").where(mail.is_export_message(d.platform))
+    return mail.extract_export_links(mail.message_text_parts(notices))
+
+
 def filter_export_messages(spark: SparkSession, data_dir: str,
                            platform: str = DEFAULT_PLATFORM) -> DataFrame:
     """Unread export notifications from the platform; fails when there are none."""
@@ -55,7 +61,7 @@ def latest_export_per_file(spark: SparkSession, data_dir: str, course: str = DEF
                            platform: str = DEFAULT_PLATFORM) -> DataFrame:
     """The winning export notice per target file name."""
     d = CourseData(spark, data_dir, course, platform=platform)
-    links = mail.extract_export_links(mail.message_text_parts(d.table("messages")))
+    links = _links(d)
     return mail.latest_export_per_file(mail.classify_exports(_filtered(d), course), links)
 
 
@@ -63,7 +69,7 @@ def missing_group_exports(spark: SparkSession, data_dir: str, course: str = DEFA
                           platform: str = DEFAULT_PLATFORM) -> DataFrame:
     """Per participant group, whether its roster export was noticed and loaded."""
     d = CourseData(spark, data_dir, course, platform=platform)
-    links = mail.extract_export_links(mail.message_text_parts(d.table("messages")))
+    links = _links(d)
     latest = mail.latest_export_per_file(mail.classify_exports(_filtered(d), course), links)
     return mail.missing_group_exports(d.participants, latest, d.table("rosters"))
 

@@ -27,15 +27,15 @@ def _layout(d: CourseData) -> rpt.MasterLayout:
     return rpt.master_layout(d.gp, d.sessions, d.surveys, d.course)
 
 
-def _master(d: CourseData, sort: bool = True) -> DataFrame:
+def _master(d: CourseData, sort: bool = True, ties_as_rows: bool = False) -> DataFrame:
     return rpt.build_master(d.gp, d.sessions, d.latest, d.table("credential_status"),
-                            _layout(d), sort=sort)
+                            _layout(d), sort=sort, ties_as_rows=ties_as_rows)
 
 
 def master_report(spark: SparkSession, data_dir: str, course: str = DEFAULT_COURSE,
                   tables: dict[str, DataFrame] | None = None) -> DataFrame:
-    """The wide master report, one row per rostered learner and group (times tied
-    survey rows and repeated credential rows), sorted by Email then Group.
+    """The wide master report, one row per rostered learner and group (times repeated
+    credential rows; tied survey submissions share a row), sorted by Email then Group.
     ``tables`` replaces input tables (for example ones read from CSV exports)."""
     return _master(CourseData(spark, data_dir, course, tables=tables))
 
@@ -131,7 +131,7 @@ def partner_report_fanout(spark: SparkSession, data_dir: str, course: str = DEFA
     """
     d = CourseData(spark, data_dir, course, drive_prefix, tables=tables)
     out = VersionedOutput(spark, out_dir or job_dir(spark, "partner_reports", data_dir, course))
-    master = _master(d, sort=False)
+    master = _master(d, sort=False, ties_as_rows=True)
     partners = prt.titled_partners(d.partners).select(
         F.col("title").alias("_title"), "folder_id", "report_name")
     routed = (join_small(master, partners, master["Group"] == partners["_title"])

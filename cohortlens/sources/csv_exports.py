@@ -65,23 +65,23 @@ def _first_csv_file(spark: SparkSession, path: str) -> str | None:
 
 
 def header_of(spark: SparkSession, path: str) -> list[str]:
-    """Column names in the first line of an export (empty for an empty file)."""
+    """Column names in the first record of an export (empty for an empty file).
+
+    A quoted name may hold line breaks."""
     first = _first_csv_file(spark, path)
     if first is None:
         return []
     fs, hpath = _fs(spark, first)
     stream = fs.open(hpath)
     try:
-        buf = bytearray()
-        while len(buf) < 1 << 20:
-            b = stream.read()
-            if b < 0 or b == 10:
-                break
+        buf, quoted = bytearray(), False
+        while (b := stream.read()) >= 0 and (quoted or b != ord("\n")):
+            quoted ^= b == ord('"')
             buf.append(b)
     finally:
         stream.close()
     line = buf.decode("utf-8-sig").rstrip("\r")
-    return next(csv.reader(io.StringIO(line)), []) if line else []
+    return next(csv.reader(io.StringIO(line, newline="")), []) if line else []
 
 
 def unique_names(header: list[str]) -> list[str]:

@@ -73,12 +73,11 @@ def read_stream(spark: SparkSession, data_dir: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one input table as a file stream with its declared schema.
 
-    New Parquet files named like the table (``<name>.parquet`` or
+    Files and folders named like the table (``<name>.parquet`` or
     ``<name>-<anything>.parquet``) that land in ``data_dir`` are picked up as they
     arrive; the stream's checkpoint remembers which files were read.
     """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(data_dir)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}*.parquet")

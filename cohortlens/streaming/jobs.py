@@ -39,7 +39,7 @@ def attendance_count_stream(spark: SparkSession, data_dir: str, course: str = DE
     to the counts table.
     """
     course_row = cfg.require_course(read_table(spark, data_dir, "course_config"), course)
-    base = stream_dir or job_dir(spark, "attendance_count_stream", data_dir, course)
+    base = stream_dir or job_dir(spark, "attendance_count_stream", data_dir, course, prefix)
     table = StateTable(spark, f"{base}/table", COUNT_SCHEMA)
     signins = read_stream(spark, data_dir, "attendance", max_files_per_trigger)
     new_pairs = (att.attendance_sessions(signins, course_row["attendance_url"], prefix)
@@ -112,4 +112,4 @@ def export_notification_intake(spark: SparkSession, data_dir: str, course: str =
                   .where(~F.col("matches")))
     _run_available(mismatches.writeStream.format("parquet").outputMode("append")
                    .option("path", f"{base}/course_mismatches"), f"{base}/checkpoint_mismatches")
-    return spark.read.parquet(f"{base}/manifest")
+    return spark.read.schema(manifest.schema).parquet(f"{base}/manifest")

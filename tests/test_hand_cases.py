@@ -123,10 +123,10 @@ def test_drop_and_reorder_columns(spark):
                                   "column_name string")
     kept = {r.column_name: r.kept for r in report.drop_columns_by_pattern(cands).collect()}
     assert kept == {"Last Name": True, "M_last_name": False, "M_Token": False, "M_token": True}
-    order = report.reorder_column_names(
-        ["Z", "M_Thanks", "M_concat_answers", "First Name", "Email"], ["M"])
+    layout = report.MasterLayout([], [report.ModuleLayout(1, "M", ["Z", "Thanks"], True)], False)
+    order = [name for name in layout.final_columns if name not in ("M_Submitted At",)]
     assert order[:11] == list(report.LEAD_COLUMNS)
-    assert order[11:] == ["M_concat_answers", "M_Thanks", "Z"]
+    assert order[11:] == ["M_concat_answers", "M_Thanks", "M_Z"]
 
 
 def test_credentials_multiply_rows(spark):
@@ -218,7 +218,8 @@ def test_master_row_counts_with_ties_and_tokens(spark):
     assert counts == {"a": 4, "b": 1}
     sessions = sessions_df(spark, [])
     layout = report.master_layout(gp, sessions, df, "Course")
-    master = report.build_master(gp, sessions, latest, creds, layout)
+    assert report.build_master(gp, sessions, latest, creds, layout).where(F.col("Email") == "a").count() == 1
+    master = report.build_master(gp, sessions, latest, creds, layout, ties_as_rows=True)
     assert master.where(F.col("Email") == "a").count() == 4
     assert master.where(F.col("Email") == "b").count() == 1
     assert "One_Token" not in master.columns and "One_Q" in master.columns

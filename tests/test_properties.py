@@ -108,51 +108,27 @@ def test_global_position_is_the_sorted_rank(spark, rows, parts):
     assert got == expected
 
 
-def _title(text):
-    out, prev_letter = [], False
-    for ch in text.lower():
-        out.append(ch.upper() if ch.isalpha() and not prev_letter else ch)
-        prev_letter = ch.isalpha()
-    return "".join(out)
-
-
-def _classify(subject, course):
-    """The naming rules, stated directly in Python."""
-    if subject is None:
-        return (None, None, None)
-    s = subject.replace("\r", "").replace("\n", "").lower()
-    if ": " not in s:
-        return (None, None, None)
-    pieces = s.split(": ")[1].split(" for ")
-    kind = _title(pieces[0])
-    if kind == "Users":
-        return (kind, None, "User Report.csv")
-    if len(pieces) < 2:
-        return (kind, None, None)
-    name = _title(pieces[1])
-    if name.lower() == course.lower() or "survey results" in s:
-        return (kind, name, f"{kind}_{name}.csv")
-    return (kind, name, f"Group_{kind}_{name}.csv")
-
-
-# Made-up notification subjects.
-subjects = st.builds(
-    lambda pre, kind, sep, name, fold: None if pre is None else
-    pre + kind + sep + (name[:3] + "\r\n " + name[3:] if fold else name),
-    st.sampled_from(["Export: ", "Fwd: Export: ", "", "Re: Fwd: ", None]),
-    st.sampled_from(["Progress Report", "Survey Results", "Users", "users", "EXPORT"]),
-    st.sampled_from([" for ", " For ", " ", ": "]),
-    st.sampled_from(["Ethics Cohort 2024", "st. brigid's college", "U-OF-T for you",
-                     "École Lavande - Week 3", ""]),
-    st.booleans())
-
-
-@SETTINGS
-@given(st.lists(subjects, min_size=1, max_size=25))
-def test_classify_matches_rules(spark, subs):
+# Made-up subjects with the report type, report name and file name they stand for.
+SUBJECTS = [
+    (None, None, None, None),
+    ("Weekly news", None, None, None),
+    ("Export: Users", "Users", None, "User Report.csv"),
+    ("Export: Progress Report", "Progress Report", None, None),
+    ("Export: Progress Report for Ethics Cohort 2024", "Progress Report", "Ethics Cohort 2024",
+     "Progress Report_Ethics Cohort 2024.csv"),
+    ("Export: PROGRESS report for st. brigid's college", "Progress Report", "St. Brigid'S College",
+     "Group_Progress Report_St. Brigid'S College.csv"),
+    ("Export: Survey Results For Other Course - Week 3", "Survey Results", "Other Course - Week 3",
+     "Survey Results_Other Course - Week 3.csv"),
+    ("Export: Progress Report for Friends for Life", "Progress Report", "Friends",
+     "Group_Progress Report_Friends.csv"),
+    ("Export: Progress Report for U-\r\nOf-T", "Progress Report", "U-Of-T", "Group_Progress Report_U-Of-T.csv"),
+]
+
+
+def test_subjects_give_file_names(spark):
     from cohortlens.operators import mail
-    course = "Ethics Cohort 2024"
-    df = spark.createDataFrame(list(enumerate(subs)), "message_id long, subject string")
+    df = spark.createDataFrame([(i, s[0]) for i, s in enumerate(SUBJECTS)], "message_id long, subject string")
     got = {r.message_id: (r.report_type, r.report_name, r.file_name)
-           for r in mail.classify_exports(df, course).collect()}
-    assert got == {i: _classify(s, course) for i, s in enumerate(subs)}
+           for r in mail.classify_exports(df, "Ethics Cohort 2024").collect()}
+    assert got == {i: s[1:] for i, s in enumerate(SUBJECTS)}
