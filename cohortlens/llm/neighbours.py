@@ -22,7 +22,8 @@ from cohortlens.llm.labels import bounded_sample
 SAMPLE = 50_000  # vectors that the centres are fitted on
 ROWS_OF_A_LIST = 512
 MOST_LISTS = 2048
-PROBED = 24  # lists
+RECALL = 0.97  # share of the nearest that the searched lists should hold
+TRIALS = 256  # queries that it is measured with
 ROWS_AT_ONCE = 20_000  # longer lists are split among tasks
 COLUMNS_AT_ONCE = 16
 CONFIDENCE = 2.1  # of the test that drops candidates
@@ -54,6 +55,20 @@ def fit_lists(sample: np.ndarray, count: int, rounds: int = 10) -> Lists:
     return lists
 
 
+def lists_to_search(lists: Lists, sample: np.ndarray, k: int) -> int:
+    """How many lists hold ``RECALL`` of the true neighbours, by full distances within the sample.
+
+    Vectors in clear clusters need few lists, and vectors without structure need most.
+    """
+    own = np.concatenate([lists.order(part).argmin(axis=1) for part in np.array_split(sample, len(sample) // 8192 + 1)])
+    norms, needed, k = (sample ** 2).sum(axis=1), [], min(k, len(sample) - 1)
+    for queries in np.array_split(sample[:TRIALS], TRIALS // 16):
+        near = np.argpartition(norms - 2 * queries @ sample.T, k, axis=1)[:, :k + 1]  # with the query itself
+        places = lists.order(queries).argsort(axis=1).argsort(axis=1)
+        needed.append(np.take_along_axis(places, own[near], axis=1).ravel())
+    return int(np.quantile(np.concatenate(needed), RECALL)) + 1
+
+
 def usable(vector: Column) -> Column:
     """Whether a vector takes part: no null, infinite or missing component, and not all zero."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -105,8 +120,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, id_column: str =
 
     ``score`` is the Euclidean distance in double precision; ties go to the smaller id.
     Unusable vectors (see ``usable``), and those of another length than most, take no part.
-    Queries search at least ``PROBED`` lists and as many more as it takes to meet ``k``
-    others, so a small table is searched whole.  Of equal vectors only the ``k + 1``
+    Queries search as many lists as ``lists_to_search`` finds, and more if these hold fewer
+    than ``k`` others, so a small table is searched whole.  Of equal vectors only the ``k + 1``
     smallest ids can be in a result; the others needn't be searched.
     """
     rows = vectors.where(usable(F.col(vector))).select(F.col(id_column).alias("id"), F.col(vector).cast("array<double>").alias("vector"))
@@ -120,6 +135,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, id_column: str =
     sample = np.stack(sample)
     lists = fit_lists(sample, int(min(max(1, total // ROWS_OF_A_LIST), MOST_LISTS, len(sample))))
 
+    searched = lists_to_search(lists, sample, k)
+
     @F.pandas_udf("int")
     def nearest_list(batch: pd.Series) -> pd.Series:
         return pd.Series(lists.order(np.stack(batch)).argmin(axis=1))
@@ -135,7 +152,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, id_column: str =
     def probed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             orders = lists.order(np.stack(batch)).argsort(axis=1, kind="stable")
-            enough = np.maximum((np.cumsum(sizes[orders], axis=1) <= k).sum(axis=1) + 1, PROBED)
+            enough = np.maximum((np.cumsum(sizes[orders], axis=1) <= k).sum(axis=1) + 1, searched)
             yield pd.Series([[{"list": int(i), "part": p} for i in order[:n] for p in range(parts[i])]
                              for order, n in zip(orders, enough)])
 
