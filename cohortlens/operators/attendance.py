@@ -136,7 +136,8 @@ def approx_session_reach(sessions: DataFrame) -> DataFrame:
 def late_signins(sessions: DataFrame) -> DataFrame:
     """Per session label ending in a month and day ("Sept 14", "Drop-in Oct 30"): sign-ins
     with a readable time, how many fall on a later day than the session, and the most days
-    late.  The session's year is the one that puts it nearest to the sign-in."""
+    late.  The session's year is the sign-in's, unless they are within a month of each
+    other across the turn of the year."""
     months = F.create_map(*[x for k, v in SESSION_MONTHS.items() for x in (F.lit(k), F.lit(v))])
     signed = sheet_time("submitted_at")
     month = F.element_at(months, F.regexp_extract("label", r"([A-Za-z]+) (\d{1,2})\z", 1))
@@ -144,7 +145,7 @@ def late_signins(sessions: DataFrame) -> DataFrame:
     session_day = F.try_make_timestamp_ntz(F.year(signed), month, day, F.lit(0), F.lit(0),
                                            F.lit(0)).cast("date")
     ahead = F.datediff(session_day, signed.cast("date"))
-    session_day = F.add_months(session_day, F.when(ahead > 183, -12).when(ahead < -183, 12).otherwise(0))
+    session_day = F.add_months(session_day, F.when(ahead > 335, -12).when(ahead < -335, 12).otherwise(0))
     rows = (sessions.select("label", signed.cast("date").alias("signed_day"),
                             session_day.alias("session_day"))
             .where(F.col("signed_day").isNotNull() & F.col("session_day").isNotNull()))
