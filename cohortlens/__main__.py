@@ -20,12 +20,12 @@ from cohortlens import DEFAULT_COURSE
 
 
 def _jobs() -> dict:
-    from cohortlens.plans import (attendance_jobs, course_jobs, mail_jobs, report_jobs,
-                                  survey_jobs)
+    from cohortlens.plans import (activity_jobs, attendance_jobs, course_jobs, mail_jobs,
+                                  report_jobs, sheet_jobs, survey_jobs)
     from cohortlens.streaming import jobs as streaming_jobs
     out = {}
-    for mod in (course_jobs, attendance_jobs, survey_jobs, mail_jobs, report_jobs,
-                streaming_jobs):
+    for mod in (course_jobs, attendance_jobs, activity_jobs, survey_jobs, mail_jobs, report_jobs,
+                sheet_jobs, streaming_jobs):
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if (fn.__module__ == mod.__name__ and not name.startswith("_")

@@ -69,6 +69,12 @@ def sheet_time(c: Column | str) -> Column:
         F.try_make_timestamp_ntz(part(2), part(0), part(1), part(3), part(4), part(5)))
 
 
+def platform_time(c: Column | str) -> Column:
+    """Read a time like ``2024-12-18 09:00:00`` as TIMESTAMP_NTZ; anything else gives NULL."""
+    c = _col(c)
+    return F.when(c.rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"), c.try_cast("timestamp_ntz"))
+
+
 def _regex_literal(text: str) -> str:
     """Escape ``text`` for use as a Java regular expression."""
     return "".join("\\" + ch if ch in r".^$*+?()[]{}|\\" else ch for ch in text)

@@ -3,11 +3,10 @@ participant groups, group-name title case and the export request list."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cohortlens.functions.text import title_case
-from cohortlens.operators.joins import join_small
 
 COURSE_COLUMNS = ["row_ord", "course_name", "answers_url", "attendance_url",
                   "progress_url", "master_url", "credential_url"]
@@ -63,6 +62,11 @@ def catalog_course_id(course_catalog: DataFrame, course_name: str) -> int | None
     return None if row is None else row["id"]
 
 
+def report_name(group_name: str) -> Column:
+    """File name of a partner group's report."""
+    return F.concat(F.col(group_name), F.lit(" Progress Report.csv"))
+
+
 def partner_groups(group_config: DataFrame, course: str, drive_prefix: str) -> DataFrame:
     """Groups whose cell for the course is a drive folder link: they get a partner
     report.  The folder id is the path segment after the first ``folders/``."""
@@ -72,7 +76,7 @@ def partner_groups(group_config: DataFrame, course: str, drive_prefix: str) -> D
                     F.regexp_extract("cell", r"folders/([^/?#]*)", 1))
     return kept.select(
         "group_name", "cell", folder.alias("folder_id"),
-        F.concat(F.col("group_name"), F.lit(" Progress Report.csv")).alias("report_name"))
+        report_name("group_name").alias("report_name"))
 
 
 def participant_groups(group_config: DataFrame, course: str) -> DataFrame:
@@ -108,6 +112,6 @@ def export_request_list(group_listing: DataFrame, participants: DataFrame) -> Da
     """
     listed = group_listing.select(
         "listing_ord", F.substring_index("text", "\n", 1).alias("group_name"), "link")
-    return (join_small(listed, participants.select("group_name").distinct(), "group_name")
+    return (listed.join(participants.select("group_name").distinct(), "group_name")
             .select("listing_ord", "group_name",
                     F.concat(F.col("link"), F.lit(".csv")).alias("link")))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.text import title_case
-from cohortlens.operators.joins import join_small
+from cohortlens.operators.config import report_name
 
 
 def titled_partners(partners: DataFrame) -> DataFrame:
@@ -18,16 +18,33 @@ def route_partner_rows(partners: DataFrame, gp: DataFrame) -> DataFrame:
     """Pair each partner row with the learner rows of the group named by the title-cased
     partner name.  Only the partner side is title-cased.
 
-    The partner table is configuration-sized, so after a size check it is broadcast:
-    learner rows stay in place, and a group holding a third of all learners is never
-    shuffled into one task.
+    The partner table is configuration-sized, so Spark broadcasts it by its bytes and learner
+    rows stay in place; a larger one is joined by a shuffle whose hot groups are split.
     """
     p = titled_partners(partners).select(
         F.col("group_name").alias("partner_group"), "folder_id", F.col("title").alias("group_name"))
-    return (join_small(gp.select("group_name", "user_id", "email"), p, "group_name")
+    return (gp.select("group_name", "user_id", "email").join(p, "group_name")
             .select("partner_group", "folder_id", "group_name", "user_id", "email"))
 
 
+def partner_report_diff(routes: DataFrame, published: DataFrame, course: str) -> DataFrame:
+    """Learners whom each partner's report gains or loses against the course's latest
+    published run.
+
+    Both sides meet in one aggregate over (report, email), combined before its shuffle, so
+    a report that holds a third of all learners is no hot key.
+    """
+    runs = published.where(F.col("course") == F.lit(course))
+    latest = runs.agg(F.max("published_at").alias("published_at"))
+    before = runs.join(latest, "published_at", "left_semi").select(
+        "report_name", "email", F.lit("removed").alias("change"))
+    now = routes.select(report_name("partner_group").alias("report_name"), "email",
+                        F.lit("added").alias("change"))
+    return (now.unionByName(before).groupBy("report_name", "email")
+            .agg(F.min("change").alias("change"), F.max("change").alias("_other"))
+            .where(F.col("change") == F.col("_other")).drop("_other"))
+
+
 def eligibility_by_partner(partners: DataFrame, routes: DataFrame,
                            flags: DataFrame | None) -> DataFrame:
     """Distinct routed learners and eligible learners per partner row; eligible is

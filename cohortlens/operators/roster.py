@@ -36,17 +36,17 @@ def progress_export_candidates(progress: DataFrame, course: str) -> DataFrame:
             .groupBy("export_file").agg(F.max("file_modified_at").alias("file_modified_at")))
 
 
-def choose_progress_export(progress: DataFrame, course: str) -> str:
-    """Name of the newest matching export file (ties: greatest name).
+def ranked_progress_exports(progress: DataFrame, course: str) -> list[str]:
+    """Names of the matching export files, newest first (ties: greatest name first).
 
     Only the list of matching files (one row per export file) reaches the driver.
     """
     files = progress_export_candidates(progress, course).collect()
     if not files:
         raise ValueError(f"no progress export matches course {course!r}")
-    best = max(files, key=lambda r: (r["file_modified_at"] is not None,
-                                     r["file_modified_at"], r["export_file"]))
-    return best["export_file"]
+    files.sort(key=lambda r: (r["file_modified_at"] is not None, r["file_modified_at"],
+                              r["export_file"]), reverse=True)
+    return [r["export_file"] for r in files]
 
 
 def progress_export_select(progress: DataFrame, course: str) -> DataFrame:
@@ -54,20 +54,22 @@ def progress_export_select(progress: DataFrame, course: str) -> DataFrame:
 
     The chosen file name becomes a literal filter, pushed into the Parquet scan.
     """
-    return progress.where(F.col("export_file") == F.lit(choose_progress_export(progress, course)))
+    return progress.where(F.col("export_file") == F.lit(ranked_progress_exports(progress, course)[0]))
 
 
-def group_progress(progress_rows: DataFrame, membership: DataFrame) -> DataFrame:
+def group_progress(progress_rows: DataFrame, membership: DataFrame,
+                   extra: tuple[str, ...] = ()) -> DataFrame:
     """One progress row per rostered learner and group, tagged with the group.
 
     Exact email match; a learner in k groups gives k rows, repeated roster rows add
     nothing, and NULL emails never match.  Both sides shuffle on email, which is
-    close to unique, so no task gets a hot key.
+    close to unique, so no task gets a hot key.  ``extra`` names more columns of the
+    export to keep.
     """
     members = membership.select("group_name", "email").where(F.col("email").isNotNull())
     return (progress_rows.where(F.col("email").isNotNull())
             .join(members, "email", "inner")
-            .select(*GROUP_PROGRESS_COLUMNS))
+            .select(*GROUP_PROGRESS_COLUMNS, *extra))
 
 
 def rostered_emails(gp: DataFrame) -> DataFrame:
@@ -117,3 +119,22 @@ def group_completion_summary(gp: DataFrame) -> DataFrame:
         F.avg(pct).alias("mean_pct"),
         F.count_if(pct == 100).alias("completed"),
         F.count_if(sign_in.isNull() | (sign_in == "")).alias("never_signed_in"))
+
+
+def progress_since_last_export(progress: DataFrame, membership: DataFrame,
+                               course: str) -> DataFrame:
+    """Each learner-by-group row with the completion figure that the same user had in the
+    course's previous export, and the gain since.
+
+    ``joined`` marks users whom the previous export doesn't hold; without a previous
+    export that is everyone.
+    """
+    current, *earlier = ranked_progress_exports(progress, course)
+    before = progress.where(F.col("export_file") == F.lit(earlier[0]) if earlier else F.lit(False))
+    before = before.groupBy("user_id").agg(F.max("pct_completed").alias("previous_pct"),
+                                           F.lit(False).alias("_new"))
+    gp = group_progress(progress.where(F.col("export_file") == F.lit(current)), membership)
+    return gp.join(before, "user_id", "left").select(
+        "group_name", "user_id", "email", "pct_completed", "previous_pct",
+        (F.col("pct_completed") - F.col("previous_pct")).alias("gained"),
+        F.coalesce("_new", F.lit(True)).alias("joined"))

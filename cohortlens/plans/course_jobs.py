@@ -89,6 +89,13 @@ def group_progress(spark: SparkSession, data_dir: str, course: str = DEFAULT_COU
     return CourseData(spark, data_dir, course).gp
 
 
+def progress_since_last_export(spark: SparkSession, data_dir: str,
+                               course: str = DEFAULT_COURSE) -> DataFrame:
+    """How far each rostered learner has come since the course's previous export."""
+    d = CourseData(spark, data_dir, course)
+    return roster.progress_since_last_export(d.table("progress"), d.membership, course)
+
+
 def unmatched_roster_emails(spark: SparkSession, data_dir: str,
                             course: str = DEFAULT_COURSE) -> DataFrame:
     """Roster members missing from the progress export, who drop out of the report."""

@@ -12,7 +12,6 @@ from cohortlens.functions.rules import CONCAT_SUFFIX
 from cohortlens.operators import partners as prt
 from cohortlens.operators import report as rpt
 from cohortlens.operators import surveys as srv
-from cohortlens.operators.joins import join_small
 from cohortlens.operators.ordering import with_global_position
 from cohortlens.plans.inputs import CourseData
 from cohortlens.session import job_dir
@@ -86,6 +85,14 @@ def route_partner_rows(spark: SparkSession, data_dir: str, course: str = DEFAULT
     return prt.route_partner_rows(d.partners, d.gp)
 
 
+def partner_report_diff(spark: SparkSession, data_dir: str, course: str = DEFAULT_COURSE,
+                        drive_prefix: str = DEFAULT_DRIVE_PREFIX) -> DataFrame:
+    """Learners added to or removed from each partner's report since its last published run."""
+    d = CourseData(spark, data_dir, course, drive_prefix)
+    return prt.partner_report_diff(prt.route_partner_rows(d.partners, d.gp),
+                                   d.table("published_reports"), course)
+
+
 def eligibility_by_partner(spark: SparkSession, data_dir: str, course: str = DEFAULT_COURSE,
                            drive_prefix: str = DEFAULT_DRIVE_PREFIX) -> DataFrame:
     """Routed and eligible learners per partner group."""
@@ -134,7 +141,7 @@ def partner_report_fanout(spark: SparkSession, data_dir: str, course: str = DEFA
     master = _master(d, sort=False, ties_as_rows=True)
     partners = prt.titled_partners(d.partners).select(
         F.col("title").alias("_title"), "folder_id", "report_name")
-    routed = (join_small(master, partners, master["Group"] == partners["_title"])
+    routed = (master.join(partners, master["Group"] == partners["_title"])
               .drop("_title").persist(StorageLevel.MEMORY_AND_DISK))
     counts = routed.groupBy("folder_id", "report_name").agg(F.count(F.lit(1)).alias("row_count"))
     p = d.partners.select("group_name", "folder_id", "report_name")

@@ -57,6 +57,12 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("message_id", _L), T.StructField("received_at", _TS),
         T.StructField("sender", _S), T.StructField("seen", T.BooleanType()),
         T.StructField("subject", _S), T.StructField("raw", _S)]),
+    "published_reports": T.StructType([
+        T.StructField("published_at", _TS), T.StructField("course", _S),
+        T.StructField("report_name", _S), T.StructField("email", _S)]),
+    "export_files": T.StructType([
+        T.StructField("path", _S), T.StructField("modified_at", _TS),
+        T.StructField("content", _S)]),
 }
 
 

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = ["course_config", "course_catalog", "group_config", "group_listing",
           "download_listing", "progress", "rosters", "attendance", "survey_answers",
-          "credential_status", "messages"]
+          "credential_status", "messages", "published_reports", "export_files"]
 
 
 def normalize(v):

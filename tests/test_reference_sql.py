@@ -6,12 +6,13 @@ import os
 
 import pytest
 
-from cohortlens.plans import attendance_jobs, course_jobs, mail_jobs, report_jobs, survey_jobs
+from cohortlens.plans import (activity_jobs, attendance_jobs, course_jobs, mail_jobs, report_jobs,
+                              survey_jobs)
 from cohortlens.plans.reference_sql import reference_sql, reference_sql_names
 from rowcompare import compare
 
 JOBS = {name: fn
-        for mod in (course_jobs, attendance_jobs, survey_jobs, mail_jobs, report_jobs)
+        for mod in (course_jobs, attendance_jobs, activity_jobs, survey_jobs, mail_jobs, report_jobs)
         for name, fn in inspect.getmembers(mod, inspect.isfunction)
         if fn.__module__ == mod.__name__}
 
