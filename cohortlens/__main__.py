@@ -6,8 +6,9 @@
 
 ``report`` builds the grouped progress snapshot, the master report (a new Parquet run
 below ``--out``) and the partner reports, and prints the partner manifest.  With
-``--csv-rosters``, ``--csv-progress``, ``--csv-answers`` or ``--csv-attendance`` it
-reads those inputs from downloaded CSV export folders instead of the tables.
+``--csv-rosters``, ``--csv-progress``, ``--csv-answers``, ``--csv-attendance`` or
+``--csv-sheets`` it reads those inputs from folders of downloaded CSV files instead of the
+tables; with all five it needs no ``--data``.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job")
     report = sub.add_parser("report", help="publish snapshot, master and partner reports")
     for p in (run, report):
-        p.add_argument("--data", required=True, help="folder of input tables")
+        p.add_argument("--data", required=p is run, help="folder of input tables")
         p.add_argument("--course", default=DEFAULT_COURSE)
         p.add_argument("--master", default="local[*]", help="Spark master URL")
     run.add_argument("--out", help="folder to write the rows to (default: print 20)")
@@ -50,9 +51,13 @@ def main(argv: list[str] | None = None) -> int:
     report.add_argument("--out", required=True, help="folder for the published outputs")
     for name, what in (("rosters", "group roster CSV files"), ("progress", "progress export CSVs"),
                        ("answers", "survey workbook tabs as CSV"),
-                       ("attendance", "attendance workbook tabs as CSV")):
+                       ("attendance", "attendance workbook tabs as CSV"),
+                       ("sheets", "configuration and credential sheets as CSV")):
         report.add_argument(f"--csv-{name}", help=f"folder of {what}, read instead of the table")
     args = parser.parse_args(argv)
+    if args.command == "report" and not args.data and not all(
+            (args.csv_rosters, args.csv_progress, args.csv_answers, args.csv_attendance, args.csv_sheets)):
+        parser.error("report needs --data unless all --csv folders are given")
 
     jobs = _jobs()
     if args.command == "list":
@@ -88,13 +93,13 @@ def main(argv: list[str] | None = None) -> int:
     from cohortlens.sinks.versioned import VersionedOutput
     from cohortlens.sinks.writers import overwrite_table
     base = args.out.rstrip("/")
-    from cohortlens.operators.config import require_course
-    from cohortlens.sources.csv_exports import export_tables
-    from cohortlens.sources.tables import read_table
-    row = require_course(read_table(spark, args.data, "course_config"), args.course)
-    tables = export_tables(spark, row["answers_url"], row["attendance_url"],
-                           args.csv_rosters, args.csv_progress, args.csv_answers,
-                           args.csv_attendance)
+    from cohortlens.plans.inputs import CourseData
+    from cohortlens.sources.csv_exports import export_tables, sheet_tables
+    tables = sheet_tables(spark, args.csv_sheets) if args.csv_sheets else {}
+    row = CourseData(spark, args.data, args.course, tables=tables).course_row
+    tables |= export_tables(spark, row["answers_url"], row["attendance_url"],
+                            args.csv_rosters, args.csv_progress, args.csv_answers,
+                            args.csv_attendance)
     report_jobs.group_progress_report(spark, args.data, args.course,
                                       out_dir=f"{base}/progress", tables=tables)
     master = report_jobs.master_report(spark, args.data, args.course, tables=tables)
@@ -102,7 +107,7 @@ def main(argv: list[str] | None = None) -> int:
     print(f"master report: {run_.path}")
     manifest = report_jobs.partner_report_fanout(spark, args.data, args.course,
                                                  out_dir=f"{base}/partners", tables=tables)
-    manifest.show(100, truncate=False)
+    manifest.show(manifest.count(), truncate=False)
     return 0
 
 

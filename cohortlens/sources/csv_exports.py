@@ -12,14 +12,18 @@ from __future__ import annotations
 
 import csv
 import io
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortlens.sources import csv_texts
 from cohortlens.sources.tables import ANSWER, SCHEMAS
 
+log = logging.getLogger(__name__)
+
 CSV_READ = {"header": "true", "multiLine": "true", "escape": '"',
             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
             "enforceSchema": "true", "mode": "PERMISSIVE",
@@ -174,6 +178,8 @@ def _tabs(spark: SparkSession, folder: str) -> list[tuple[int, str, ExportFile]]
         ord_text, _, title = stem.partition("_")
         if ord_text.isdigit():
             out.append((int(ord_text), title, f))
+        else:
+            log.warning("skipped %s: its name doesn't start with a tab number", f.path)
     return sorted(out)
 
 
@@ -237,11 +243,13 @@ def export_tables(spark: SparkSession, answers_url: str, attendance_url: str,
     """Input tables read from CSV export folders, for ``CourseData(tables=...)``.
 
     Only the folders given are read; the workbook URLs tag the survey and attendance
-    rows as the course's own workbooks.
+    rows as the course's own workbooks.  Files that are left out are logged.
     """
     tables: dict[str, DataFrame] = {}
     if rosters_dir:
-        tables["rosters"] = scan_rosters(spark, rosters_dir)[0]
+        tables["rosters"], skipped = scan_rosters(spark, rosters_dir)
+        for name, reason in skipped:
+            log.warning("skipped %s: %s", name, reason)
     if progress_dir:
         tables["progress"] = scan_progress(spark, progress_dir)
     if answers_dir:
@@ -249,3 +257,11 @@ def export_tables(spark: SparkSession, answers_url: str, attendance_url: str,
     if attendance_dir:
         tables["attendance"] = attendance_workbook(spark, attendance_dir, attendance_url)
     return tables
+
+
+def sheet_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The configuration and credential tables read from a folder of downloaded sheets."""
+    files = csv_texts.read_csv_texts(spark, folder)
+    return {"course_config": csv_texts.course_config_from_sheet(files),
+            "group_config": csv_texts.group_config_from_sheet(files),
+            "credential_status": csv_texts.credential_status_from_sheet(files)}
