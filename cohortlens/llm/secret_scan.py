@@ -12,6 +12,7 @@ import base64
 import binascii
 import json
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,64 +27,107 @@ ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[
 LEAST_VALUE = 8
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
-ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}(?:\r?\n[A-Za-z0-9+/_-]+)*={0,2}")
-SIGNED_TOKEN = re.compile(r"ey[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+SIGNED_TOKEN = re.compile(r"ey(?<![A-Za-z0-9_-]ey)(?=([A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*))")
+# Base64 of a key begins with one of two letters; its lines may be apart by blanks or escaped line breaks.
+KEY_START = re.compile(r"[Mb](?:(?<![A-Za-z0-9+/_].)|(?<=\\n.))[A-Za-z0-9+/_-]{39}")
+KEY_LINE = re.compile(r"(?:\s|\\[rnt])*([A-Za-z0-9+/_-]+)")
+INSIDE_KEY = re.compile(r"[A-Za-z0-9+/_]")
+KEY_PADDING = re.compile(r"={0,2}")
+KEY_HEAD = re.compile(rb"\x30(?:[\0-\x7f]|\x81.|\x82..|\x83.{3}|\x84.{4})\x02\x01[\0\1]|openssh-key-v1\0", re.DOTALL)
 
 SEQUENCE, INTEGER, OCTETS = 0x30, 0x02, 0x04
 OPENSSH_MARK = b"openssh-key-v1\0"
 
 
+def _der_item(data: bytes, at: int) -> tuple[int, bytes, int] | None:
+    """Tag, content and end of the DER item at a position, or None if it isn't whole."""
+    if at + 2 > len(data):
+        return None
+    tag, size, at = data[at], data[at + 1], at + 2
+    if size & 0x80:
+        width = size & 0x7F
+        if not 1 <= width <= 4 or at + width > len(data):
+            return None
+        size, at = int.from_bytes(data[at:at + width], "big"), at + width
+    return (tag, data[at:at + size], at + size) if at + size <= len(data) else None
+
+
 def _der_items(data: bytes) -> list[tuple[int, bytes]] | None:
     """Tags and contents of DER items that fill ``data`` exactly, or None."""
     items, at = [], 0
     while at < len(data):
-        if at + 2 > len(data):
+        item = _der_item(data, at)
+        if item is None:
             return None
-        tag, size, at = data[at], data[at + 1], at + 2
-        if size & 0x80:
-            width = size & 0x7F
-            if not 1 <= width <= 4 or at + width > len(data):
-                return None
-            size, at = int.from_bytes(data[at:at + width], "big"), at + width
-        if at + size > len(data):
-            return None
-        items.append((tag, data[at:at + size]))
-        at += size
+        items.append(item[:2])
+        at = item[2]
     return items
 
 
-def is_private_key(data: bytes) -> bool:
-    """Whether the bytes are a private key in DER (a version, then key material) or OpenSSH form."""
+def _openssh_size(data: bytes) -> int:
+    """Length of the OpenSSH key that ``data`` begins with, or 0."""
+    at, parts = len(OPENSSH_MARK), 3  # cipher, key derivation and its options, each behind its length
+    for counted in (False, True):
+        if counted:  # then the public keys, behind their number, and the private part
+            parts, at = int.from_bytes(data[at:at + 4], "big") + 1, at + 4
+            if parts < 2:
+                return 0
+        for _ in range(parts):
+            at += 4 + int.from_bytes(data[at:at + 4], "big")
+            if at > len(data):
+                return 0
+    return at
+
+
+def private_key_size(data: bytes) -> int:
+    """Length of the private key that ``data`` begins with, or 0.
+
+    Keys are in DER (a version, then key material) or OpenSSH form.
+    """
     if data.startswith(OPENSSH_MARK):
-        at = len(OPENSSH_MARK)
-        for _ in range(3):  # cipher, key derivation and its options, each behind its length
-            size = int.from_bytes(data[at:at + 4], "big")
-            if at + 4 + size > len(data):
-                return False
-            at += 4 + size
-        return int.from_bytes(data[at:at + 4], "big") >= 1
-    if not data or data[0] != SEQUENCE:
-        return False
-    outer = _der_items(data)
-    inner = _der_items(outer[0][1]) if outer and len(outer) == 1 else None
+        return _openssh_size(data)
+    outer = _der_item(data, 0)
+    inner = _der_items(outer[1]) if outer and outer[0] == SEQUENCE else None
     if not inner or len(inner) < 2 or inner[0] not in ((INTEGER, b"\0"), (INTEGER, b"\1")):
-        return False
+        return 0
     tag, content = inner[1]
     if tag == INTEGER:
-        return len(inner) >= 6 and all(kind == INTEGER for kind, _ in inner[:6])
-    if tag == SEQUENCE:
-        return bool(_der_items(content)) and len(inner) > 2 and inner[2][0] == OCTETS
-    return tag == OCTETS and len(content) >= 16
+        whole = len(inner) >= 6 and all(kind == INTEGER for kind, _ in inner[:6])
+    elif tag == SEQUENCE:
+        whole = bool(_der_items(content)) and len(inner) > 2 and inner[2][0] == OCTETS
+    else:
+        whole = tag == OCTETS and len(content) >= 16
+    return outer[2] if whole else 0
 
 
 def _from_base64(text: str) -> bytes:
-    plain = re.sub(r"\s|=", "", text).replace("-", "+").replace("_", "/")
+    """The bytes of unpadded base64 in either alphabet; a character too many is left out."""
+    plain = text.replace("-", "+").replace("_", "/")
+    plain = plain[:len(plain) - (len(plain) % 4 == 1)]
     try:
         return base64.b64decode(plain + "=" * (-len(plain) % 4), validate=True)
     except binascii.Error:
         return b""
 
 
+def _encoded_keys(text: str) -> Iterator[tuple[int, int]]:
+    """Spans of private keys in base64; a key's own lengths tell on which line it ends."""
+    for start in KEY_START.finditer(text):
+        if not KEY_HEAD.match(_from_base64(start[0])):
+            continue
+        lines, ends, at, length = [], [], start.start(), 0
+        while line := KEY_LINE.match(text, at):
+            lines.append(line[1])
+            at, length = line.end(), length + len(line[1])
+            ends.append((length, at))
+        needed = -(-4 * private_key_size(_from_base64("".join(lines))) // 3)
+        if needed:
+            length, at = next(end for end in ends if end[0] >= needed)
+            end = at - (length - needed)
+            if not INSIDE_KEY.match(text, end):
+                yield start.start(), KEY_PADDING.match(text, end).end()
+
+
 def is_signed_token(text: str) -> bool:
     """Whether the part before the first dot is a JSON object that names an algorithm."""
     try:
@@ -102,10 +146,10 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     found += [("access", *m.span()) for m in ACCESS.finditer(text)]
     for m in HEX.finditer(text):
         found.append(("hex", *m.span()))
-        if len(m[0]) % 2 == 0 and is_private_key(bytes.fromhex(m[0])):
+        if len(m[0]) % 2 == 0 and private_key_size(bytes.fromhex(m[0])) == len(m[0]) // 2:
             found.append(("private_key", *m.span()))
-    found += [("private_key", *m.span()) for m in ENCODED.finditer(text) if is_private_key(_from_base64(m[0]))]
-    found += [("signed_token", *m.span()) for m in SIGNED_TOKEN.finditer(text) if is_signed_token(m[0])]
+    found += [("private_key", *span) for span in _encoded_keys(text)]
+    found += [("signed_token", m.start(), m.end(1)) for m in SIGNED_TOKEN.finditer(text) if is_signed_token("ey" + m[1])]
     return sorted(set(found), key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 

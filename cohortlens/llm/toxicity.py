@@ -26,6 +26,7 @@ LEAST_SURPRISE = 4.5  # in standard deviations
 DRIFT = 0.1  # what each word of a passage costs
 LABELLED = 20_000
 REJECTED_FROM = 0.3
+MOST_EXPECTED = 0.2  # labelled texts are often chosen for being toxic, so their share says little beyond this
 FOLDS, HELD_OUT = 4, 2
 
 
@@ -125,7 +126,7 @@ def maximal_segments(scores: list[tuple[int, float]], drift: float) -> list[tupl
 def scorer(model: ToxicityModel):
     """The function that gives a text's score and its passages (start, end, strength)."""
     word = re.compile(r"[^\W\d_]+")
-    words, stems = model.words, model.stems
+    words, stems, share = model.words, model.stems, min(model.share, MOST_EXPECTED)
 
     def of(text: str) -> tuple[float, list[int], list[int], list[float]]:
         tokens = word.findall(text.lower())
@@ -138,8 +139,8 @@ def scorer(model: ToxicityModel):
             if by_chance < 0.05:
                 chance += math.log(max(by_chance, 1e-300))
                 passages.append((first, last, strength))
-        clean = (1 - model.share) * math.exp(max(chance, -700))
-        score = model.share / (model.share + clean) if model.share else 0.0
+        clean = (1 - share) * math.exp(max(chance, -700))
+        score = share / (share + clean) if share else 0.0
         if not passages:
             return score, [], [], []
         spans = [m.span() for m in word.finditer(text)]
@@ -153,7 +154,8 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity",
     """All rows and columns, and a struct with ``score`` (0 to 1) and the toxic ``passages``.
 
     ``start`` and ``end`` of a passage are code points.  Null, empty and wordless texts have
-    no passage, and their score is the share of toxic documents among the labelled ones.
+    no passage, and their score is the share of toxic documents among the labelled ones, but
+    at most ``MOST_EXPECTED``.
     """
     found = map_text(F.col(text), "score double, start array<long>, end array<long>, strength array<double>",
                      lambda: scorer(model))

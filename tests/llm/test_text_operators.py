@@ -138,6 +138,7 @@ def test_secrets_by_pattern_and_structure():
         f"x {key[:-8]}AAAAAAAAAAAAAAAA y": [],  # lengths that don't add up
         KEY.hex(): [("hex", 0, 2 * len(KEY)), ("private_key", 0, 2 * len(KEY))],
         f"see {TOKEN}": [("signed_token", 4, 4 + len(TOKEN))],
+        f"keys.{TOKEN}": [("signed_token", 5, 5 + len(TOKEN))],
         "eyJhbGciOi.eyJzdWIi.c2ln": [],  # no whole header
     }
     for text, spans in cases.items():
@@ -145,6 +146,25 @@ def test_secrets_by_pattern_and_structure():
     assert secret_scan.redact("a password=abcdefgh1 b") == "a [removed] b"
 
 
+@pytest.mark.parametrize("more", range(3))  # with two, one and no padding characters
+@pytest.mark.parametrize("line_break", ["\n", "\r\n", "\n    ", "\\n", " "])
+def test_keys_end_where_their_lengths_say(more, line_break):
+    """Made-up keys of either form, between marks, quotes or plain words."""
+    def part(data):
+        return len(data).to_bytes(4, "big") + data
+
+    data = bytes(range(100 + more))
+    plain = b"\x30\x81" + bytes([12 + len(data)]) + KEY[4:14] + b"\x04" + bytes([len(data)]) + data
+    openssh = b"openssh-key-v1\0" + part(b"none") * 2 + part(b"") + (1).to_bytes(4, "big") + part(data) + part(data)
+    for whole in (plain, openssh):
+        key = base64.b64encode(whole).decode()
+        key = line_break.join(key[k:k + 64] for k in range(0, len(key), 64))
+        for before, after in (("-----BEGIN PRIVATE KEY-----", "-----END PRIVATE KEY-----"), ("see", "and more"), ("", "")):
+            text = before + line_break + key + line_break + after
+            start = len(before + line_break)
+            assert secret_scan.find_secrets(text) == [("private_key", start, start + len(key))], text
+
+
 def test_secrets_of_odd_rows(odd, none):
     assert all(r.spans == [] for r in secret_scan.secret_spans(odd).collect())
     clean = secret_scan.without_secrets(odd)
@@ -192,6 +212,8 @@ def test_toxicity_of_held_out_and_odd_rows(spark, odd, none):
     assert kept.columns == odd.columns and kept.count() == len(ODD)
     assert toxicity.without_toxic(none, labels).count() == 0
     assert toxicity.without_toxic(odd, labels.where("false")).count() == len(ODD)
+    enriched = toxicity.fit(docs.where("toxic = 1 OR doc_id % 8 = 1"))  # half of these are toxic
+    assert toxicity.with_toxicity(docs.where("toxic = 0"), enriched).where(F.col("toxicity.score") >= toxicity.REJECTED_FROM).isEmpty()
 
 
 def test_quality_of_held_out_and_odd_rows(spark, odd, none):
