@@ -14,7 +14,7 @@ from cohortlens.operators import mail
 from cohortlens.operators import surveys as srv
 from cohortlens.session import job_dir
 from cohortlens.sources.tables import read_stream, read_table
-from cohortlens.streaming.state_table import StateTable
+from cohortlens.streaming.state_table import BUCKETS, StateTable
 
 COUNT_SCHEMA = T.StructType([T.StructField("email", T.StringType()),
                              T.StructField("attendance_count", T.LongType())])
@@ -39,7 +39,8 @@ def attendance_count_stream(spark: SparkSession, data_dir: str, course: str = DE
     to the counts table.
     """
     course_row = cfg.require_course(read_table(spark, data_dir, "course_config"), course)
-    base = stream_dir or job_dir(spark, "attendance_count_stream", data_dir, course, prefix)
+    base = stream_dir or job_dir(
+        spark, "attendance_count_stream", data_dir, course, prefix, f"{BUCKETS} buckets")
     table = StateTable(spark, f"{base}/table", COUNT_SCHEMA)
     signins = read_stream(spark, data_dir, "attendance", max_files_per_trigger)
     new_pairs = (att.attendance_sessions(signins, course_row["attendance_url"], prefix)
@@ -68,7 +69,8 @@ def latest_submission_stream(spark: SparkSession, data_dir: str, course: str = D
     ties and duplicates are kept.
     """
     course_row = cfg.require_course(read_table(spark, data_dir, "course_config"), course)
-    base = stream_dir or job_dir(spark, "latest_submission_stream", data_dir, course)
+    base = stream_dir or job_dir(
+        spark, "latest_submission_stream", data_dir, course, f"{BUCKETS} buckets")
     rows = srv.module_submissions(
         srv.course_surveys(read_stream(spark, data_dir, "survey_answers", max_files_per_trigger),
                            course_row["answers_url"]))

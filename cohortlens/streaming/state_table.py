@@ -1,9 +1,10 @@
-"""A table kept current by a stream, one full snapshot per micro-batch.
+"""A table kept current by a stream, of which each micro-batch rewrites only what it touches.
 
-Batch ``n`` merges its rows into the snapshot of the newest committed batch before
-``n`` and writes ``<base>/batch=<n>-<attempt>/``; appending ``(n, path)`` to the log
-``<base>/_log`` commits it.  A batch that is re-run after a failure starts again from
-the same earlier snapshot, so it gives the same table, and nothing is ever deleted.
+Rows lie in buckets by the hash of their key.  Batch ``n`` merges its rows into the
+buckets that they fall into, as the newest committed batches before ``n`` left them, and
+writes these to ``<base>/batch=<n>-<attempt>/bucket=<k>/``.  One append to the log
+``<base>/_log`` commits them all.  A batch that is re-run after a failure starts again
+from the same earlier buckets, so it gives the same table, and nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -11,24 +12,32 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Part of the layout on disk: a table keeps the number that it was begun with.
+BUCKETS = 64
+
 LOG_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()),
+                           T.StructField("bucket", T.IntegerType()),
                            T.StructField("path", T.StringType())])
 
 
 class StateTable:
-    def __init__(self, spark: SparkSession, base: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, base: str, schema: T.StructType, key: str = "email"):
         self.spark = spark
         self.base = base.rstrip("/")
         self.schema = schema
+        self.key = key
 
     @property
     def log_path(self) -> str:
         return f"{self.base}/_log"
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(BUCKETS)).cast("int")
+
     def _log(self) -> DataFrame | None:
         try:
             log = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
@@ -39,31 +48,47 @@ class StateTable:
                 return None
             raise
 
-    def _path_before(self, batch_id: int | None) -> str | None:
+    def bucket_paths(self, before_batch: int | None = None) -> dict[int, str]:
+        """The newest committed folder of each bucket (before ``before_batch`` if given)."""
         log = self._log()
         if log is None:
-            return None
-        if batch_id is not None:
-            log = log.where(F.col("batch_id") < batch_id)
-        row = log.agg(F.max_by("path", "batch_id").alias("p")).first()
-        return None if row is None else row["p"]
-
-    def snapshot(self, before_batch: int | None = None) -> DataFrame:
-        """The newest committed snapshot (before ``before_batch`` if given)."""
-        path = self._path_before(before_batch)
-        if path is None:
+            return {}
+        if before_batch is not None:
+            log = log.where(F.col("batch_id") < before_batch)
+        newest = log.groupBy("bucket").agg(F.max_by("path", F.struct("batch_id", "path")).alias("path"))
+        return {row["bucket"]: row["path"] for row in newest.collect()}
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        if not paths:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(path)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def snapshot(self) -> DataFrame:
+        """The whole table as the newest committed batches left it."""
+        return self._read(list(self.bucket_paths().values()))
 
     def merger(self, merge: Callable[[DataFrame, DataFrame], DataFrame]):
-        """A ``foreachBatch`` function applying ``merge(previous, batch)``."""
+        """A ``foreachBatch`` function applying ``merge(previous, batch)``.
+
+        ``previous`` holds the rows of all buckets that the batch touches.  ``merge`` may
+        change or replace a key's rows, but leaves at least one for every key.
+        """
 
         def run(batch: DataFrame, batch_id: int) -> None:
-            previous = self.snapshot(before_batch=batch_id)
-            merged = merge(previous, batch)
-            path = f"{self.base}/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"
-            merged.select(*[F.col(f.name) for f in self.schema.fields]).write.parquet(path)
-            entry = self.spark.createDataFrame([(batch_id, path)], LOG_SCHEMA)
-            entry.coalesce(1).write.mode("append").parquet(self.log_path)
+            batch = batch.persist()
+            try:
+                touched = [row["bucket"] for row in batch.select(self._bucket().alias("bucket")).distinct().collect()]
+                if not touched:
+                    return
+                known = self.bucket_paths(before_batch=batch_id)
+                previous = self._read([known[bucket] for bucket in touched if bucket in known])
+                merged = merge(previous, batch).select(*self.schema.names, self._bucket().alias("bucket"))
+                path = f"{self.base}/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"
+                # Few files for each bucket, and several tasks for a large one.
+                merged.hint("rebalance", F.col("bucket")).write.partitionBy("bucket").parquet(path)
+                entries = [(batch_id, bucket, f"{path}/bucket={bucket}") for bucket in touched]
+                self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+            finally:
+                batch.unpersist()
 
         return run

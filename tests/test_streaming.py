@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cohortlens.plans import attendance_jobs, mail_jobs, survey_jobs
 from cohortlens.sources.tables import read_table
 from cohortlens.streaming import jobs
+from cohortlens.streaming.state_table import StateTable
 from rowcompare import normalize
 
 STATIC = ["course_config", "course_catalog", "group_config", "progress", "rosters"]
@@ -95,3 +96,21 @@ def test_streams_with_one_file_per_micro_batch(spark, data_root):
     latest = jobs.latest_submission_stream(spark, folder, stream_dir=tempfile.mkdtemp(),
                                            max_files_per_trigger=1)
     assert rows(latest) == rows(survey_jobs.latest_submission(spark, src))
+
+
+def test_a_batch_rewrites_only_the_buckets_it_touches(spark):
+    """Counts by email: one email changes one bucket, and a repeated batch changes nothing."""
+    schema = "email string, n long"
+    empty = spark.createDataFrame([], schema)
+    table = StateTable(spark, tempfile.mkdtemp(prefix="state-"), empty.schema)
+    run = table.merger(lambda previous, batch: previous.unionByName(batch).groupBy("email").agg(F.sum("n").alias("n")))
+    emails = [None, "", *(f"learner{i}" for i in range(200))]
+    run(empty, 0)
+    assert table.snapshot().count() == 0
+    run(spark.createDataFrame([(e, 1) for e in emails], schema), 1)
+    before = table.bucket_paths()
+    for _ in range(2):  # the second run is the same batch after a failure
+        run(spark.createDataFrame([("learner7", 5)], schema), 2)
+        after = table.bucket_paths()
+        assert len(before) > 10 and sum(before[k] != after[k] for k in before) == 1
+        assert rows(table.snapshot()) == Counter((e, 6 if e == "learner7" else 1) for e in emails)
