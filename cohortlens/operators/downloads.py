@@ -24,7 +24,7 @@ def source_schema_gate(listing: DataFrame, surveys: DataFrame) -> DataFrame:
     """Accept or skip each input source by its shape.
 
     Roster files of the latest listing need an ``Email`` column; survey tabs need a
-    module in their title.
+    module in their title.  A file without a header, or a tab without a title, is skipped.
     """
     latest = listing.agg(F.max("snapshot").alias("snapshot"))
     # A global aggregate is one row, so broadcasting it is safe at any scale.
@@ -32,11 +32,11 @@ def source_schema_gate(listing: DataFrame, surveys: DataFrame) -> DataFrame:
     name = F.substring_index(F.col("path"), "/", -1)
     rosters = (files.where(name.startswith("Group") & ~F.col("path").endswith(UNFINISHED_SUFFIX))
                .groupBy(name.alias("name"))
-               .agg(F.max(F.array_contains("header", "Email")).alias("accepted"))
+               .agg(F.max(F.coalesce(F.array_contains("header", "Email"), F.lit(False))).alias("accepted"))
                .select(F.lit("roster").alias("kind"), "name", "accepted",
                        F.when(~F.col("accepted"), F.lit("no Email column")).alias("reason")))
     tabs = (surveys.select(F.col("tab").alias("name")).distinct()
-            .withColumn("accepted", F.col("name").contains(MODULE_SEP))
+            .withColumn("accepted", F.coalesce(F.col("name").contains(MODULE_SEP), F.lit(False)))
             .select(F.lit("survey_tab").alias("kind"), "name", "accepted",
                     F.when(~F.col("accepted"), F.lit("no module in title")).alias("reason")))
     return rosters.unionByName(tabs)
