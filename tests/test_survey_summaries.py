@@ -6,7 +6,7 @@ All emails, groups and answers below are made up for the tests.
 import pytest
 
 from cohortlens.functions.rules import CREDENTIAL_REQUEST_MODULE, RATING_QUESTION
-from cohortlens.operators import credentials, downloads, report, surveys
+from cohortlens.operators import credentials, downloads, partners, report, surveys
 from cohortlens.sources.tables import SCHEMAS
 
 WELCOME, FEEDBACK = (1, "W1 - Welcome"), (2, "W2 - Feedback")
@@ -100,6 +100,21 @@ def test_credential_requests_and_records(spark, members):
         ("East", 1, 0, 0, 0), ("North", 2, 2, 1, 0), ("South", 2, 1, 1, 1)]
 
 
+def test_eligible_learners_by_partner_and_group(spark, latest, members):
+    flags = spark.createDataFrame([("a", "Yes"), ("a", "Yes"), ("b", ""), ("z", "Yes")], "email string, flag string")
+    partner_rows = spark.createDataFrame([("north", "f1"), ("north", None), ("west", "f2")], "group_name string, folder_id string")
+    routes = spark.createDataFrame([("north", "f1", "a"), ("north", "f1", "a"), ("north", "f1", "b"), ("north", None, "b")],
+                                   "partner_group string, folder_id string, email string")
+    assert rows(partners.eligibility_by_partner(partner_rows, routes, flags)) == [
+        ("north", "f1", 2, 1), ("north", None, 1, 0), ("west", "f2", 0, 0)]
+    assert {r.eligible for r in partners.eligibility_by_partner(partner_rows, routes, None).collect()} == {None}
+    sessions = spark.createDataFrame([("a", "Jan 10"), ("a", "Jan 10"), ("a", "Jan 17"), ("c", "Jan 10"), (None, "Jan 10")],
+                                     "email string, label string")
+    records = spark.createDataFrame([("b",), ("b",), (None,)], "email string")
+    assert rows(report.group_engagement_summary(members, sessions, latest, records, flags)) == [
+        ("East", 1, 0, 0.0, 0, 0, 0), ("North", 2, 1, 1.0, 2, 1, 1), ("South", 2, 2, 1.5, 2, 1, 0)]
+
+
 def test_emails_that_differ_in_case_or_blanks(spark):
     sources = {"progress": ["A@x", "a@x ", "b@x"], "rosters": ["a@x", None, "b@x", "É@x "], "attendance": ["é@x"]}
     found = report.email_variant_report({name: spark.createDataFrame([(e,) for e in emails], "email string")
