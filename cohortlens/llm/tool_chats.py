@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cohortlens.llm.frames import cut_lineage
 
 KEY = ["conv_id", "call_id"]
+ROW_CHARS = 4_000_000  # results of a call that are longer together are split over rows
 
 # Types of a JSON schema, and how Spark names the types of parsed values.
 TYPES = {
@@ -72,6 +73,21 @@ def argument_errors(arguments: Column, parameters: Column) -> Column:
         F.array_sort(F.concat(missing, unknown, wrong)))
 
 
+def results_by_call(results: DataFrame) -> DataFrame:
+    """``conv_id``, ``call_id`` and the sorted array ``results`` of all distinct contents.
+
+    A call whose results are longer than ``ROW_CHARS`` together has several rows, each with
+    other results.  Results without an id are left out.
+    """
+    results = results.select(*KEY, "content").where("call_id IS NOT NULL")
+    lengths = results.groupBy(*KEY, F.xxhash64("content")).agg(
+        F.max(F.coalesce(F.char_length("content"), F.lit(0)) + 16).alias("length"))  # 16: what an element takes besides its text
+    long = lengths.groupBy(KEY).agg(F.ceil(F.sum("length") / ROW_CHARS).alias("parts")).where("parts > 1")
+    part = F.pmod(F.xxhash64("content"), F.coalesce("parts", F.lit(1)))
+    return results.join(long, KEY, "left").groupBy(*KEY, part.alias("part")).agg(
+        F.array_sort(F.collect_set(F.struct("content")))["content"].alias("results")).drop("part")
+
+
 def format_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
     """One row for each call, and for each result without a call.
 
@@ -80,23 +96,26 @@ def format_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) ->
     Other columns are left out.  Returned are ``conv_id``, ``step`` and ``turn`` (which
     order a chat), ``call_id``, ``errors`` and the JSON line ``message``.
 
-    Exact copies of a call count once.  If a call has several results, the least text is
-    taken; without one, or without an id, the error is ``no result``.  A result whose call
-    is missing has the error ``no call``.  Arguments that aren't JSON stay as text.
+    Exact copies of a call count once, as do those of a result with an id.  A message holds
+    all results of its call, in order; if they are too long for one row, the call is repeated
+    with the others.  Without a result, or without an id, the error is ``no result``.  A
+    result whose call is missing has the error ``no call``.  Arguments that aren't JSON stay
+    as text.
     """
     calls = calls.select("conv_id", "turn", "call_id", "name", "arguments", "needs").distinct()
-    results = results.groupBy(KEY).agg(F.min("content").alias("result"), F.lit(True).alias("answered"))
+    answers = results_by_call(results)
     tools = tools.groupBy("name").agg(F.min("parameters").alias("parameters"))
-    linked = calls.join(call_steps(calls), KEY, "left").join(results, KEY, "left").join(tools, "name", "left")
+    linked = calls.join(call_steps(calls), KEY, "left").join(answers, KEY, "left").join(tools, "name", "left")
     errors = F.concat(
         argument_errors(F.col("arguments"), F.col("parameters")),
-        F.when(F.col("answered").isNull(), F.array(F.lit("no result"))).otherwise(F.array().cast("array<string>")),
+        F.when(F.col("results").isNull(), F.array(F.lit("no result"))).otherwise(F.array().cast("array<string>")),
         F.when(F.col("step").isNull() & F.col("call_id").isNotNull(), F.array(F.lit("circular needs"))).otherwise(
             F.array().cast("array<string>")))
     value = F.coalesce(F.try_parse_json("arguments"), F.to_variant_object(F.array("arguments")))
-    message = F.to_json(F.struct(value.alias("arguments"), "call_id", "name", "result"))
+    message = F.to_json(F.struct(value.alias("arguments"), "call_id", "name", "results"))
     formatted = linked.select("conv_id", "step", "turn", "call_id", errors.alias("errors"), message.alias("message"))
-    lone = results.join(calls, KEY, "left_anti").select(
+    lone = answers.join(calls, KEY, "left_anti").select(*KEY, F.explode("results").alias("content")).union(
+        results.where("call_id IS NULL").select(*KEY, "content")).select(
         "conv_id", F.lit(None).cast("int").alias("step"), F.lit(None).cast("long").alias("turn"), "call_id",
-        F.array(F.lit("no call")).alias("errors"), F.to_json(F.struct("call_id", "result")).alias("message"))
+        F.array(F.lit("no call")).alias("errors"), F.to_json(F.struct("call_id", F.array("content").alias("results"))).alias("message"))
     return formatted.unionByName(lone)

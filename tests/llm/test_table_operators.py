@@ -96,7 +96,7 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
         "name string, parameters string")
     rows = {(r.conv_id, r.call_id): r for r in tool_chats.format_tool_calls(calls, results, tools).collect()}
     assert len(rows) == 8
-    assert rows[1, "a"].message == '{"arguments":{"x":1,"y":2.5},"call_id":"a","name":"add","result":"3.5"}'
+    assert rows[1, "a"].message == '{"arguments":{"x":1,"y":2.5},"call_id":"a","name":"add","results":["3.5","9"]}'
     steps = {key: r.step for key, r in rows.items()}
     assert [steps[1, c] for c in "abcde"] == [0, 1, 2, None, None]
     assert rows[1, "a"].errors == [] and rows[1, "b"].errors == ["missing: y", "type: x"]
@@ -106,3 +106,29 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert rows[2, "a"].errors == ["not a JSON object", "no result"] and rows[2, None].errors == ["no result"]
     assert rows[2, "x"].errors == ["no call"]
     assert tool_chats.format_tool_calls(calls.where("false"), results.where("false"), tools).collect() == []
+
+
+def test_every_result_is_kept(spark, monkeypatch):
+    """Made-up results: several of one call, without an id, and of a missing call."""
+    calls = spark.createDataFrame([(1, 1, "a", "f", "{}", None), (1, 2, "b", "f", "{}", None)],
+                                  "conv_id long, turn long, call_id string, name string, arguments string, needs array<string>")
+    many = [f"part {k:03}" for k in range(200)]
+    results = spark.createDataFrame(
+        [(1, "a", text) for text in ("two", "one", "two", None)] + [(1, "b", text) for text in many]
+        + [(1, None, text) for text in ("x", "y", "y")] + [(1, "c", text) for text in ("x", "y", "y")],
+        "conv_id long, call_id string, content string")
+    tools = spark.createDataFrame([("f", "{}")], "name string, parameters string")
+
+    def found():
+        rows = {}
+        for r in tool_chats.format_tool_calls(calls, results, tools).collect():
+            rows.setdefault(r.call_id, []).append(json.loads(r.message)["results"])
+            assert r.errors == ([] if r.call_id in ("a", "b") else ["no call"])
+        return rows
+
+    rows = found()
+    assert rows["a"] == [[None, "one", "two"]] and rows["b"] == [many]
+    assert sorted(rows[None]) == [["x"], ["y"], ["y"]] and sorted(rows["c"]) == [["x"], ["y"]]
+    monkeypatch.setattr(tool_chats, "ROW_CHARS", 500)
+    rows = found()
+    assert len(rows["b"]) > 3 and max(map(len, rows["b"])) < 60 and sorted(sum(rows["b"], [])) == many
