@@ -15,17 +15,13 @@ from cohortlens.llm.frames import cut_lineage
 KEY = ["conv_id", "call_id"]
 ROW_CHARS = 4_000_000  # results of a call that are longer together are split over rows
 
-# Types of a JSON schema, and how Spark names the types of parsed values.
-TYPES = {
-    "string": "STRING",
-    "integer": "BIGINT",
-    "number": "BIGINT|DECIMAL.*|DOUBLE|FLOAT",
-    "boolean": "BOOLEAN",
-    "array": "ARRAY.*",
-    "object": "OBJECT.*",
-    "null": "VOID",
-}
-SCHEMA = "struct<properties: map<string, struct<type: string>>, required: array<string>>"
+# First words of Spark's names for the types of parsed values, and the types of a JSON schema.
+TYPES = {"STRING": "string", "BIGINT": "number", "DECIMAL": "number", "DOUBLE": "number", "BOOLEAN": "boolean",
+         "ARRAY": "array", "OBJECT": "object", "VOID": "null"}
+CHECKED = ("type", "enum", "properties", "required", "additionalProperties", "items")
+REMARKS = ("title", "description", "default", "examples", "deprecated", "readOnly", "writeOnly", "$schema", "$id", "$comment")
+FIELDS, ITEMS, NAMES = "map<string, variant>", "array<variant>", "array<string>"
+NODE = "struct<path: string, value: variant, schema: variant>"
 
 
 def call_steps(calls: DataFrame) -> DataFrame:
@@ -52,25 +48,76 @@ def call_steps(calls: DataFrame) -> DataFrame:
     return known.withColumn("step", F.lit(0)) if steps is None else steps
 
 
+def _value_errors(node: Column) -> Column:
+    """What is wrong with one value under its own schema, without the values inside it."""
+    path, value, schema = node["path"], node["value"], node["schema"]
+    none = F.array().cast(NAMES)
+    rules = F.map_keys(F.try_variant_get(schema, "$", FIELDS))
+
+    def has(rule: str) -> Column:
+        return F.coalesce(F.array_contains(rules, rule), F.lit(False))
+
+    def fault(kind: str, found: Column) -> Column:
+        return F.when(found, F.array(F.concat_ws(": ", F.lit(kind), path))).otherwise(none)
+
+    def faults(kind: str, names: Column) -> Column:
+        return F.transform(F.coalesce(names, none), lambda name: F.concat(F.lit(f"{kind}: "), F.concat_ws(".", path, name)))
+
+    spark_type = F.schema_of_variant(value)
+    kind = F.create_map(*(F.lit(x) for pair in TYPES.items() for x in pair))[F.regexp_extract(spark_type, "^[A-Z]+", 0)]
+    whole = spark_type.rlike(r"^BIGINT$|^DECIMAL\(\d+,0\)$") | (
+        (spark_type == "DOUBLE") & (F.try_variant_get(value, "$", "double") % 1 == 0))
+    types = F.coalesce(F.try_variant_get(schema, "$.type", NAMES), F.array(F.try_variant_get(schema, "$.type", "string")))
+    fits = F.exists(types, lambda t: F.coalesce((t == kind) | ((t == "integer") & whole), F.lit(False)))
+    listed = F.array_contains(F.transform(F.try_variant_get(schema, "$.enum", ITEMS), lambda v: F.to_json(v)), F.to_json(value))
+    names = F.map_keys(F.try_variant_get(value, "$", FIELDS))
+    known = F.map_keys(F.try_variant_get(schema, "$.properties", FIELDS))
+    closed = F.when(has("additionalProperties"), F.to_json(F.try_variant_get(schema, "$.additionalProperties", "variant")) == "false"
+                    ).otherwise(path.isNull() | known.isNotNull())
+    return F.concat(
+        fault("type", has("type") & ~fits),
+        fault("enum", has("enum") & ~F.coalesce(listed, F.lit(False))),
+        faults("missing", F.array_except(F.try_variant_get(schema, "$.required", NAMES), names)),
+        faults("unknown", F.when(closed, F.array_except(names, F.coalesce(known, none)))),
+        faults("unsupported", F.array_except(rules, F.lit([*CHECKED, *REMARKS]))),
+        fault("unsupported", rules.isNull() & (F.to_json(schema) != "true")))
+
+
+def _inner_values(node: Column) -> Column:
+    """The fields or items of a value that have a schema, with their paths."""
+    path, value, schema = node["path"], node["value"], node["schema"]
+    known = F.try_variant_get(schema, "$.properties", FIELDS)
+    others = F.try_variant_get(schema, "$.additionalProperties", "variant")
+    others = F.when(F.to_json(others) != "false", others)
+    items = F.try_variant_get(schema, "$.items", "variant")
+    fields = F.transform(F.map_entries(F.try_variant_get(value, "$", FIELDS)), lambda field: F.struct(
+        F.concat_ws(".", path, field["key"]).alias("path"), field["value"].alias("value"),
+        F.coalesce(known[field["key"]], others).alias("schema")))
+    elements = F.transform(F.try_variant_get(value, "$", ITEMS), lambda item, i: F.struct(
+        F.concat(path, F.lit("["), i, F.lit("]")).alias("path"), item.alias("value"), items.alias("schema")))
+    return F.filter(F.coalesce(fields, elements, F.array().cast(f"array<{NODE}>")), lambda inner: inner["schema"].isNotNull())
+
+
 def argument_errors(arguments: Column, parameters: Column) -> Column:
     """What is wrong with JSON arguments under a JSON schema; empty if nothing is.
 
-    Checked are required arguments, unknown ones and the types of the known ones.
+    Checked are types, listed values (``enum``), required and unknown fields, at every depth
+    of the schema; an error names the path of its value.  Unknown fields are wrong unless
+    ``additionalProperties`` allows them or an inner object lists no properties.  Other
+    keywords that restrict a value aren't checked, and are the error ``unsupported``.
     """
-    schema = F.from_json(parameters, SCHEMA)
-    types = F.transform_values(F.from_json(arguments, "map<string, variant>"), lambda _, value: F.schema_of_variant(value))
-    allowed = F.create_map(*(F.lit(x) for pair in TYPES.items() for x in pair))
-    known = F.coalesce(schema["properties"], F.create_map().cast("map<string, struct<type: string>>"))
-    missing = F.transform(F.array_except(F.coalesce(schema["required"], F.array().cast("array<string>")), F.map_keys(types)),
-                          lambda name: F.concat(F.lit("missing: "), name))
-    unknown = F.transform(F.array_except(F.map_keys(types), F.map_keys(known)), lambda name: F.concat(F.lit("unknown: "), name))
-    wrong = F.filter(F.map_entries(types), lambda entry: ~F.coalesce(F.rlike(
-        entry["value"], F.concat(F.lit("^("), allowed[known[entry["key"]]["type"]], F.lit(")$"))), F.lit(True)))
-    wrong = F.transform(wrong, lambda entry: F.concat(F.lit("type: "), entry["key"]))
-    parsed = F.try_parse_json(arguments).isNotNull() & types.isNotNull()
+    value, schema = F.try_parse_json(arguments), F.try_parse_json(parameters)
+    root = F.struct(F.lit(None).cast("string").alias("path"), value.alias("value"), schema.alias("schema"))
+    depths = F.sequence(F.lit(0), F.char_length(F.regexp_replace(parameters, r"[^{]", "")))  # an inner schema has a brace of its own
+    errors = F.aggregate(
+        depths, F.struct(F.array(root).alias("nodes"), F.array().cast(NAMES).alias("errors")),
+        lambda state, _: F.struct(
+            F.flatten(F.transform(state["nodes"], _inner_values)).alias("nodes"),
+            F.concat(state["errors"], F.flatten(F.transform(state["nodes"], _value_errors))).alias("errors")),
+        lambda state: F.array_sort(state["errors"]))
     return F.when(parameters.isNull(), F.array(F.lit("unknown tool"))).when(
-        ~F.coalesce(parsed, F.lit(False)), F.array(F.lit("not a JSON object"))).otherwise(
-        F.array_sort(F.concat(missing, unknown, wrong)))
+        F.try_variant_get(value, "$", FIELDS).isNull(), F.array(F.lit("not a JSON object"))).when(
+        schema.isNull(), F.array(F.lit("unsupported"))).otherwise(errors)
 
 
 def results_by_call(results: DataFrame) -> DataFrame:

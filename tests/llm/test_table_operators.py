@@ -132,3 +132,26 @@ def test_every_result_is_kept(spark, monkeypatch):
     monkeypatch.setattr(tool_chats, "ROW_CHARS", 500)
     rows = found()
     assert len(rows["b"]) > 3 and max(map(len, rows["b"])) < 60 and sorted(sum(rows["b"], [])) == many
+
+
+def test_arguments_are_checked_at_every_depth(spark):
+    """A made-up schema with lists of types, listed values, items and inner objects."""
+    place = {"type": "object", "properties": {"city": {"type": "string"}, "floor": {"type": "integer"}}, "required": ["city"]}
+    schema = {"type": "object", "required": ["unit"], "properties": {
+        "unit": {"enum": ["m", "km", 1.0, None], "description": "of length"}, "note": {"type": ["string", "null"]},
+        "places": {"type": "array", "items": place}, "near": {"type": "object", "properties": {"place": place}},
+        "free": {"type": "object"}, "counts": {"type": "object", "additionalProperties": {"type": "integer"}},
+        "code": {"type": "string", "pattern": "^a"}, "any": True}}
+    cases = [
+        ({"unit": "m", "note": None, "places": [{"city": "A", "floor": 2.0}], "near": {}, "free": {"x": [1]}, "any": [1]}, []),
+        ({"unit": 1, "note": "text", "counts": {"a": 1}}, []),
+        ({"unit": None}, []),
+        ({"unit": "mile", "note": 5}, ["enum: unit", "type: note"]),
+        ({"unit": "m", "places": [{"city": "A"}, {"floor": 1.5}, 3]},
+         ["missing: places[1].city", "type: places[1].floor", "type: places[2]"]),
+        ({"unit": "m", "near": {"place": {"city": 1, "street": "x"}}}, ["type: near.place.city", "unknown: near.place.street"]),
+        ({"counts": {"a": "one"}}, ["missing: unit", "type: counts.a"]),
+        ({"unit": "m", "code": "b"}, ["unsupported: code.pattern"])]
+    rows = spark.createDataFrame([(k, json.dumps(a), json.dumps(schema)) for k, (a, _) in enumerate(cases)], "k int, a string, s string")
+    found = rows.select("k", tool_chats.argument_errors(F.col("a"), F.col("s")).alias("errors")).orderBy("k").collect()
+    assert [r.errors for r in found] == [errors for _, errors in cases]
