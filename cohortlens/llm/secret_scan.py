@@ -1,8 +1,8 @@
 """Find credentials in texts: plain patterns, and encodings confirmed by their structure.
 
 Three patterns report what looks like a secret: assignments to a telling name, cloud
-access ids and long hexadecimal runs.  Longer base64 and hexadecimal runs are also
-decoded.  They are reported as a key or a signed token only if what comes out has the
+access ids and long hexadecimal runs.  Longer base64 and hexadecimal runs, in either case
+and over several lines, are also decoded.  They are reported as a key or a signed token only if what comes out has the
 structure of one: nested lengths that add up, or a header that names an algorithm.
 """
 
@@ -12,7 +12,8 @@ import base64
 import binascii
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,9 +34,14 @@ KEY_START = re.compile(r"[Mb](?:(?<![A-Za-z0-9+/_].)|(?<=\\n.))[A-Za-z0-9+/_-]{3
 KEY_LINE = re.compile(r"(?:\s|\\[rnt])*([A-Za-z0-9+/_-]+)")
 INSIDE_KEY = re.compile(r"[A-Za-z0-9+/_]")
 KEY_PADDING = re.compile(r"={0,2}")
-KEY_HEAD = re.compile(rb"\x30(?:[\0-\x7f]|\x81.|\x82..|\x83.{3}|\x84.{4})\x02\x01[\0\1]|openssh-key-v1\0", re.DOTALL)
-
-SEQUENCE, INTEGER, OCTETS = 0x30, 0x02, 0x04
+HEX_KEY_START = re.compile(r"(?:30|6[Ff])(?<![0-9A-Fa-f]..)(?:(?:\s|\\[rnt])*[0-9A-Fa-f]){30}")
+HEX_KEY_LINE = re.compile(r"(?:\s|\\[rnt])*([0-9A-Fa-f]+)")
+INSIDE_HEX_KEY = re.compile(r"[0-9A-Fa-f]")
+# A sequence that begins with a version or, if the key is encrypted, with the name of a method.
+KEY_HEAD = re.compile(rb"\x30(?:LEN)(?:\x02\x01[\0\1]|\x30(?:LEN)\x06)|openssh-key-v1\0".replace(
+    b"LEN", rb"[\0-\x7f]|\x81.|\x82..|\x83.{3}|\x84.{4}"), re.DOTALL)
+
+SEQUENCE, INTEGER, OCTETS, METHOD = 0x30, 0x02, 0x04, 0x06
 OPENSSH_MARK = b"openssh-key-v1\0"
 
 
@@ -82,13 +88,20 @@ def _openssh_size(data: bytes) -> int:
 def private_key_size(data: bytes) -> int:
     """Length of the private key that ``data`` begins with, or 0.
 
-    Keys are in DER (a version, then key material) or OpenSSH form.
+    Keys are in DER (a version, then key material; or a method of encryption with its
+    settings, then the encrypted key) or OpenSSH form.
     """
     if data.startswith(OPENSSH_MARK):
         return _openssh_size(data)
     outer = _der_item(data, 0)
     inner = _der_items(outer[1]) if outer and outer[0] == SEQUENCE else None
-    if not inner or len(inner) < 2 or inner[0] not in ((INTEGER, b"\0"), (INTEGER, b"\1")):
+    if not inner or len(inner) < 2:
+        return 0
+    if inner[0][0] == SEQUENCE:
+        method = [kind for kind, _ in _der_items(inner[0][1]) or []]
+        encrypted = method == [METHOD, SEQUENCE] and len(inner) == 2 and inner[1][0] == OCTETS and len(inner[1][1]) >= 16
+        return outer[2] if encrypted else 0
+    if inner[0] not in ((INTEGER, b"\0"), (INTEGER, b"\1")):
         return 0
     tag, content = inner[1]
     if tag == INTEGER:
@@ -110,22 +123,42 @@ def _from_base64(text: str) -> bytes:
         return b""
 
 
-def _encoded_keys(text: str) -> Iterator[tuple[int, int]]:
-    """Spans of private keys in base64; a key's own lengths tell on which line it ends."""
-    for start in KEY_START.finditer(text):
-        if not KEY_HEAD.match(_from_base64(start[0])):
+def _from_hex(text: str) -> bytes:
+    """The bytes of hexadecimal digits; a digit too many is left out."""
+    return bytes.fromhex(text[:len(text) - len(text) % 2])
+
+
+class _Encoding(NamedTuple):
+    start: re.Pattern
+    line: re.Pattern
+    inside: re.Pattern
+    padding: re.Pattern
+    decode: Callable[[str], bytes]
+    digits: tuple[int, int]  # so many characters for so many bytes
+
+
+ENCODINGS = (
+    _Encoding(KEY_START, KEY_LINE, INSIDE_KEY, KEY_PADDING, _from_base64, (4, 3)),
+    _Encoding(HEX_KEY_START, HEX_KEY_LINE, INSIDE_HEX_KEY, re.compile(""), _from_hex, (2, 1)))
+
+
+def _encoded_keys(text: str, form: _Encoding) -> Iterator[tuple[int, int]]:
+    """Spans of encoded private keys; a key's own lengths tell on which line it ends."""
+    for start in form.start.finditer(text):
+        if not KEY_HEAD.match(form.decode("".join(form.line.findall(start[0])))):
             continue
         lines, ends, at, length = [], [], start.start(), 0
-        while line := KEY_LINE.match(text, at):
+        while line := form.line.match(text, at):
             lines.append(line[1])
             at, length = line.end(), length + len(line[1])
             ends.append((length, at))
-        needed = -(-4 * private_key_size(_from_base64("".join(lines))) // 3)
+        characters, count = form.digits
+        needed = -(-characters * private_key_size(form.decode("".join(lines))) // count)
         if needed:
             length, at = next(end for end in ends if end[0] >= needed)
             end = at - (length - needed)
-            if not INSIDE_KEY.match(text, end):
-                yield start.start(), KEY_PADDING.match(text, end).end()
+            if not form.inside.match(text, end):
+                yield start.start(), form.padding.match(text, end).end()
 
 
 def is_signed_token(text: str) -> bool:
@@ -144,11 +177,8 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     if any(name in lower for name in NAMES):
         found += [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= LEAST_VALUE]
     found += [("access", *m.span()) for m in ACCESS.finditer(text)]
-    for m in HEX.finditer(text):
-        found.append(("hex", *m.span()))
-        if len(m[0]) % 2 == 0 and private_key_size(bytes.fromhex(m[0])) == len(m[0]) // 2:
-            found.append(("private_key", *m.span()))
-    found += [("private_key", *span) for span in _encoded_keys(text)]
+    found += [("hex", *m.span()) for m in HEX.finditer(text)]
+    found += [("private_key", *span) for form in ENCODINGS for span in _encoded_keys(text, form)]
     found += [("signed_token", m.start(), m.end(1)) for m in SIGNED_TOKEN.finditer(text) if is_signed_token("ey" + m[1])]
     return sorted(set(found), key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 

@@ -121,6 +121,8 @@ def test_components_of_a_long_chain(spark):
 
 # Made-up credentials for the tests below.
 KEY = b"\x30\x82\x00\x24" + b"\x02\x01\x00" + b"\x30\x05\x06\x03\x2a\x03\x04" + b"\x04\x18" + bytes(range(24))
+ENCRYPTED_KEY = (b"\x30\x3b" + b"\x30\x17" + b"\x06\x09\x2a\x86\x48\x86\xf7\x0d\x01\x05\x0d" + b"\x30\x0a\x04\x08" + bytes(8)
+                 + b"\x04\x20" + bytes(range(32)))
 TOKEN = ".".join(base64.urlsafe_b64encode(part).decode().rstrip("=") for part in (b'{"alg":"HS256"}', b'{"sub":"made up"}', b"signature"))
 
 
@@ -165,6 +167,28 @@ def test_keys_end_where_their_lengths_say(more, line_break):
             assert secret_scan.find_secrets(text) == [("private_key", start, start + len(key))], text
 
 
+@pytest.mark.parametrize("line_break", ["", "\n", "\r\n", "\n    ", "\\n", " "])
+@pytest.mark.parametrize("upper", [False, True])
+def test_keys_in_hexadecimal(upper, line_break):
+    """Made-up keys in either case; the last line is shorter than a plain run must be."""
+    openssh = b"openssh-key-v1\0" + (b"\0\0\0\4none") * 2 + b"\0\0\0\0" + b"\0\0\0\1" + (b"\0\0\0\x08" + bytes(8)) * 2
+    for whole in (KEY, ENCRYPTED_KEY, openssh):
+        key = whole.hex().upper() if upper else whole.hex()
+        key = line_break.join(key[k:k + 60] for k in range(0, len(key), 60))
+        text = f"key:\n{key}\nadd more"
+        assert ("private_key", 5, 5 + len(key)) in secret_scan.find_secrets(text), text
+        assert secret_scan.redact(text) == "key:\n[removed]\nadd more"
+    assert secret_scan.find_secrets(KEY.hex().upper() + "AB") == []  # longer than its lengths say
+
+
+def test_encrypted_keys():
+    """Made-up keys; a digest with the name of its method has nearly the same form."""
+    key = base64.b64encode(ENCRYPTED_KEY).decode()
+    assert secret_scan.find_secrets(f"x {key} y") == [("private_key", 2, 2 + len(key))]
+    digest = base64.b64encode(b"\x30\x21\x30\x09\x06\x05\x2b\x0e\x03\x02\x1a\x05\x00\x04\x14" + bytes(20)).decode()
+    assert secret_scan.find_secrets(f"x {digest} y") == []
+
+
 def test_secrets_of_odd_rows(odd, none):
     assert all(r.spans == [] for r in secret_scan.secret_spans(odd).collect())
     clean = secret_scan.without_secrets(odd)
