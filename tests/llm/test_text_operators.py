@@ -262,6 +262,7 @@ def test_merkle_fingerprints(spark):
     base = "First line, with two phrases.\nSecond line.\n\nThird line in a new section."
     a, same, edit, space, none, empty = prints(base, base, base.replace("Second", "Other"), base + " ", None, "")
     assert a == same and none == empty and len({a, edit, space, empty}) == 4
+    assert [p.partition(":")[2].count(" ") + 1 for p in prints("One, two, three.", "x" * 64, "x" * 65)] == [3, 2, 3]
     pair = spark.createDataFrame([(a, edit, empty)], "a string, b string, e string").select(
         merkle.likeness(F.col("a"), F.col("b")), merkle.likeness(F.col("a"), F.col("a")), merkle.likeness(F.col("e"), F.col("e")),
         merkle.changed_paragraphs(F.col("a"), F.col("b")), merkle.changed_paragraphs(F.col("a"), F.col("a"))).first()
