@@ -18,10 +18,11 @@ def _encoder(model: bytes) -> PieceEncoder:
     return PieceEncoder(model)
 
 
-def encode_texts(docs: DataFrame, model_path: str, text: str = "text", id_column: str = "doc_id") -> DataFrame:
+def encode_texts(docs: DataFrame, model_path: str, text: str = "text", id_column: str = "doc_id",
+                 keep: tuple[str, ...] = ()) -> DataFrame:
     """Encode and decode every whole text.
 
-    Returns the id column, ``ids`` (begin and end marks included, as little-endian unsigned
+    Returns the id column, the columns named in ``keep``, ``ids`` (begin and end marks included, as little-endian unsigned
     32-bit integers) and ``decoded``.  A null text counts as empty and gives the two marks.
     Repeated rows and null ids stay as they are; other columns are left out.
     ``model_path`` is read once here, and its half a megabyte travels with the tasks.
@@ -38,8 +39,8 @@ def encode_texts(docs: DataFrame, model_path: str, text: str = "text", id_column
 
         return of
 
-    encoded = docs.select(F.col(id_column), map_text(F.col(text), "ids binary, decoded string", prepare).alias("_encoded"))
-    return encoded.select(id_column, "_encoded.ids", "_encoded.decoded")
+    encoded = docs.select(id_column, *keep, map_text(F.col(text), "ids binary, decoded string", prepare).alias("_encoded"))
+    return encoded.select(id_column, *keep, "_encoded.ids", "_encoded.decoded")
 
 
 def with_digests(docs: DataFrame, model_path: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.components import connected_components
-from cohortlens.llm.frames import cut_lineage, map_text, read_table
+from cohortlens.llm.frames import cut_lineage, free_name, map_text, read_table
 
 SEED = 42
 FAN_OUT = 16
@@ -204,14 +204,17 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", id_column: str =
     return rows.join(groups, "bits").select(F.col("id").alias(id_column), "bits", "component_id")
 
 
-def keep_one_of_each_group(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
+def keep_one_of_each_group(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` without near-duplicates: of each group the one with the smallest id.
 
-    Rows without an id can't be told apart by it, and all stay.
+    Different texts may share an id; each is kept or dropped by its own group.  Rows without an
+    id can't be told apart by it, and all stay.
     """
-    kept = near_duplicate_groups(docs, id_column=id_column).where(F.col(id_column) == F.col("component_id")).select(id_column)
-    chosen = docs.join(kept, id_column, "left_semi").dropDuplicates([id_column])  # one shuffle serves both
-    return chosen.union(docs.where(F.col(id_column).isNull()))
+    key = free_name(docs, "key")
+    keyed = docs.withColumn(key, F.when(F.col(id_column).isNotNull(), F.struct(id_column, F.xxhash64(text))))
+    kept = near_duplicate_groups(keyed, text, key).where(F.col(key) == F.col("component_id")).select(key)
+    chosen = keyed.join(kept, key, "left_semi").dropDuplicates([key])  # one shuffle serves both
+    return chosen.union(keyed.where(F.col(key).isNull())).drop(key)
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

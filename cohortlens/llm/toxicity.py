@@ -10,16 +10,16 @@ in clean text then says how likely a clean text of that length has passages as s
 from __future__ import annotations
 
 import math
-import re
 from dataclasses import dataclass, field
 
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.frames import free_name, map_text, read_table
 from cohortlens.llm.labels import bounded_sample, fold
 
-WORD = r"\p{L}+"
+WORD = r"[\p{L}\p{M}]+"
 STEM = 4  # letters
 PRIOR = 0.03  # weight of the prior, as a share of all counts
 LEAST_SURPRISE = 4.5  # in standard deviations
@@ -49,7 +49,8 @@ def fit(labelled: DataFrame) -> ToxicityModel:
     """
     docs = labelled.where("toxic IS NOT NULL").dropDuplicates(["text"]).select(
         F.col("toxic").cast("long").alias("toxic"),
-        F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(WORD), F.lit(0))).alias("words"))
+        F.array_distinct(F.transform(
+            F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORD), F.lit(0)), F.lower)).alias("words"))
     stems = F.array_distinct(F.transform("words", lambda w: F.substring(w, 1, STEM)))
     units = docs.select("toxic", F.explode(F.map_from_arrays(
         F.array(F.lit("word"), F.lit("stem"), F.lit("all")),
@@ -103,7 +104,7 @@ def maximal_segments(scores: list[tuple[int, float]], drift: float) -> list[tupl
 
     ``scores`` lists the positions whose score isn't zero; each position costs ``drift``.
     """
-    found: list[tuple[int, int, float, float]] = []  # with the total before and behind
+    found: list[tuple[int, int, float, float, int]] = []  # with the total before and behind
     total, last = 0.0, -1
     for at, score in scores:
         before = total - drift * (at - last - 1)
@@ -111,25 +112,26 @@ def maximal_segments(scores: list[tuple[int, float]], drift: float) -> list[tupl
         if total <= before:
             continue
         start, left, right = at, before, total
-        while found:
-            k = len(found) - 1
-            while k >= 0 and found[k][2] >= left:
-                k -= 1
-            if k < 0 or found[k][3] >= right:
+        # Each segment knows the nearest earlier one that starts lower, so none between is looked at again.
+        lower, kept = len(found) - 1, len(found)
+        while True:
+            while lower >= 0 and found[lower][2] >= left:
+                lower = found[lower][4]
+            if lower < 0 or found[lower][3] >= right:
                 break
-            start, left = found[k][0], found[k][2]
-            del found[k:]
-        found.append((start, at, left, right))
-    return [(start, end, right - left) for start, end, left, right in found]
+            start, left, kept, lower = found[lower][0], found[lower][2], lower, found[lower][4]
+        del found[kept:]
+        found.append((start, at, left, right, lower))
+    return [(start, end, right - left) for start, end, left, right, _ in found]
 
 
 def scorer(model: ToxicityModel):
     """The function that gives a text's score and its passages (start, end, strength)."""
-    word = re.compile(r"[^\W\d_]+")
+    word = regex.compile(WORD)
     words, stems, share = model.words, model.stems, min(model.share, MOST_EXPECTED)
 
     def of(text: str) -> tuple[float, list[int], list[int], list[float]]:
-        tokens = word.findall(text.lower())
+        tokens = [token.lower() for token in word.findall(text)]
         scores = [words[t] if t in words else stems.get(t[:STEM], 0.0) for t in tokens]
         segments = maximal_segments([(k, s) for k, s in enumerate(scores) if s], DRIFT) if any(scores) else []
         # Of so many clean words, exp(-rate * score) each is a bound on the passages expected to reach a score.
@@ -144,7 +146,6 @@ def scorer(model: ToxicityModel):
         if not passages:
             return score, [], [], []
         spans = [m.span() for m in word.finditer(text)]
-        passages = [p for p in passages if p[1] < len(spans)]
         return score, [spans[p[0]][0] for p in passages], [spans[p[1]][1] for p in passages], [p[2] for p in passages]
 
     return of

@@ -298,3 +298,33 @@ def test_shards_fit_and_hold_all_rows(spark, odd, none):
     assert sharding.shard(none, "doc_id", "text").collect() == []
 
 
+
+
+def test_different_texts_that_share_an_id_are_both_kept(spark):
+    rows = [(1, "one two three four five six seven"), (1, "quite another text with other words in it"),
+            (1, "one two three four five six seven"), (2, "one two three four five six seven")]
+    kept = simhash.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect())) == sorted(set(rows[:2]))
+
+
+def test_toxic_passages_behind_letters_that_change_length():
+    model = toxicity.ToxicityModel(words={"idiot": 5.0, "\u0939\u093f\u0928": 5.0}, share=0.1)  # made-up scores
+    text = "\u0130stanbul \u0130zmir idiot idiot end"
+    score, starts, ends, _ = toxicity.scorer(model)(text)
+    assert score > 0.9 and text[starts[0]:ends[0]] == "idiot idiot"
+    text = "a \u0939\u093f\u0928 \u0939\u093f\u0928 b"  # words with vowel signs stay whole
+    _, starts, ends, _ = toxicity.scorer(model)(text)
+    assert text[starts[0]:ends[0]] == text[2:-2]
+
+
+def test_segments_of_long_texts_take_linear_time():
+    import time
+
+    def seconds(n):
+        start = time.perf_counter()
+        found = toxicity.maximal_segments([(k * 30, 2.0) for k in range(n)], 0.1)
+        assert len(found) == n
+        return time.perf_counter() - start
+
+    seconds(1000)
+    assert seconds(200_000) < 30 * max(seconds(20_000), 0.01)
