@@ -100,6 +100,8 @@ def main(argv: list[str] | None = None) -> int:
     tables |= export_tables(spark, row["answers_url"], row["attendance_url"],
                             args.csv_rosters, args.csv_progress, args.csv_answers,
                             args.csv_attendance)
+    for file in tables["skipped_files"].collect():
+        print(f"skipped {file.file_name}: {file.reason}")
     report_jobs.group_progress_report(spark, args.data, args.course,
                                       out_dir=f"{base}/progress", tables=tables)
     master = report_jobs.master_report(spark, args.data, args.course, tables=tables)

@@ -16,13 +16,17 @@ def title_case(c: Column | str) -> Column:
 
     ``initcap`` restarts only after a blank, so the text is split into runs of
     letters and runs of non-letters, and each letter run gets its first letter
-    upper-cased: "st. brigid's college" becomes "St. Brigid'S College".
+    upper-cased: "st. brigid's college" becomes "St. Brigid'S College".  A letter whose upper
+    case is two letters (``ß``) stays, so that a text in title case doesn't change again.
     """
+    def upper(letter: Column) -> Column:
+        return F.when(F.length(F.upper(letter)) == 1, F.upper(letter)).otherwise(letter)
+
     runs = F.regexp_extract_all(F.lower(_col(c)), F.lit(r"(\p{L}+|\P{L}+)"), 1)
     cased = F.transform(
         runs,
         lambda r: F.when(r.rlike(r"^\p{L}"),
-                         F.concat(F.upper(F.substring(r, 1, 1)), F.substr(r, F.lit(2))))
+                         F.concat(upper(F.substring(r, 1, 1)), F.substr(r, F.lit(2))))
         .otherwise(r))
     return F.array_join(cased, "")
 

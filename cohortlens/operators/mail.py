@@ -144,18 +144,13 @@ def links_in_texts(texts: Column | str = "texts") -> Column:
 
 
 def extract_export_links(parts: DataFrame) -> DataFrame:
-    """Download links found in the plain-text parts, one row per (message, link), with
-    the part that holds it first.  Parts without a link give no row."""
-    found = (parts.select("message_id", "part_index", "subject",
-                          F.posexplode(F.regexp_extract_all("text", F.lit(LINK_PATTERN), 1))
-                          .alias("link_index", "link"))
-             .withColumn("link", remove_line_breaks("link")))
-    first = F.min(F.struct("part_index", "link_index")).alias("first")
-    return (found.groupBy("message_id", "link")
-            .agg(first, F.any_value("subject").alias("subject"))
-            .select("message_id", remove_line_breaks("subject").alias("subject"), "link",
-                    F.col("first.part_index").alias("part_index"),
-                    F.col("first.link_index").alias("link_index")))
+    """Download links found in the plain-text parts, one row per part and link.
+
+    A message that repeats a link in two parts gives two rows.  Parts without a link give none."""
+    return (parts.select("message_id", remove_line_breaks("subject").alias("subject"), "part_index",
+                         F.posexplode(F.regexp_extract_all("text", F.lit(LINK_PATTERN), 1)).alias("link_index", "link"))
+            .withColumn("link", remove_line_breaks("link"))
+            .select("message_id", "subject", "link", "part_index", "link_index"))
 
 
 SURVEY_COURSE_PATTERN = r"Survey Results For (.* .*\d{4}) - "

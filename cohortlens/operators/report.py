@@ -164,22 +164,40 @@ def attendance_pivot(pairs: DataFrame, labels: list[str]) -> DataFrame:
     return pairs.groupBy("email").agg(F.count(F.lit(1)).alias("_att_n"), *cells)
 
 
+# Tied submissions of a module that share one report row.
+TIES_IN_A_ROW = 1000
+
+
 def survey_answer_sets(latest: DataFrame, gp: DataFrame, layout: MasterLayout) -> DataFrame:
     """Per rostered email, for each module the set of its distinct latest submissions
-    as report-cell structs (column ``_m<k>``); an empty set when it has none."""
+    as report-cell structs (column ``_m<k>``); an empty set when it has none.
+
+    If ``latest`` counts ``ties``, an email with more than ``TIES_IN_A_ROW`` of them in a
+    module has several rows, and each submission is in one of these.  So a shared mailbox
+    whose submissions all tie is never gathered in one row or task.
+    """
     rostered_latest = latest.join(rostered_emails(gp), "email", "left_semi")
+    keys = ["email"]
+    if "ties" in latest.columns:
+        share = F.pmod(F.xxhash64(*srv.LATEST_COLUMNS), F.ceil(F.col("ties") / TIES_IN_A_ROW))
+        rostered_latest = rostered_latest.withColumn("_share", F.when(F.col("ties") > TIES_IN_A_ROW, share).otherwise(0))
+        keys.append("_share")
     sets = [F.collect_set(F.when(F.col("tab_ord") == F.lit(m.tab_ord),
                                  _module_struct(m, layout.eligibility))).alias(f"_m{k}")
             for k, m in enumerate(layout.modules)]
     if not sets:
         return rostered_latest.select("email").distinct()
-    return rostered_latest.groupBy("email").agg(*sets)
+    return rostered_latest.groupBy(*keys).agg(*sets).drop("_share")
 
 
 def _tied_cells(submissions: str, cell: str) -> Column:
-    """One cell for all tied submissions: their distinct values, one to a line."""
-    values = F.array_sort(F.array_distinct(F.array_compact(F.col(f"{submissions}.{cell}"))))
-    return F.when(F.size(values) > 0, F.array_join(values, "\n"))
+    """One cell for all tied submissions: their common value, or each value with its submission's number.
+
+    The submissions of a row are in one order for all cells, so equal numbers belong together.
+    """
+    values = f"{submissions}.{cell}"
+    return F.expr(f"""if(size(array_distinct({values})) <= 1, get({values}, 0), array_join(filter(
+        transform({values}, (value, i) -> '(' || (i + 1) || ') ' || value), value -> value IS NOT NULL), '\n'))""")
 
 
 def add_survey_answers(rows: DataFrame, answer_sets: DataFrame, layout: MasterLayout,
@@ -194,8 +212,7 @@ def add_survey_answers(rows: DataFrame, answer_sets: DataFrame, layout: MasterLa
     out = rows.join(answer_sets, "email", "left")
     eligibility_col = None
     for k, m in enumerate(layout.modules):
-        if ties_as_rows:
-            out = out.withColumn(f"_m{k}", F.explode_outer(f"_m{k}"))
+        out = out.withColumn(f"_m{k}", F.explode_outer(f"_m{k}") if ties_as_rows else F.array_sort(f"_m{k}"))
 
         def cell(name: str, submissions: str = f"_m{k}") -> Column:
             return F.col(f"{submissions}.{name}") if ties_as_rows else _tied_cells(submissions, name)

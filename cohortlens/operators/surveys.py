@@ -37,7 +37,7 @@ def module_submissions(surveys: DataFrame) -> DataFrame:
             .withColumn("ts", sheet_time("submitted_at")))
 
 
-def keep_latest(rows: DataFrame) -> DataFrame:
+def keep_latest(rows: DataFrame, count_ties: bool = False) -> DataFrame:
     """Rows whose ``ts`` is the greatest of their (email, tab_ord) group; all ties are
     kept, and NULL times rank below all others (a group with no readable time keeps
     all its rows).
@@ -47,16 +47,22 @@ def keep_latest(rows: DataFrame) -> DataFrame:
     (copies of one submission all tie) is therefore split across tasks by the skew
     handling of the join instead of landing in one task, and when the per-group
     maxima are small they are broadcast and the rows do not move at all.
+
+    With ``count_ties`` the column ``ties`` says how many rows of the group are kept.
     """
-    best = rows.groupBy("email", "tab_ord").agg(F.max("ts").alias("_best"))
-    return (rows.join(best, ["email", "tab_ord"])
-            .where(F.col("ts").eqNullSafe(F.col("_best")))
-            .select(*LATEST_COLUMNS))
+    keys = ["email", "tab_ord"]
+    if not count_ties:
+        best = rows.groupBy(*keys).agg(F.max("ts").alias("_best"))
+        return rows.join(best, keys).where(F.col("ts").eqNullSafe(F.col("_best"))).select(*LATEST_COLUMNS)
+    best = (rows.groupBy(*keys, "ts").agg(F.count(F.lit(1)).alias("ties"))
+            .groupBy(*keys).agg(F.max(F.struct("ts", "ties")).alias("_best")))
+    return (rows.join(best, keys).where(F.col("ts").eqNullSafe(F.col("_best.ts")))
+            .select(*LATEST_COLUMNS, "_best.ties"))
 
 
-def latest_submission(surveys: DataFrame) -> DataFrame:
+def latest_submission(surveys: DataFrame, count_ties: bool = False) -> DataFrame:
     """Each email's latest submission per tab of the workbook, ties kept."""
-    return keep_latest(module_submissions(surveys))
+    return keep_latest(module_submissions(surveys), count_ties)
 
 
 def question_list(answers: str = "answers") -> Column:

@@ -16,7 +16,9 @@ from cohortlens.operators.ordering import with_global_position
 from cohortlens.plans.inputs import CourseData
 from cohortlens.session import job_dir
 from cohortlens.sinks.versioned import VersionedOutput
-from cohortlens.sinks.writers import overwrite_table, write_csv_snapshot, write_partner_reports
+from cohortlens.sinks.writers import (
+    ROWS_IN_A_FILE, overwrite_table, write_csv_snapshot, write_partner_reports,
+)
 
 DROP_CANDIDATES = ["First Name", "Last Name", "Email", "Company", "Last Sign In",
                    "% Completed", "Group", "Attendance Count", "Extended Survey Eligibility"]
@@ -27,7 +29,8 @@ def _layout(d: CourseData) -> rpt.MasterLayout:
 
 
 def _master(d: CourseData, sort: bool = True, ties_as_rows: bool = False) -> DataFrame:
-    return rpt.build_master(d.gp, d.sessions, d.latest, d.table("credential_status"),
+    latest = d.latest if ties_as_rows else srv.latest_submission(d.surveys, count_ties=True)
+    return rpt.build_master(d.gp, d.sessions, latest, d.table("credential_status"),
                             _layout(d), sort=sort, ties_as_rows=ties_as_rows)
 
 
@@ -130,8 +133,8 @@ def partner_report_fanout(spark: SparkSession, data_dir: str, course: str = DEFA
                           tables: dict[str, DataFrame] | None = None) -> DataFrame:
     """Write one CSV report per partner group and return the manifest.
 
-    Reports go to a new run of ``out_dir`` (default: below the shared folder), one
-    folder per partner: ``folder_id=<id>/report_name=<name>/``.  Partners with no
+    Reports go to a new run of ``out_dir`` (default: below the shared folder), one file
+    per partner: ``folder_id=<id>/report_name=<name>/<name>``.  Partners with no
     rows get a header-only report.  The routed master rows are persisted once and
     feed both the row counts of the manifest and the write.  The manifest is stored
     with the run.
@@ -150,8 +153,8 @@ def partner_report_fanout(spark: SparkSession, data_dir: str, course: str = DEFA
                 .select(p["group_name"], p["folder_id"], p["report_name"],
                         F.coalesce(counts["row_count"], F.lit(0)).cast("bigint").alias("row_count"))
                 .collect())
-    empty = [(r["folder_id"], r["report_name"]) for r in manifest if r["row_count"] == 0]
-    run = write_partner_reports(routed, master.columns, empty, out)
+    large = [r["report_name"] for r in manifest if r["row_count"] > ROWS_IN_A_FILE]
+    run = write_partner_reports(routed, master.columns, p, large, out)
     routed.unpersist()
     manifest_df = spark.createDataFrame(manifest, MANIFEST_SCHEMA)
     manifest_df.coalesce(1).write.parquet(f"{run.path}/_manifest")

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.sinks.report_files import FORMAT, HAS_ROW, KEYS, ReportFiles
 from cohortlens.sinks.versioned import Run, VersionedOutput
 
 # Spark trims blanks around CSV values by default, which would change answers that
@@ -35,42 +36,36 @@ def overwrite_table(df: DataFrame, out: VersionedOutput) -> Run:
     return run
 
 
-# Characters Spark escapes as %XX in partition folder names (Hive's rule), plus
-# control characters.
-_PARTITION_ESCAPED = set('"#%\'*/:=?\\\x7f{[]^')
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Most rows of a report in one file: about what spreadsheets open.
+ROWS_IN_A_FILE = 1_000_000
 
 
-def partition_dir_name(column: str, value: str | None) -> str:
-    """The folder name Spark gives ``column=value`` when writing with ``partitionBy``."""
-    if value is None or value == "":
-        return f"{column}={NULL_PARTITION}"
-    escaped = "".join(f"%{ord(ch):02X}" if ch in _PARTITION_ESCAPED or ord(ch) < 0x20 else ch
-                      for ch in value)
-    return f"{column}={escaped}"
+def write_partner_reports(routed: DataFrame, report_columns: list[str], partners: DataFrame,
+                          large: list[str], out: VersionedOutput) -> Run:
+    """Write each partner's rows as one CSV file with the report's name, in one job.
 
-
-def write_partner_reports(routed: DataFrame, report_columns: list[str],
-                          empty_partners: list[tuple[str | None, str]],
-                          out: VersionedOutput) -> Run:
-    """Write every partner's rows under ``folder_id=<id>/report_name=<name>/``.
-
-    ``routed`` holds the report columns plus ``folder_id`` and ``report_name``.  Rows
-    are range-partitioned on (folder, report, Email) and sorted within tasks, so a
-    partner holding a third of all rows is written by many tasks in parallel; its
-    part files, read by name, are in Email order.  Partners with no rows get a
-    header-only file, so the new run holds no stale report for them.
+    ``routed`` holds the report columns plus ``folder_id`` and ``report_name``; ``partners``
+    has these two for every report.  A partner without rows gets a file that holds only the
+    header, so the new run holds no stale report for it.  Rows are in Email order.  Reports
+    named in ``large`` are written by many tasks, as numbered files with a header each.
+    Nothing is published before the caller commits the run.
     """
-    run = out.new_run()
-    keys = ["folder_id", "report_name"]
-    (routed.select(*[F.col(f"`{c}`") for c in report_columns], *keys)
-     .repartitionByRange(*keys, "Email")
-     .sortWithinPartitions(*keys, "Email")
-     .write.partitionBy(*keys).options(**CSV_OPTIONS).csv(run.path))
-    empty = routed.sparkSession.createDataFrame([], routed.select(
-        *[F.col(f"`{c}`") for c in report_columns]).schema)
-    for folder_id, report_name in empty_partners:
-        path = (f"{run.path}/{partition_dir_name('folder_id', folder_id)}/"
-                f"{partition_dir_name('report_name', report_name)}")
-        empty.coalesce(1).write.options(**CSV_OPTIONS).csv(path)
+    spark, run, keys = routed.sparkSession, out.new_run(), list(KEYS)
+    spark.dataSource.register(ReportFiles)
+    rows = routed.select(*[F.col(f"`{c}`") for c in report_columns], *keys, F.lit(True).alias(HAS_ROW))
+    asked = partners.select(*keys).distinct().withColumn(HAS_ROW, F.lit(False))
+    order = [*keys, HAS_ROW, "Email"]
+    is_large = F.col("report_name").isin(large)
+    files = (rows.where(~is_large).unionByName(asked.where(~is_large), allowMissingColumns=True)
+             .repartition(*keys).sortWithinPartitions(*order))
+    if large:
+        files = files.union(rows.where(is_large).repartitionByRange(*keys, "Email").sortWithinPartitions(*order))
+    files.write.format(FORMAT).mode("append").save(_uri(spark, run.path))
     return run
+
+
+def _uri(spark: SparkSession, path: str) -> str:
+    """The path with its store, also where it's only named in Spark's settings."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return store.makeQualified(hadoop).toUri().toString()

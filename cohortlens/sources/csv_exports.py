@@ -1,36 +1,28 @@
 """Readers for CSV exports: group roster files, progress exports and workbook tabs.
 
 A folder of exports can mix files whose headers differ, and a multi-file CSV read binds
-columns by position.  So the readers list the files (one small listing on the
-driver), read each file's header line, and read each group of files sharing a header
-with a schema built from that header; the groups are then unioned by column name,
-absent columns becoming NULL.  Values stay text: blanks are kept as they are, and
-quoted values may span lines.
+columns by position.  So one Spark job finds the headers of all files, and each group of files
+sharing a header is read with a schema built from it; the groups are then unioned by column
+name, absent columns becoming NULL.  Values stay text: blanks are kept as they are, and quoted
+values may span lines.  A large file is read by several tasks (``csv_records``).
 """
 
 from __future__ import annotations
 
-import csv
-import io
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlens.sources import csv_texts
+from cohortlens.sources.csv_records import CsvFiles, look_at, read_csv
 from cohortlens.sources.tables import ANSWER, SCHEMAS
 
 log = logging.getLogger(__name__)
 
-CSV_READ = {"header": "true", "multiLine": "true", "escape": '"',
-            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-            "enforceSchema": "true", "mode": "PERMISSIVE",
-            # A quoted empty value ("") stays '', an unquoted empty one is NULL.
-            "nullValue": "\u0000"}
-
-
 @dataclass(frozen=True)
 class ExportFile:
     path: str
@@ -59,33 +51,11 @@ def list_exports(spark: SparkSession, folder: str, prefix: str = "",
     return sorted(out, key=lambda f: f.name)
 
 
-def _first_csv_file(spark: SparkSession, path: str) -> str | None:
-    fs, hpath = _fs(spark, path)
-    if not fs.getFileStatus(hpath).isDirectory():
-        return path
-    parts = sorted(s.getPath().toString() for s in fs.listStatus(hpath)
-                   if s.getPath().getName().endswith(".csv"))
-    return parts[0] if parts else None
-
-
 def header_of(spark: SparkSession, path: str) -> list[str]:
     """Column names in the first record of an export (empty for an empty file).
 
     A quoted name may hold line breaks."""
-    first = _first_csv_file(spark, path)
-    if first is None:
-        return []
-    fs, hpath = _fs(spark, first)
-    stream = fs.open(hpath)
-    try:
-        buf, quoted = bytearray(), False
-        while (b := stream.read()) >= 0 and (quoted or b != ord("\n")):
-            quoted ^= b == ord('"')
-            buf.append(b)
-    finally:
-        stream.close()
-    line = buf.decode("utf-8-sig").rstrip("\r")
-    return next(csv.reader(io.StringIO(line, newline="")), []) if line else []
+    return next(iter(look_at(spark, [path]).headers.values()), [])
 
 
 def unique_names(header: list[str]) -> list[str]:
@@ -101,32 +71,21 @@ def unique_names(header: list[str]) -> list[str]:
     return out
 
 
-def read_exports(spark: SparkSession, files: list[ExportFile]) -> DataFrame | None:
+def look_at_exports(spark: SparkSession, exports: list[ExportFile]) -> CsvFiles:
+    """Headers of all exports, found in one Spark job."""
+    return look_at(spark, [f.path for f in exports]) if exports else CsvFiles()
+
+
+def read_exports(spark: SparkSession, exports: list[ExportFile], files: CsvFiles) -> DataFrame | None:
     """Read export files as text columns named by their headers, one read per
     distinct header, unioned by name.  Adds ``_file_name`` and ``_file_modified_at``."""
-    groups: dict[tuple[str, ...], list[ExportFile]] = {}
-    for f in files:
-        header = tuple(unique_names(header_of(spark, f.path)))
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for f in exports:
+        header = tuple(unique_names(files.headers.get(f.name, [])))
         if header:
-            groups.setdefault(header, []).append(f)
-    frames = []
-    for header, members in groups.items():
-        schema = T.StructType([T.StructField(h, T.StringType()) for h in header])
-        df = (spark.read.schema(schema).options(**CSV_READ).csv([m.path for m in members])
-              .withColumn("_file_path", F.col("_metadata.file_path"))
-              .withColumn("_file_modified_at",
-                          F.col("_metadata.file_modification_time").cast("timestamp_ntz")))
-        frames.append(df)
-    if not frames:
-        return None
-    out = frames[0]
-    for df in frames[1:]:
-        out = out.unionByName(df, allowMissingColumns=True)
-    # The export's name: the file itself, or the folder holding Spark's part files.
-    export_name = F.when(F.element_at(F.split("_file_path", "/"), -1).startswith("part-"),
-                         F.element_at(F.split("_file_path", "/"), -2)) \
-        .otherwise(F.element_at(F.split("_file_path", "/"), -1))
-    return out.withColumn("_file_name", F.url_decode(F.regexp_replace(export_name, r"\+", "%2B")))
+            groups.setdefault(header, []).append(f.path)
+    frames = [read_csv(spark, paths, files, list(header)) for header, paths in groups.items()]
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), frames) if frames else None
 
 
 def _col_or_null(df: DataFrame, name: str, dtype: str = "string"):
@@ -138,26 +97,26 @@ def _col_or_null(df: DataFrame, name: str, dtype: str = "string"):
 def scan_rosters(spark: SparkSession, folder: str) -> tuple[DataFrame, list[tuple[str, str]]]:
     """Group roster exports (``Group*.csv``) as a ``rosters`` table, and the files
     skipped because they have no ``Email`` column."""
-    files = list_exports(spark, folder, prefix="Group")
-    usable, skipped = [], []
-    for f in files:
-        (usable if "Email" in header_of(spark, f.path) else skipped).append(f)
-    df = read_exports(spark, usable)
+    exports = list_exports(spark, folder, prefix="Group")
+    files = look_at_exports(spark, exports)
+    skipped = [(f.name, "no Email column") for f in exports if "Email" not in files.headers.get(f.name, [])]
+    df = read_exports(spark, [f for f in exports if "Email" in files.headers.get(f.name, [])], files)
     if df is None:
-        return spark.createDataFrame([], SCHEMAS["rosters"]), [(f.name, "no Email column") for f in skipped]
+        return spark.createDataFrame([], SCHEMAS["rosters"]), skipped
     rosters = df.select(
         F.col("_file_name").alias("file_name"), _col_or_null(df, "Email").alias("email"),
         _col_or_null(df, "User ID", "bigint").alias("user_id"),
         _col_or_null(df, "First Name").alias("first_name"),
         _col_or_null(df, "Last Name").alias("last_name"),
         _col_or_null(df, "Enrolled At").alias("enrolled_at"))
-    return rosters, [(f.name, "no Email column") for f in skipped]
+    return rosters, skipped
 
 
 def scan_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Progress exports (``Progress Report*.csv``) as a ``progress`` table; choose the
     course's export with ``operators.roster.progress_export_select``."""
-    df = read_exports(spark, list_exports(spark, folder, prefix="Progress Report"))
+    exports = list_exports(spark, folder, prefix="Progress Report")
+    df = read_exports(spark, exports, look_at_exports(spark, exports))
     if df is None:
         return spark.createDataFrame([], SCHEMAS["progress"])
     return df.select(
@@ -170,42 +129,35 @@ def scan_progress(spark: SparkSession, folder: str) -> DataFrame:
         _col_or_null(df, "% Completed", "double").alias("pct_completed"))
 
 
-def _tabs(spark: SparkSession, folder: str) -> list[tuple[int, str, ExportFile]]:
-    """Tab files of a workbook folder, named ``<tab_ord>_<tab title>.csv``."""
-    out = []
-    for f in list_exports(spark, folder):
-        stem = f.name[: -len(".csv")]
-        ord_text, _, title = stem.partition("_")
-        if ord_text.isdigit():
-            out.append((int(ord_text), title, f))
+def _tabs(spark: SparkSession, folder: str, required: str | None = None) -> tuple[DataFrame, list[tuple[str, str]]]:
+    """Rows of a workbook's tabs, and the tabs that are skipped, each with the reason."""
+    exports, skipped, frames = list_exports(spark, folder), [], []
+    files = look_at_exports(spark, exports)
+    for f in exports:
+        number, _, title = f.name.removesuffix(".csv").partition("_")
+        header = unique_names(files.headers.get(f.name, []))
+        if not number.isdigit():
+            skipped.append((f.name, "no tab number before its title"))
+        elif not header:
+            skipped.append((f.name, "no header"))
+        elif required and required not in header:
+            skipped.append((f.name, f"no {required} column"))
         else:
-            log.warning("skipped %s: its name doesn't start with a tab number", f.path)
-    return sorted(out)
-
-
-def scan_workbook(spark: SparkSession, folder: str) -> DataFrame:
-    """Every tab of a workbook folder in long form: tab_ord, tab, and ``cells``, the
-    row's (column, value) pairs in sheet column order.  Tabs are read one header
-    group at a time, so a tab's own columns never shift."""
-    frames = []
-    for tab_ord, title, f in _tabs(spark, folder):
-        header = unique_names(header_of(spark, f.path))
-        if not header:
-            continue
-        schema = T.StructType([T.StructField(h, T.StringType()) for h in header])
-        df = spark.read.schema(schema).options(**CSV_READ).csv(f.path)
-        cells = F.array(*[F.struct(F.lit(h).alias("question"), F.col(f"`{h}`").alias("answer"))
-                          for h in header])
-        frames.append(df.select(F.lit(tab_ord).cast("int").alias("tab_ord"),
-                                F.lit(title).alias("tab"), cells.alias("cells")))
+            cells = F.array(*[F.struct(F.lit(name).alias("question"), F.col(f"`{name.replace('`', '``')}`").alias("answer"))
+                              for name in header])
+            frames.append(read_csv(spark, [f.path], files, header).select(
+                F.lit(int(number)).alias("tab_ord"), F.lit(title).alias("tab"), cells.alias("cells")))
     if not frames:
         return spark.createDataFrame([], T.StructType([
             T.StructField("tab_ord", T.IntegerType()), T.StructField("tab", T.StringType()),
-            T.StructField("cells", T.ArrayType(ANSWER))]))
-    out = frames[0]
-    for df in frames[1:]:
-        out = out.unionByName(df)
-    return out
+            T.StructField("cells", T.ArrayType(ANSWER))])), skipped
+    return reduce(DataFrame.unionByName, frames), skipped
+
+
+def scan_workbook(spark: SparkSession, folder: str) -> DataFrame:
+    """Every tab of a workbook folder (``<tab_ord>_<tab title>.csv``) in long form: tab_ord,
+    tab, and ``cells``, the row's (column, value) pairs in sheet column order."""
+    return _tabs(spark, folder)[0]
 
 
 def _cell(name: str):
@@ -215,25 +167,37 @@ def _cell(name: str):
 SURVEY_COLUMNS = ("email", "Submitted At", "Token", "first_name", "last_name")
 
 
-def survey_workbook(spark: SparkSession, folder: str, workbook: str) -> DataFrame:
-    """A survey workbook folder as a ``survey_answers`` table: the fixed columns, and
-    every other column as a question, in sheet order."""
-    tabs = scan_workbook(spark, folder)
+def survey_tabs(spark: SparkSession, folder: str, workbook: str) -> tuple[DataFrame, list[tuple[str, str]]]:
+    """A survey workbook folder as a ``survey_answers`` table, and the tabs that are skipped.
+
+    Every column beside the fixed ones is a question, in sheet order.  A tab without an
+    ``email`` column can't be joined to learners, so it's skipped."""
+    tabs, skipped = _tabs(spark, folder, required="email")
     questions = F.filter("cells", lambda c: ~c["question"].isin(*SURVEY_COLUMNS))
     return tabs.select(
         F.lit(workbook).alias("workbook"), "tab_ord", "tab", _cell("email").alias("email"),
         _cell("Submitted At").alias("submitted_at"), _cell("Token").alias("token"),
         _cell("first_name").alias("first_name"), _cell("last_name").alias("last_name"),
-        questions.alias("answers"))
+        questions.alias("answers")), skipped
 
 
-def attendance_workbook(spark: SparkSession, folder: str, workbook: str) -> DataFrame:
-    """An attendance workbook folder as an ``attendance`` table."""
-    tabs = scan_workbook(spark, folder)
+def survey_workbook(spark: SparkSession, folder: str, workbook: str) -> DataFrame:
+    """A survey workbook folder as a ``survey_answers`` table."""
+    return survey_tabs(spark, folder, workbook)[0]
+
+
+def attendance_tabs(spark: SparkSession, folder: str, workbook: str) -> tuple[DataFrame, list[tuple[str, str]]]:
+    """An attendance workbook folder as an ``attendance`` table, and the tabs that are skipped."""
+    tabs, skipped = _tabs(spark, folder)
     return tabs.select(
         F.lit(workbook).alias("workbook"), "tab_ord", "tab",
         _cell("First name").alias("first_name"), _cell("Last name").alias("last_name"),
-        _cell("Email").alias("email"), _cell("Submitted At").alias("submitted_at"))
+        _cell("Email").alias("email"), _cell("Submitted At").alias("submitted_at")), skipped
+
+
+def attendance_workbook(spark: SparkSession, folder: str, workbook: str) -> DataFrame:
+    """An attendance workbook folder as an ``attendance`` table."""
+    return attendance_tabs(spark, folder, workbook)[0]
 
 
 def export_tables(spark: SparkSession, answers_url: str, attendance_url: str,
@@ -243,19 +207,25 @@ def export_tables(spark: SparkSession, answers_url: str, attendance_url: str,
     """Input tables read from CSV export folders, for ``CourseData(tables=...)``.
 
     Only the folders given are read; the workbook URLs tag the survey and attendance
-    rows as the course's own workbooks.  Files that are left out are logged.
+    rows as the course's own workbooks.  The table ``skipped_files`` names the files that
+    were left out (``file_name``) and why (``reason``).
     """
     tables: dict[str, DataFrame] = {}
+    skipped: list[tuple[str, str]] = []
     if rosters_dir:
-        tables["rosters"], skipped = scan_rosters(spark, rosters_dir)
-        for name, reason in skipped:
-            log.warning("skipped %s: %s", name, reason)
+        tables["rosters"], left_out = scan_rosters(spark, rosters_dir)
+        skipped += left_out
     if progress_dir:
         tables["progress"] = scan_progress(spark, progress_dir)
     if answers_dir:
-        tables["survey_answers"] = survey_workbook(spark, answers_dir, answers_url)
+        tables["survey_answers"], left_out = survey_tabs(spark, answers_dir, answers_url)
+        skipped += left_out
     if attendance_dir:
-        tables["attendance"] = attendance_workbook(spark, attendance_dir, attendance_url)
+        tables["attendance"], left_out = attendance_tabs(spark, attendance_dir, attendance_url)
+        skipped += left_out
+    for name, reason in skipped:
+        log.warning("skipped %s: %s", name, reason)
+    tables["skipped_files"] = spark.createDataFrame(skipped, "file_name string, reason string")
     return tables
 
 

@@ -9,11 +9,12 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlens.llm.frames import read_table
 from cohortlens.llm.mixture import mixed_documents
 from cohortlens.llm.secret_scan import without_secrets
-from cohortlens.llm.sentence_pieces import default_model_path, with_digests
+from cohortlens.llm.sentence_pieces import default_model_path, encode_texts
 from cohortlens.llm.simhash import keep_one_of_each_group
 from cohortlens.llm.toxicity import without_toxic
 from cohortlens.session import shared_dir
@@ -40,8 +41,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the texts and report token counts and digests."""
-    return with_digests(docs, default_model_path())
+    """Encode the texts; ``ids`` holds each document's tokens as little-endian unsigned 32-bit integers."""
+    encoded = encode_texts(docs, default_model_path(), keep=("source",))
+    return encoded.select("doc_id", "source", (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids")
 
 
 STAGES = [

@@ -7,6 +7,7 @@ from email import policy
 
 from pyspark.sql import functions as F
 
+from cohortlens.operators.mail import extract_export_links
 from cohortlens.plans import attendance_jobs, mail_jobs, survey_jobs
 from cohortlens.plans.inputs import CourseData
 from cohortlens.sources.tables import read_table
@@ -72,7 +73,7 @@ def test_message_text_parts_against_stdlib(spark, sf001):
 
 
 def test_extract_export_links_brute_force(spark, sf001):
-    expected = set()
+    expected = []
     for r in mail_jobs.message_text_parts(spark, sf001).collect():
         lines = r.text.split("\n")
         for i, line in enumerate(lines[:-1]):
@@ -81,9 +82,17 @@ def test_extract_export_links_brute_force(spark, sf001):
                 m = re.search(r" \)\r?\n to download", rest)
                 if m:
                     link = rest[: m.start()].replace("\r", "").replace("\n", "")
-                    expected.add((r.message_id, r.subject.replace("\r", "").replace("\n", ""), link))
-    got = {tuple(r) for r in mail_jobs.extract_export_links(spark, sf001).collect()}
-    assert got == expected
+                    expected.append((r.message_id, r.subject.replace("\r", "").replace("\n", ""), link))
+    got = [tuple(r) for r in mail_jobs.extract_export_links(spark, sf001).collect()]
+    assert sorted(got) == sorted(expected)
+
+
+def test_a_link_repeated_in_two_parts_gives_two_rows(spark):
+    notice = "Click here\r\n( https://example.org/a=\r\nb )\r\n to download"  # made up
+    parts = spark.createDataFrame([(1, 1, "Export: Users", notice), (1, 2, "Export: Users", notice), (1, 3, "Export: Users", "none")],
+                                  "message_id long, part_index int, subject string, text string")
+    found = extract_export_links(parts).select("message_id", "link").collect()
+    assert [tuple(r) for r in found] == [(1, "https://example.org/a=b")] * 2
 
 
 def test_latest_export_per_file_brute_force(spark, sf001):

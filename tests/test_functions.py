@@ -67,3 +67,10 @@ def test_line_breaks_and_unicode_trim(spark):
     assert one(spark, remove_line_breaks("s"), "a\r\n b\n") == "a b"
     assert one(spark, trim_unicode("s"), "  a@b.c　\t") == "a@b.c"
     assert one(spark, F.lower(trim_unicode("s")), " A@B.C ") == "a@b.c"
+
+
+def test_title_case_of_title_case_changes_nothing(spark):
+    words = ["ßa", "ﬁ x", "ŉb", "st. brigid's", "ǆ", "İa", "éa"]
+    once, twice = title_case("w"), title_case(title_case("w"))
+    for row in spark.createDataFrame([(w,) for w in words], "w string").select(once.alias("a"), twice.alias("b")).collect():
+        assert row.a == row.b

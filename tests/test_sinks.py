@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from cohortlens.plans import course_jobs, report_jobs
 from cohortlens.sinks.versioned import VersionedOutput
-from cohortlens.sinks.writers import CSV_READ_OPTIONS, partition_dir_name
+from cohortlens.sinks.report_files import partition_dir_name
+from cohortlens.sinks.writers import CSV_READ_OPTIONS
 
 
 def test_partition_dir_name_matches_spark(spark):
