@@ -214,7 +214,7 @@ def keep_one_of_each_group(docs: DataFrame, id_column: str = "doc_id", text: str
     keyed = docs.withColumn(key, F.when(F.col(id_column).isNotNull(), F.struct(id_column, F.xxhash64(text))))
     kept = near_duplicate_groups(keyed, text, key).where(F.col(key) == F.col("component_id")).select(key)
     chosen = keyed.join(kept, key, "left_semi").dropDuplicates([key])  # one shuffle serves both
-    return chosen.union(keyed.where(F.col(key).isNull())).drop(key)
+    return chosen.unionByName(keyed.where(F.col(key).isNull())).drop(key)
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
