@@ -32,7 +32,7 @@ LEAST = 100  # occurrences
 PASSES_ON = 100  # per cent of a phrase's occurrences that lie in one longer phrase
 BEST = 2000  # phrases of each language
 NO_LANGUAGE = "und"
-BLOCK = 8_000_000  # bytes of text
+BLOCK = 2_000_000  # bytes of text
 FILTER_BITS = 27  # the filter of common words and pairs has 2 ** 27 bits
 
 BREAK = b"\xff"  # occurs in no text
