@@ -84,6 +84,23 @@ def unmatched_roster_emails(membership: DataFrame, progress_rows: DataFrame) ->
             .select("group_name", "email"))
 
 
+def unreported_learners(progress_rows: DataFrame, rosters: DataFrame, gp: DataFrame) -> DataFrame:
+    """Learners of the course who are missing from a group's report that lists them, or from all.
+
+    Groups list people by user id, but the report matches emails.  So a learner whose email
+    differs from the group's, or is missing there, drops out; ``roster_emails`` shows what the
+    group has.  A learner in no report whom no group lists has no ``group_name``.
+    """
+    learners = progress_rows.select("user_id", "email").distinct()
+    listed = (named_roster_rows(rosters).groupBy("user_id", "group_name")
+              .agg(F.sort_array(F.collect_set("email")).alias("roster_emails")))
+    reported = gp.select(F.col("user_id").alias("_user"), F.col("group_name").alias("_group")).distinct()
+    same_group = F.col("group_name").isNull() | (F.col("group_name") == F.col("_group"))
+    return (learners.join(listed, "user_id", "left")
+            .join(reported, (F.col("user_id") == F.col("_user")) & same_group, "left_anti")
+            .select("user_id", "email", "group_name", F.coalesce("roster_emails", F.array().cast("array<string>")).alias("roster_emails")))
+
+
 def roster_group_sizes(rosters: DataFrame, progress_rows: DataFrame) -> DataFrame:
     """Per roster group: raw rows, rows without email, distinct members, and members
     found in the progress export."""

@@ -103,6 +103,13 @@ def unmatched_roster_emails(spark: SparkSession, data_dir: str,
     return roster.unmatched_roster_emails(d.membership, d.progress_rows)
 
 
+def unreported_learners(spark: SparkSession, data_dir: str,
+                        course: str = DEFAULT_COURSE) -> DataFrame:
+    """Learners whom a group's report misses because emails differ, or whom no group lists."""
+    d = CourseData(spark, data_dir, course)
+    return roster.unreported_learners(d.progress_rows, d.table("rosters"), d.gp)
+
+
 def roster_group_sizes(spark: SparkSession, data_dir: str,
                        course: str = DEFAULT_COURSE) -> DataFrame:
     """Raw rows, blank emails, members and members with progress per roster group."""

@@ -13,6 +13,7 @@ from cohortlens.operators import config as cfg
 from cohortlens.operators import mail
 from cohortlens.operators import surveys as srv
 from cohortlens.session import job_dir
+from cohortlens.sources.mail_files import read_mail_stream
 from cohortlens.sources.tables import read_stream, read_table
 from cohortlens.streaming.state_table import BUCKETS, StateTable
 
@@ -93,16 +94,20 @@ def latest_submission_stream(spark: SparkSession, data_dir: str, course: str = D
 def export_notification_intake(spark: SparkSession, data_dir: str, course: str = DEFAULT_COURSE,
                                platform: str = DEFAULT_PLATFORM,
                                stream_dir: str | None = None,
-                               max_files_per_trigger: int | None = None) -> DataFrame:
+                               max_files_per_trigger: int | None = None,
+                               mail_dir: str | None = None) -> DataFrame:
     """Emit each qualifying export notice once, with its link and target file name.
 
+    Messages come from the table ``messages``, or from ``.eml`` files in ``mail_dir``.
+
     Every step is per message (filter, MIME split, link search, subject rules), so
     the stream keeps no state beyond its checkpoint; the file sink's log makes the
     manifest exactly-once across restarts.  Survey exports naming another course go
     to a side table.
     """
-    base = stream_dir or job_dir(spark, "export_notification_intake", data_dir, course, platform)
-    messages = read_stream(spark, data_dir, "messages", max_files_per_trigger)
+    base = stream_dir or job_dir(spark, "export_notification_intake", mail_dir or data_dir, course, platform)
+    messages = (read_mail_stream(spark, mail_dir, max_files_per_trigger) if mail_dir
+                else read_stream(spark, data_dir, "messages", max_files_per_trigger))
     wanted = messages.where(mail.is_export_message(platform))
     texts = mail.message_texts(wanted, carry=("subject",))
     manifest = (texts.withColumn("link", F.explode(mail.links_in_texts()))

@@ -80,6 +80,18 @@ def test_export_notification_intake(spark, arriving):
     assert side.where(F.col("matches")).count() == 0
 
 
+def test_intake_of_mail_files_equals_that_of_the_table(spark, data_root):
+    src, folder, state = os.path.join(data_root, "sf0.001"), tempfile.mkdtemp(prefix="mails-"), tempfile.mkdtemp(prefix="state-")
+    table = jobs.export_notification_intake(spark, src, stream_dir=tempfile.mkdtemp(prefix="state-"))
+    mails = [r for r in read_table(spark, src, "messages").collect() if not r.seen]
+    for half in (mails[::2], mails[1::2], []):  # the last run has nothing new
+        for mail in half:
+            with open(os.path.join(folder, f"{mail.message_id}.eml"), "w", newline="", encoding="utf-8") as file:
+                file.write(mail.raw)
+        got = jobs.export_notification_intake(spark, src, stream_dir=state, mail_dir=folder)
+    assert rows(got) == rows(table) and got.count() > 5
+
+
 def test_streams_with_one_file_per_micro_batch(spark, data_root):
     src = os.path.join(data_root, "sf0.001")
     folder = tempfile.mkdtemp(prefix="batches-")
