@@ -34,6 +34,7 @@ BEST = 2000  # phrases of each language
 NO_LANGUAGE = "und"
 BLOCK = 2_000_000  # bytes of text
 FILTER_BITS = 27  # the filter of common words and pairs has 2 ** 27 bits
+KEY_BITS = 40  # of a hash, to count words and pairs by
 
 BREAK = b"\xff"  # occurs in no text
 # Lower-cases A-Z, and turns punctuation and line ends into breaks.
@@ -81,10 +82,11 @@ def common_runs(docs: DataFrame, least: int) -> np.ndarray:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for lang, words, left in word_blocks(batches):
             single, pair = run_keys(lang, words)
-            keys, n = np.unique(np.concatenate([single, pair[left[:-1] > 1]]), return_counts=True)
+            keys = np.concatenate([single, pair[left[:-1] > 1]]) >> np.uint64(64 - KEY_BITS)
+            keys, n = np.unique(keys, return_counts=True)
             yield pd.DataFrame({"key": keys.view(np.int64), "n": n})
 
-    bit = F.shiftrightunsigned("key", 64 - FILTER_BITS) + 1
+    bit = F.shiftright("key", KEY_BITS - FILTER_BITS) + 1
     parts = (docs.mapInPandas(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
              .groupBy(F.bitmap_bucket_number(bit).alias("part"))
              .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect())
