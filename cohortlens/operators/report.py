@@ -196,8 +196,8 @@ def _tied_cells(submissions: str, cell: str) -> Column:
     The submissions of a row are in one order for all cells, so equal numbers belong together.
     """
     values = f"{submissions}.{cell}"
-    return F.expr(f"""if(size(array_distinct({values})) <= 1, get({values}, 0), array_join(filter(
-        transform({values}, (value, i) -> '(' || (i + 1) || ') ' || value), value -> value IS NOT NULL), '\n'))""")
+    return F.expr(f"""CASE WHEN size({submissions}) <= 1 OR size(array_distinct({values})) = 1 THEN get({submissions}, 0).{cell}
+        ELSE array_join(filter(transform({values}, (value, i) -> '(' || (i + 1) || ') ' || value), value -> value IS NOT NULL), '\n') END""")
 
 
 def add_survey_answers(rows: DataFrame, answer_sets: DataFrame, layout: MasterLayout,
