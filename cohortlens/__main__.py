@@ -24,9 +24,10 @@ def _jobs() -> dict:
     from cohortlens.plans import (activity_jobs, attendance_jobs, course_jobs, mail_jobs,
                                   report_jobs, sheet_jobs, survey_jobs)
     from cohortlens.streaming import jobs as streaming_jobs
+    from cohortlens.streaming import live_report
     out = {}
     for mod in (course_jobs, attendance_jobs, activity_jobs, survey_jobs, mail_jobs, report_jobs,
-                sheet_jobs, streaming_jobs):
+                sheet_jobs, streaming_jobs, live_report):
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if (fn.__module__ == mod.__name__ and not name.startswith("_")

@@ -21,7 +21,7 @@ COUNT_SCHEMA = T.StructType([T.StructField("email", T.StringType()),
                              T.StructField("attendance_count", T.LongType())])
 
 
-def _run_available(writer, checkpoint: str) -> None:
+def run_available(writer, checkpoint: str) -> None:
     """Process every file that has arrived, then stop (a restart resumes here)."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -29,6 +29,16 @@ def _run_available(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
+def merge_latest(previous: DataFrame, batch: DataFrame) -> DataFrame:
+    """Latest submissions after a batch: only the (email, tab) pairs in it are ranked again."""
+    keys = ["email", "tab_ord"]
+    batch = batch.select(*srv.LATEST_COLUMNS)
+    touched = batch.select(*keys).distinct()
+    kept = previous.join(touched, keys, "left_anti")
+    candidates = previous.join(touched, keys, "left_semi").unionByName(batch)
+    return kept.unionByName(srv.keep_latest(candidates))
+
+
 def attendance_count_stream(spark: SparkSession, data_dir: str, course: str = DEFAULT_COURSE,
                             prefix: str = DEFAULT_SESSION_PREFIX,
                             stream_dir: str | None = None,
@@ -55,8 +65,8 @@ def attendance_count_stream(spark: SparkSession, data_dir: str, course: str = DE
                                   + F.coalesce("n", F.lit(0))).cast("bigint")
                         .alias("attendance_count")))
 
-    _run_available(new_pairs.writeStream.outputMode("append").foreachBatch(table.merger(merge)),
-                   f"{base}/checkpoint")
+    run_available(new_pairs.writeStream.outputMode("append").foreachBatch(table.merger(merge)),
+                  f"{base}/checkpoint")
     return table.snapshot()
 
 
@@ -77,17 +87,8 @@ def latest_submission_stream(spark: SparkSession, data_dir: str, course: str = D
                            course_row["answers_url"]))
     schema = rows.select(*srv.LATEST_COLUMNS).schema
     table = StateTable(spark, f"{base}/table", schema)
-    keys = ["email", "tab_ord"]
-
-    def merge(previous: DataFrame, batch: DataFrame) -> DataFrame:
-        batch = batch.select(*srv.LATEST_COLUMNS)
-        touched = batch.select(*keys).distinct()
-        kept = previous.join(touched, keys, "left_anti")
-        candidates = previous.join(touched, keys, "left_semi").unionByName(batch)
-        return kept.unionByName(srv.keep_latest(candidates))
-
-    _run_available(rows.writeStream.outputMode("append").foreachBatch(table.merger(merge)),
-                   f"{base}/checkpoint")
+    run_available(rows.writeStream.outputMode("append").foreachBatch(table.merger(merge_latest)),
+                  f"{base}/checkpoint")
     return table.snapshot()
 
 
@@ -113,10 +114,10 @@ def export_notification_intake(spark: SparkSession, data_dir: str, course: str =
     manifest = (texts.withColumn("link", F.explode(mail.links_in_texts()))
                 .select("message_id", remove_line_breaks("subject").alias("subject"), "link",
                         *mail.classify_columns(course).values()))
-    _run_available(manifest.writeStream.format("parquet").outputMode("append")
+    run_available(manifest.writeStream.format("parquet").outputMode("append")
                    .option("path", f"{base}/manifest"), f"{base}/checkpoint_manifest")
     mismatches = (mail.validate_export_course(wanted.select("message_id", "subject"), course)
                   .where(~F.col("matches")))
-    _run_available(mismatches.writeStream.format("parquet").outputMode("append")
+    run_available(mismatches.writeStream.format("parquet").outputMode("append")
                    .option("path", f"{base}/course_mismatches"), f"{base}/checkpoint_mismatches")
     return spark.read.schema(manifest.schema).parquet(f"{base}/manifest")

@@ -18,6 +18,8 @@ from pyspark.sql import types as T
 
 # Part of the layout on disk: a table keeps the number that it was begun with.
 BUCKETS = 64
+# Ends the logged path of a bucket that a batch left without rows, and so without a folder.
+EMPTY = "/empty"
 
 LOG_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()),
                            T.StructField("bucket", T.IntegerType()),
@@ -55,29 +57,40 @@ class StateTable:
             return {}
         if before_batch is not None:
             log = log.where(F.col("batch_id") < before_batch)
-        newest = log.groupBy("bucket").agg(F.max_by("path", F.struct("batch_id", "path")).alias("path"))
-        return {row["bucket"]: row["path"] for row in newest.collect()}
+        newest = log.groupBy("bucket").agg(F.max(F.struct("batch_id", "path")).alias("last"))
+        return {row["bucket"]: row["last"]["path"] for row in newest.collect()
+                if not row["last"]["path"].endswith(EMPTY)}
+
+    def next_batch(self) -> int:
+        """A number after all committed batches, for changes that no stream numbers."""
+        log = self._log()
+        return 0 if log is None else log.agg(F.max("batch_id")).first()[0] + 1
 
     def _read(self, paths: list[str]) -> DataFrame:
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def snapshot(self) -> DataFrame:
-        """The whole table as the newest committed batches left it."""
-        return self._read(list(self.bucket_paths().values()))
+    def _buckets_of(self, rows: DataFrame) -> list[int]:
+        return [row["bucket"] for row in rows.select(self._bucket().alias("bucket")).distinct().collect()]
+
+    def snapshot(self, keys: DataFrame | None = None) -> DataFrame:
+        """The table as the newest committed batches left it; only the buckets of ``keys`` if given."""
+        paths = self.bucket_paths()
+        buckets = paths if keys is None else self._buckets_of(keys)
+        return self._read([paths[bucket] for bucket in buckets if bucket in paths])
 
     def merger(self, merge: Callable[[DataFrame, DataFrame], DataFrame]):
         """A ``foreachBatch`` function applying ``merge(previous, batch)``.
 
         ``previous`` holds the rows of all buckets that the batch touches.  ``merge`` may
-        change or replace a key's rows, but leaves at least one for every key.
+        change, replace or remove a key's rows.
         """
 
         def run(batch: DataFrame, batch_id: int) -> None:
             batch = batch.persist()
             try:
-                touched = [row["bucket"] for row in batch.select(self._bucket().alias("bucket")).distinct().collect()]
+                touched = self._buckets_of(batch)
                 if not touched:
                     return
                 known = self.bucket_paths(before_batch=batch_id)
@@ -86,7 +99,10 @@ class StateTable:
                 path = f"{self.base}/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"
                 # Few files for each bucket, and several tasks for a large one.
                 merged.hint("rebalance", F.col("bucket")).write.partitionBy("bucket").parquet(path)
-                entries = [(batch_id, bucket, f"{path}/bucket={bucket}") for bucket in touched]
+                written = self.spark.read.schema(merged.schema).parquet(path).select("bucket").distinct().collect()
+                filled = {row["bucket"] for row in written}
+                entries = [(batch_id, bucket, f"{path}/bucket={bucket}" + ("" if bucket in filled else EMPTY))
+                           for bucket in touched]
                 self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
             finally:
                 batch.unpersist()
