@@ -23,6 +23,7 @@ from cohortlens.functions.rules import (
     LEAD_COLUMNS, NOTES_COLUMN, PROGRESS_DISPLAY, RATING_COLUMN, SURVEY_FIXED_HEADERS,
     THANK_YOU_TEXT, WELCOME_MODULE,
 )
+from cohortlens.functions.text import sheet_time
 from cohortlens.operators import attendance as att
 from cohortlens.operators import surveys as srv
 from cohortlens.operators.roster import rostered_emails
@@ -351,3 +352,35 @@ def group_engagement_summary(gp: DataFrame, sessions: DataFrame, latest: DataFra
         aggs.append(F.lit(None).cast("bigint").alias("eligible"))
     aggs.append(F.count("_credited").alias("with_credential"))
     return features.groupBy("group_name").agg(*aggs)
+
+
+def report_changes_since(gp: DataFrame, sessions: DataFrame, surveys: DataFrame, since: str) -> DataFrame:
+    """Report columns of each learner whose values changed since a time.
+
+    The values before come from the same rows without those submitted at or after ``since``;
+    rows without a readable time count as old.  Only learners with a new submission have their
+    latest answers compared.
+    """
+    learners, start = rostered_emails(gp), F.lit(since).cast("timestamp_ntz")
+    is_old = F.coalesce(F.col("ts") < start, F.lit(True))
+    none = F.array().cast("array<string>")
+    attended = (sessions.join(learners, "email", "left_semi").withColumn("ts", sheet_time("submitted_at"))
+                .groupBy("email", "label").agg(F.max(is_old).alias("known")).where(~F.col("known"))
+                .select("email", F.concat(F.lit(ATTENDANCE_MARKER_PREFIX), "label").alias("column_name"),
+                        none.alias("old_values"), F.array(F.lit(ATTENDED)).alias("new_values")))
+    submissions = srv.module_submissions(surveys).join(learners, "email", "left_semi")
+    changed = submissions.join(submissions.where(~is_old).select("email").distinct(), "email", "left_semi")
+
+    def answers(rows: DataFrame, side: str) -> DataFrame:
+        return (srv.keep_latest(rows).select("email", "module", F.explode("answers").alias("a"))
+                .where(F.col("a.question").isNotNull() & F.col("a.answer").isNotNull())
+                .select("email", F.concat("module", F.lit("_"), "a.question").alias("column_name"),
+                        F.col("a.answer").alias("answer"), F.lit(side).alias("side")))
+
+    def values(side: str) -> Column:
+        return F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("answer")))).alias(f"{side}_values")
+
+    replaced = (answers(changed.where(is_old), "old").unionByName(answers(changed, "new"))
+                .groupBy("email", "column_name").agg(values("old"), values("new"))
+                .where("old_values <> new_values"))
+    return attended.unionByName(replaced)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import logging
+from urllib.parse import quote
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +12,12 @@ from pyspark.sql import types as T
 
 from cohortlens import DEFAULT_COURSE, DEFAULT_DRIVE_PREFIX
 from cohortlens.functions.rules import CONCAT_SUFFIX
+from cohortlens.operators import config as cfg
 from cohortlens.operators import partners as prt
 from cohortlens.operators import report as rpt
 from cohortlens.operators import surveys as srv
 from cohortlens.operators.ordering import with_global_position
+from cohortlens.operators.roster import progress_export_candidates
 from cohortlens.plans.inputs import CourseData
 from cohortlens.session import job_dir
 from cohortlens.sinks.versioned import VersionedOutput
@@ -20,6 +25,8 @@ from cohortlens.sinks.writers import (
     ROWS_IN_A_FILE, overwrite_table, write_csv_snapshot, write_partner_reports,
 )
 
+log = logging.getLogger(__name__)
+
 DROP_CANDIDATES = ["First Name", "Last Name", "Email", "Company", "Last Sign In",
                    "% Completed", "Group", "Attendance Count", "Extended Survey Eligibility"]
 
@@ -190,3 +197,55 @@ def group_engagement_summary(spark: SparkSession, data_dir: str,
              if srv.course_has_eligibility(course) else None)
     return rpt.group_engagement_summary(d.gp, d.sessions, d.latest,
                                         d.table("credential_status"), flags)
+
+
+def report_changes_since(spark: SparkSession, data_dir: str, course: str = DEFAULT_COURSE,
+                         since: str = "2024-09-01 00:00:00") -> DataFrame:
+    """Sessions newly attended and answers given or replaced since a time, per learner and report column."""
+    d = CourseData(spark, data_dir, course)
+    return rpt.report_changes_since(d.gp, d.sessions, d.surveys, since)
+
+
+COURSE_REPORT_SCHEMA = T.StructType([
+    T.StructField("course_name", T.StringType()), T.StructField("status", T.StringType()),
+    T.StructField("learners", T.LongType()), T.StructField("master_rows", T.LongType()),
+    T.StructField("partner_reports", T.LongType())])
+
+
+def all_course_reports(spark: SparkSession, data_dir: str, drive_prefix: str = DEFAULT_DRIVE_PREFIX,
+                       out_dir: str | None = None) -> DataFrame:
+    """Publish the master and partner reports of every configured course, and say how each one fared.
+
+    Each course has its own folders below ``out_dir`` (default: the shared folder), so its
+    reports don't depend on other courses.  A course whose reports fail gets the status
+    ``failed``, its error is logged, and its last published reports stay.
+    """
+    tables = CourseData(spark, data_dir)
+    checked = cfg.course_catalog_check(tables.table("course_config"), tables.table("course_catalog"))
+    results = []
+    for name, in_catalog in sorted(checked.select("course_name", "in_catalog").collect(), key=lambda row: row[0] or ""):
+        counts = (None, None, None)
+        if not in_catalog:
+            status = "not in catalogue"
+        elif progress_export_candidates(tables.table("progress"), name).isEmpty():
+            status = "no progress export"
+        else:
+            try:
+                status, counts = "reported", _publish_course(spark, data_dir, name, drive_prefix, out_dir)
+            except Exception:
+                log.exception("the reports of course %r failed", name)
+                status = "failed"
+        results.append((name, status, *counts))
+    return spark.createDataFrame(results, COURSE_REPORT_SCHEMA)
+
+
+def _publish_course(spark: SparkSession, data_dir: str, course: str, drive_prefix: str,
+                    out_dir: str | None) -> tuple[int, int, int]:
+    """Write one course's reports; returns its learners, master rows (ties as rows) and partner reports."""
+    d = CourseData(spark, data_dir, course, drive_prefix)
+    base = f"{out_dir.rstrip('/')}/{quote(course, safe=' ')}" if out_dir else job_dir(spark, "course_reports", data_dir, course)
+    overwrite_table(_master(d), VersionedOutput(spark, f"{base}/master"))
+    partner_report_fanout(spark, data_dir, course, drive_prefix, f"{base}/partners", tables=d.tables)
+    copies = rpt.master_row_counts(d.gp, d.latest, d.table("credential_status"))
+    learners, rows = copies.agg(F.count_distinct("email"), F.coalesce(F.sum("copies"), F.lit(0))).first()
+    return learners, rows, d.partners.count()

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens import DEFAULT_COURSE
 from cohortlens.operators import credentials as cred
+from cohortlens.operators import research
 from cohortlens.operators import surveys as srv
 from cohortlens.plans.inputs import CourseData
 
@@ -129,3 +132,21 @@ def credential_pipeline(spark: SparkSession, data_dir: str,
     """Micro-credential requests and credential records per group."""
     d = CourseData(spark, data_dir, course)
     return cred.credential_pipeline(d.gp, d.latest, d.table("credential_status"))
+
+
+def research_extract(spark: SparkSession, data_dir: str, course: str = DEFAULT_COURSE,
+                     secret: str | None = None) -> DataFrame:
+    """Latest survey answers under pseudonyms, without emails and the learner's names.
+
+    Give the same ``secret`` to get the same pseudonyms again.  Without one they are drawn
+    anew, so that two extracts can't be linked.
+    """
+    d = CourseData(spark, data_dir, course)
+    return research.research_extract(srv.survey_answers_report(d.gp, d.latest), d.progress_rows,
+                                     secret or secrets.token_hex(32))
+
+
+def copied_reflections(spark: SparkSession, data_dir: str, course: str = DEFAULT_COURSE,
+                       least_share: float = 0.5) -> DataFrame:
+    """Answer summaries that learners seem to have copied from one another."""
+    return research.copied_reflections(srv.concat_answers(CourseData(spark, data_dir, course).latest), least_share)
