@@ -3,7 +3,8 @@
 Documents are summed up by the set of sources that they belong to.  A min-cost flow then
 routes the words of these sets to the sources' targets.  Taking a document once is free,
 and each further repetition costs more, so nothing is repeated while fresh words are left.
-At last a seeded order decides which documents of a set fill the remainder.
+At last a seeded order decides which documents of a set fill the remainder.  Where the next
+document would overshoot, later and smaller ones make up the difference.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ SHARE_OF_WORDS = 1.5
 MOST_REPEATS = 2
 SEED = 20240611
 BUCKET_BITS = 12
+FILLERS_OF_A_SIZE = 4  # from each power of two
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -115,6 +117,30 @@ def _last_places(rows: DataFrame, needs: DataFrame) -> DataFrame:
     return first.join(_cut(within.withColumn("need", F.col("cut1.rest")), 2), "members")
 
 
+def _fillers(rows: DataFrame, cuts: DataFrame) -> dict[str, list[int]]:
+    """Places of the documents that close each set's gap between the last whole bucket and its need.
+
+    What is missing is less than one bucket.  A few documents of each power of two in size, the
+    first in the seeded order, are enough to halve the gap again and again.
+    """
+    later = (_bucket(1) > F.col("cut1.at")) | (_bucket(1) == F.col("cut1.at")) & (_bucket(2) >= F.col("cut2.at"))
+    magnitude = F.length(F.bin("size"))
+    first = Window.partitionBy("members", "gap", magnitude).orderBy("place")
+    found = (rows.where("size > 0").join(F.broadcast(cuts), "members").where(later)
+             .groupBy("members", "place", F.col("cut2.rest").alias("gap")).agg(F.sum("size").alias("size"))
+             .withColumn("n", F.row_number().over(first)).where(F.col("n") <= FILLERS_OF_A_SIZE).collect())
+    gaps, chosen = {row.members: row.gap for row in found}, {}
+    for row in sorted(found, key=lambda row: (-row.size.bit_length(), row.place)):
+        if row.size <= gaps[row.members]:
+            gaps[row.members] -= row.size
+            chosen.setdefault(row.members, []).append(row.place)
+    for row in sorted(found, key=lambda row: (row.size, row.place)):  # one too many may come closer than none
+        if row.size < 2 * gaps[row.members] and row.place not in chosen.get(row.members, ()):
+            gaps[row.members] = 0
+            chosen.setdefault(row.members, []).append(row.place)
+    return chosen
+
+
 def mix(docs: DataFrame, sources: Column, weights: Callable[[list], dict], share: float = SHARE_OF_WORDS,
         most_repeats: int = MOST_REPEATS, text: str = "text", id_column: str = "doc_id",
         seed: int = SEED, name: str = "mix") -> DataFrame:
@@ -125,15 +151,15 @@ def mix(docs: DataFrame, sources: Column, weights: Callable[[list], dict], share
     weight from the list of all, and the mix holds ``share`` times all words.  The struct has
     ``size`` (words), ``source_sizes`` and ``targets`` (of the document's sources in code-point
     order, null last) and ``copies``.  Documents without words, null texts included, are
-    treated like the others of their sources.  Rows with one id share one decision.
+    treated like the others of their sources.  Rows with one id and text share one decision.
 
-    One row for each distinct set of sources reaches Spark's driver; sources are the few
+    A few rows for each distinct set of sources reach Spark's driver; sources are the few
     names that a mixture is configured with.
     """
     docs = docs.withColumn(name, F.struct(
         F.coalesce(F.to_json(F.array_sort(F.array_distinct(sources))), F.lit("[]")).alias("members"),
         F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.xxhash64(F.lit(seed), F.col(id_column)).alias("place")))
+        F.xxhash64(F.lit(seed), F.col(id_column), F.col(text)).alias("place")))
     rows = cut_lineage(docs.select(f"{name}.*"))
     found = {row.members: (tuple(json.loads(row.members)), row.words)
              for row in rows.groupBy("members").agg(F.sum("size").alias("words")).collect()}
@@ -148,13 +174,16 @@ def mix(docs: DataFrame, sources: Column, weights: Callable[[list], dict], share
         [(key, [sizes[s] for s in members], [targets[s] for s in members],
           *(divmod(taken[members], words) if words else (0.0, 0.0))) for key, (members, words) in found.items()],
         "members string, source_sizes array<long>, targets array<double>, whole double, need double")
-    plan = plan.join(_last_places(rows, plan.select("members", "need")), "members", "left")
+    cuts = _last_places(rows, plan.select("members", "need"))
+    cuts = docs.sparkSession.createDataFrame(cuts.collect(), cuts.schema)
+    fillers = docs.sparkSession.createDataFrame(list(_fillers(rows, cuts).items()), "members string, fillers array<long>")
+    plan = plan.join(cuts, "members", "left").join(fillers, "members", "left")
     plan = plan.select(F.col("members").alias(free_name(docs, "_members")), F.struct("*").alias(free_name(docs, "_plan")))
     key, of = (F.col(column) for column in plan.columns)
     first, second = _bucket(1, f"{name}.place"), _bucket(2, f"{name}.place")
     cut1, cut2 = of["cut1"], of["cut2"]
     taken_again = (first < cut1["at"]) | (first == cut1["at"]) & (
-        (second < cut2["at"]) | (second == cut2["at"]) & (2 * cut2["rest"] >= cut2["words"]))
+        second < cut2["at"]) | F.array_contains(of["fillers"], F.col(f"{name}.place"))
     copies = of["whole"].cast("int") + F.coalesce(taken_again, F.lit(False)).cast("int")
     return docs.join(F.broadcast(plan), F.col(f"{name}.members") == key, "left").withColumn(name, F.struct(
         F.col(f"{name}.size"), of["source_sizes"].alias("source_sizes"), of["targets"].alias("targets"),

@@ -40,6 +40,20 @@ def test_mix_comes_near_its_targets(spark):
     assert sorted(map(str, rows)) == sorted(map(str, mixture.mix_by_source(docs.repartition(3)).collect()))
 
 
+def test_large_documents_and_repeated_ids_keep_the_mix_on_target(spark, data_root):
+    def gaps(docs):
+        taken, rows = {}, mixture.mix_by_source(docs).collect()
+        for r in rows:
+            size, target, words = taken.get(r.source, (0, 0, 0))
+            taken[r.source] = r.mix.source_sizes[0], r.mix.targets[0], words + r.mix.size * r.mix.copies
+        return [abs(words - target) / target for _, target, words in taken.values() if target]
+
+    assert max(gaps(spark.read.parquet(f"{data_root}/sf0.01/documents.parquet"))) < 0.02
+    sizes = [5000, 900, 70, 8, 1] * 40
+    rows = [(None if k % 3 else 7, f"{k} " + "w " * size, "ab"[k % 2]) for k, size in enumerate(sizes)]
+    assert max(gaps(spark.createDataFrame(rows, "doc_id long, text string, source string"))) < 0.001
+
+
 def test_mix_of_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, None), (2, "", "a"), (3, "a b c", "a"), (3, "a b c", "a")], "doc_id long, text string, source string")
     assert {(r.doc_id, r.mix.size) for r in mixture.mix_by_source(docs).collect()} == {(1, 0), (2, 0), (3, 3)}
