@@ -71,28 +71,36 @@ def _der_items(data: bytes) -> list[tuple[int, bytes]] | None:
 
 
 def _openssh_size(data: bytes) -> int:
-    """Length of the OpenSSH key that ``data`` begins with, or 0."""
+    """Length of the OpenSSH key that ``data`` begins with, or 0; if it goes on, a length that it has at least."""
     at, parts = len(OPENSSH_MARK), 3  # cipher, key derivation and its options, each behind its length
     for counted in (False, True):
         if counted:  # then the public keys, behind their number, and the private part
+            if at + 4 > len(data):
+                return at + 4
             parts, at = int.from_bytes(data[at:at + 4], "big") + 1, at + 4
             if parts < 2:
                 return 0
         for _ in range(parts):
+            if at + 4 > len(data):
+                return at + 4
             at += 4 + int.from_bytes(data[at:at + 4], "big")
             if at > len(data):
-                return 0
+                return at
     return at
 
 
 def private_key_size(data: bytes) -> int:
     """Length of the private key that ``data`` begins with, or 0.
 
-    Keys are in DER (a version, then key material; or a method of encryption with its
+    A length beyond ``data`` says how much must be there before more can be told.  Keys are in DER (a version, then key material; or a method of encryption with its
     settings, then the encrypted key) or OpenSSH form.
     """
     if data.startswith(OPENSSH_MARK):
         return _openssh_size(data)
+    width = data[1] & 0x7F if data[1:2] >= b"\x80" else 0
+    size = 2 + width + (int.from_bytes(data[2:2 + width], "big") if width else data[1] if len(data) > 1 else 0)
+    if data[:1] == bytes([SEQUENCE]) and width <= 4 and size > len(data):
+        return size
     outer = _der_item(data, 0)
     inner = _der_items(outer[1]) if outer and outer[0] == SEQUENCE else None
     if not inner or len(inner) < 2:
@@ -148,13 +156,18 @@ def _encoded_keys(text: str, form: _Encoding) -> Iterator[tuple[int, int]]:
         if not KEY_HEAD.match(form.decode("".join(form.line.findall(start[0])))):
             continue
         lines, ends, at, length = [], [], start.start(), 0
-        while line := form.line.match(text, at):
-            lines.append(line[1])
-            at, length = line.end(), length + len(line[1])
-            ends.append((length, at))
         characters, count = form.digits
-        needed = -(-characters * private_key_size(form.decode("".join(lines))) // count)
-        if needed:
+        needed, before = 1, 0
+        while before < length or not lines:  # read only as far as the key says that it goes
+            before = length
+            while length < max(needed, 2 * before) and (line := form.line.match(text, at)):
+                lines.append(line[1])
+                at, length = line.end(), length + len(line[1])
+                ends.append((length, at))
+            needed = -(-characters * private_key_size(form.decode("".join(lines))) // count)
+            if needed <= length:
+                break
+        if 0 < needed <= length:
             length, at = next(end for end in ends if end[0] >= needed)
             end = at - (length - needed)
             if not form.inside.match(text, end):

@@ -4,6 +4,7 @@ import base64
 import hashlib
 import os
 import random
+import time
 from itertools import combinations
 
 import pytest
@@ -181,6 +182,20 @@ def test_keys_in_hexadecimal(upper, line_break):
     assert secret_scan.find_secrets(KEY.hex().upper() + "AB") == []  # longer than its lengths say
 
 
+def test_many_key_starts_take_linear_time():
+    """Made-up starts of keys without an end, and whole keys, line after line."""
+    key = base64.b64encode(KEY).decode()
+    openssh = base64.b64encode(b"openssh-key-v1\0" + b"\0\0\0\4none" * 8).decode()
+    for line, is_key in ((key[:44], False), (key, True), (openssh, False)):
+        times = []
+        for copies in (1000, 8000):
+            began = time.process_time()
+            found = secret_scan.find_secrets(f"{line}\n" * copies)
+            times.append(time.process_time() - began)
+            assert sum(kind == "private_key" for kind, _, _ in found) == copies * is_key
+        assert times[1] < 24 * times[0] + 0.1
+
+
 def test_encrypted_keys():
     """Made-up keys; a digest with the name of its method has nearly the same form."""
     key = base64.b64encode(ENCRYPTED_KEY).decode()
