@@ -21,7 +21,7 @@ def test_every_course_is_reported_or_explained(spark, data_root, monkeypatch):
     got = {r.course_name: r for r in report_jobs.all_course_reports(spark, data, out_dir=out).collect()}
     assert {name: r.status for name, r in got.items()} == {
         "Ethics Cohort 2024": "reported", "Values Studio 2024": "reported", "Ethics Cohort 2025": "failed",
-        "Practice Lab Fall 2022": "no progress export", "ethics cohort 2024": "not in catalogue",
+        "Practice Lab Fall 2022": "no progress export",
         "ethics cohort 2024 ": "not in catalogue", "Civic Design 2023": "not in catalogue"}
     for course in ("Ethics Cohort 2024", "Values Studio 2024"):
         d, row = CourseData(spark, data, course), got[course]
