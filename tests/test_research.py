@@ -3,9 +3,12 @@
 import hashlib
 import hmac
 import os
+import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from cohortlens.operators import research
 from cohortlens.operators import surveys as srv
 from cohortlens.plans import survey_jobs
@@ -68,3 +71,15 @@ def test_copied_texts_equal_a_comparison_of_all_pairs(spark, data_root):
     data = os.path.join(data_root, "sf0.001")
     texts = {(r.email, r.module, r.concat_answers) for r in srv.concat_answers(CourseData(spark, data).latest).collect()}
     assert {tuple(r) for r in survey_jobs.copied_reflections(spark, data).collect()} == copied(texts, 0.5)
+
+
+def test_only_passages_that_two_people_may_share_become_rows(spark):
+    rng = random.Random(3)
+    own = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=400)) for _ in range(50)]
+    rows = [(f"{i}@x", "M", form) for i, form in enumerate(own)] + [("copy@x", "M", own[7][:100]), ("copy@x", "N", own[8]), ("50@x", "M", "ab" * 50)]
+    texts = spark.createDataFrame(rows, "person string, module string, form string")
+    compared = research.places_to_compare(F.col("form"), F.col("module"), research.shared_anchors(texts))
+    found = {(r.person, r.module): r.found for r in texts.select("person", "module", compared.alias("found")).collect()}
+    assert sorted(found["copy@x", "M"].places) == list(range(61)) and found["50@x", "M"].passages == 2
+    assert sorted(found["7@x", "M"].places)[:61] == list(range(61)) and found["7@x", "M"].passages == 361
+    assert sum(len(f.places) for f in found.values()) < 61 + 61 + 40
