@@ -5,8 +5,9 @@ labelled documents.  A model is a few sorted arrays: hashes of runs of character
 of probability that each run takes of its context or leaves to shorter ones.  A text has the
 language whose model needs the fewest bits for each of its characters.
 
-Documents that the models haven't counted then calibrate the result: how sure a lead in bits
-is, and how many bits texts of each language need.  Texts that need far more are rejected.
+The same documents calibrate the result: how sure a lead in bits is, and how many bits texts of
+each language need.  For that, each half of them is measured with models of the other half.
+Texts that need far more bits are rejected.
 """
 
 from __future__ import annotations
@@ -23,12 +24,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlens.llm.frames import cut_lineage, read_table
-from cohortlens.llm.labels import bounded_sample, fold
+from cohortlens.llm.labels import fold
 
 FOLDS, HELD_OUT = 3, 1
 ORDER = 4  # characters
 MOST_RUNS = 2_000_000  # runs of characters that the models of all languages keep together
-CALIBRATED_ON = 20_000  # documents
+SURENESS = np.exp2(np.arange(-8.0, 1.0))  # what calibration chooses from
 LEAST_CALIBRATED = 20  # documents of a language, or none of its texts is rejected
 REJECTED = 0.001  # share of a language's own texts that may be rejected
 BLOCK = 1_000_000  # characters
@@ -145,52 +146,36 @@ class LanguageModels:
             "score": np.where(size > 0, 1 / np.exp2(-self.sureness * (bits - least[:, None])).sum(axis=1), 0.0),
             "bits": per_character, "rejected": far & (size > 0)})
 
-    def calibrate(self, langs: list[str], size: np.ndarray, bits: np.ndarray) -> None:
-        """Fit sureness and limits to the ``bits`` of texts of known language that the models haven't counted."""
-        known = np.array([lang in self.names for lang in langs], dtype=bool) & (size > 0)
-        if not known.any():
-            return
-        size, bits = size[known], bits[known]
-        right = np.array([self.names.index(lang) for lang, k in zip(langs, known) if k])
-        rows = np.arange(len(right))
-        lead = bits - bits[rows, right][:, None]
-
-        def surprise(sureness: float) -> float:
-            return np.log(np.exp2(np.clip(-sureness * lead, -1000, 1000)).sum(axis=1)).mean()
-
-        self.sureness = min(np.exp2(np.arange(-8.0, 1.0)), key=surprise)
-        per_character = bits[rows, right] / size
-        self.usual, self.limit = np.zeros(len(self.names)), np.full(len(self.names), np.inf)
-        for language in range(len(self.names)):
-            own = right == language
-            if own.sum() >= LEAST_CALIBRATED:
-                self.usual[language] = per_character[own].mean()
-                excess = (per_character[own] - self.usual[language]) * np.sqrt(size[own])
-                self.limit[language] = 1.5 * np.quantile(excess, 1 - REJECTED)
-
-
-def count_runs(labelled: DataFrame) -> DataFrame:
-    """How often each language (``lang``) has each run of ``ORDER`` characters in its texts."""
+
+def count_runs(labelled: DataFrame, half: Column | None = None) -> DataFrame:
+    """How often each language (``lang``) has each run of ``ORDER`` characters in its texts, by ``half`` of these."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for lang, texts in batch.groupby("lang")["text"]:
+            for (lang, part), texts in batch.groupby(["lang", "half"])["text"]:
                 for codes, places, _ in letter_blocks(texts):
                     _, first, n = np.unique(run_hashes(codes)[ORDER][places], return_index=True, return_counts=True)
                     runs = codes[places[first][:, None] + np.arange(1 - ORDER, 1)]
-                    yield pd.DataFrame({"lang": lang, "run": runs.view(f"<U{ORDER}").ravel(), "n": n})
+                    yield pd.DataFrame({"lang": lang, "half": part, "run": runs.view(f"<U{ORDER}").ravel(), "n": n})
 
-    return (labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
-            .mapInPandas(count, "lang string, run string, n long").groupBy("lang", "run").agg(F.sum("n").alias("n")))
+    return (labelled.where("lang IS NOT NULL AND text IS NOT NULL")
+            .select("lang", (F.lit(0) if half is None else half).cast("int").alias("half"), "text")
+            .mapInPandas(count, "lang string, half int, run string, n long")
+            .groupBy("lang", "half", "run").agg(F.sum("n").alias("n")))
 
 
 def fit(labelled: DataFrame, most: int = MOST_RUNS) -> LanguageModels:
-    """Models of all languages in rows with ``lang`` and ``text``; rows without either don't count.
+    """Models of all languages in rows with ``lang`` and ``text``; rows without either don't count."""
+    return fit_on_runs(cut_lineage(count_runs(labelled)), most)
+
+
+def fit_on_runs(counted: DataFrame, most: int = MOST_RUNS) -> LanguageModels:
+    """Models of all languages in counted runs of ``ORDER`` characters.
 
     Shorter runs count once for each character seen before them.  All texts are counted.  Only
     the runs that the models keep reach Spark's driver, at most ``most``: where a language has
     more, its rare ones are left to shorter runs.
     """
-    lengths = [cut_lineage(count_runs(labelled)).withColumn("length", F.lit(ORDER))]
+    lengths = [counted.groupBy("lang", "run").agg(F.sum("n").alias("n")).withColumn("length", F.lit(ORDER))]
     for length in range(ORDER - 1, 0, -1):
         lengths.append(lengths[-1].groupBy("lang", F.substring("run", 2, length).alias("run"))
                        .agg(F.count("*").alias("n")).withColumn("length", F.lit(length)))
@@ -229,29 +214,55 @@ def fit(labelled: DataFrame, most: int = MOST_RUNS) -> LanguageModels:
     return LanguageModels(names, shares, characters)
 
 
-def bits_of(text: Column, models: LanguageModels) -> Column:
-    """A struct with the number of characters, and the bits that each language needs for them."""
-    @F.pandas_udf(T.StructType.fromDDL("size double, bits array<double>"))
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            size, bits = models.bits([value or "" for value in texts])
-            yield pd.DataFrame({"size": size, "bits": list(bits)})
+def measure(texts: DataFrame, models: LanguageModels) -> DataFrame:
+    """For each text (``text``, ``lang``) in a language of the models, how well they tell it.
 
-    return run(text)
-
-
-def fit_on_labels(docs: DataFrame, bound: int = CALIBRATED_ON) -> LanguageModels:
-    """Models of the documents outside the held-out fold, calibrated on about ``bound`` of them.
-
-    A tenth of the ids is set aside for calibration and not counted.
+    ``surprise`` has a number for each of ``SURENESS``; ``bits`` is what the text's own language
+    needs for each of its ``size`` characters.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            size, bits = models.bits(batch.text.tolist())
+            known = batch.lang.isin(models.names).to_numpy(dtype=bool) & (size > 0)
+            if not known.any():
+                continue
+            langs, size, bits = batch.lang[known], size[known], bits[known]
+            own = bits[np.arange(len(bits)), [models.names.index(lang) for lang in langs]]
+            lead = bits - own[:, None]
+            surprise = [np.log(np.exp2(np.clip(-sureness * lead, -1000, 1000)).sum(axis=1)) for sureness in SURENESS]
+            yield pd.DataFrame({"lang": langs.to_numpy(), "size": size, "bits": own / size, "surprise": list(np.array(surprise).T)})
+
+    return texts.select("text", "lang").mapInPandas(run, "lang string, size double, bits double, surprise array<double>")
+
+
+def calibrate(models: LanguageModels, measured: DataFrame) -> None:
+    """Fit sureness and limits to texts that were measured with models that hadn't counted them."""
+    surprise = measured.agg(*[F.avg(F.col("surprise")[i]) for i in range(len(SURENESS))]).first()
+    if surprise[0] is None:
+        return
+    models.sureness = float(SURENESS[np.argmin(surprise)])
+    models.usual, models.limit = np.zeros(len(models.names)), np.full(len(models.names), np.inf)
+    usual = measured.groupBy("lang").agg(F.avg("bits").alias("usual"), F.count("*").alias("texts")).where(
+        F.col("texts") >= LEAST_CALIBRATED)
+    excess = (F.col("bits") - F.col("usual")) * F.sqrt("size")
+    for row in measured.join(F.broadcast(usual), "lang").groupBy("lang", "usual").agg(
+            F.percentile_approx(excess, 1 - REJECTED, 100_000).alias("most")).collect():
+        language = models.names.index(row.lang)
+        models.usual[language], models.limit[language] = row.usual, 1.5 * row.most
+
+
+def fit_on_labels(docs: DataFrame) -> LanguageModels:
+    """Models of all documents outside the held-out fold, calibrated on all of them.
+
+    Each half of the ids is measured with models of the other half.
     """
     known = docs.where(fold("doc_id", FOLDS) != HELD_OUT).where("lang IS NOT NULL AND text IS NOT NULL")
-    aside = F.pmod(F.xxhash64(F.lit("calibration"), "doc_id"), F.lit(10)) == 0
-    models = fit(known.where(~aside))
-    sample = bounded_sample(known.where(aside).select("doc_id", "lang", "text"), "doc_id", bound)
-    measured = sample.select("lang", bits_of(F.col("text"), models).alias("found")).select("lang", "found.*").toPandas()
-    if len(measured):
-        models.calibrate(measured.lang.tolist(), measured["size"].to_numpy(), np.array(measured.bits.tolist()))
+    half = F.pmod(F.xxhash64(F.lit("calibration"), "doc_id"), F.lit(2))
+    counted = cut_lineage(count_runs(known, half))
+    models = fit_on_runs(counted)
+    if models.names:
+        calibrate(models, cut_lineage(reduce(DataFrame.unionByName, [
+            measure(known.where(half == part), fit_on_runs(counted.where(F.col("half") != part))) for part in (0, 1)])))
     return models
 
 

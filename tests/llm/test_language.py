@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlens.llm.language import ORDER, PAD, LanguageModels, document_languages, fit, fit_on_labels, language_of
+from cohortlens.llm import language
+from cohortlens.llm.labels import fold
+from cohortlens.llm.language import FOLDS, HELD_OUT, ORDER, PAD, LanguageModels, document_languages, fit, fit_on_labels, language_of
 
 SYLLABLES = {"aa": ["ka", "to", "ri", "mu"], "bb": ["sch", "ung", "ein", "tz"], "जज": ["कि", "ता", "में", "है"]}
 
@@ -75,6 +77,18 @@ def test_texts_that_were_not_learned_from(spark, labelled):
     assert sum(r.found.rejected for r in found) <= 2
 
 
+def test_every_labelled_document_is_counted_and_calibrates(spark, labelled, monkeypatch):
+    seen = []
+    monkeypatch.setattr(language, "calibrate", lambda models, measured: seen.append((models, measured.count())))
+    fit_on_labels(labelled)
+    known = labelled.where("lang IS NOT NULL AND text IS NOT NULL").where(fold("doc_id", FOLDS) != HELD_OUT)
+    everything = fit(known)
+    (models, measured), = seen
+    assert measured == known.where("text RLIKE '\\\\p{L}'").count()
+    texts = [row.text for row in known.limit(20).collect()]
+    assert np.allclose(models.bits(texts)[1], everything.bits(texts)[1])
+
+
 def test_odd_texts(spark, labelled):
     models = fit_on_labels(labelled)
     foreign = "xwqj vvwx qqjx " * 20
