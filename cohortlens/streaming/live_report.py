@@ -100,7 +100,10 @@ class LiveReport:
 def master_cells(gp: DataFrame, signins: DataFrame, latest: DataFrame, credentials: DataFrame, course: str) -> DataFrame:
     """Master report rows of some learners, each as its email and a map of the cells that aren't NULL."""
     layout = rpt.master_layout(gp, signins, latest, course)
-    counted = srv.keep_latest(latest, count_ties=True)
+    # All rows are latest ones already.  Groups with many ties are few, so no submission is shuffled to count them.
+    keys = ["email", "tab_ord"]
+    many = latest.groupBy(*keys).agg(F.count(F.lit(1)).alias("ties")).where(F.col("ties") > rpt.TIES_IN_A_ROW)
+    counted = latest.join(F.broadcast(many), keys, "left").withColumn("ties", F.coalesce("ties", F.lit(1)))
     wide = rpt.build_master(gp, signins, counted, credentials, layout, sort=False)
     cells = wide.toDF(*[f"c{i}" for i in range(len(wide.columns))])
     names = F.array(*[F.lit(name) for name in wide.columns])

@@ -86,3 +86,16 @@ def test_only_learners_with_new_input_are_renewed(spark, data_root, monkeypatch)
     read_table(spark, src, "rosters").where(F.col("email") != learner).write.mode("overwrite").parquet(f"{data}/rosters.parquet")
     left = live_report.live_master_report(spark, data, stream_dir=state).collect()
     assert renewed == [learner] and {r.email for r in before} - {r.email for r in left} == {learner}
+
+
+def test_submissions_are_not_shuffled_to_count_their_ties(spark, sf001):
+    d = CourseData(spark, sf001)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        cells = live_report.master_cells(d.gp, d.sessions, d.latest.localCheckpoint(), d.table("credential_status"), d.course)
+        plan = cells._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin [email#" in plan
+    assert not [line for line in plan.splitlines() if "SortMergeJoin" in line and "tab_ord#" in line]
