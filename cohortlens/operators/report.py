@@ -167,6 +167,8 @@ def attendance_pivot(pairs: DataFrame, labels: list[str]) -> DataFrame:
 
 # Tied submissions of a module that share one report row.
 TIES_IN_A_ROW = 1000
+SHARE = "_share"  # number of a row among those that an email's ties are dealt to
+TIED = "_tied"  # tab_ord and digest of the tied submissions in a row
 
 
 def survey_answer_sets(latest: DataFrame, gp: DataFrame, layout: MasterLayout) -> DataFrame:
@@ -178,17 +180,19 @@ def survey_answer_sets(latest: DataFrame, gp: DataFrame, layout: MasterLayout) -
     whose submissions all tie is never gathered in one row or task.
     """
     rostered_latest = latest.join(rostered_emails(gp), "email", "left_semi")
-    keys = ["email"]
+    keys, sets = ["email"], []
     if "ties" in latest.columns:
         share = F.pmod(F.xxhash64(*srv.LATEST_COLUMNS), F.ceil(F.col("ties") / TIES_IN_A_ROW))
-        rostered_latest = rostered_latest.withColumn("_share", F.when(F.col("ties") > TIES_IN_A_ROW, share).otherwise(0))
-        keys.append("_share")
-    sets = [F.collect_set(F.when(F.col("tab_ord") == F.lit(m.tab_ord),
-                                 _module_struct(m, layout.eligibility))).alias(f"_m{k}")
-            for k, m in enumerate(layout.modules)]
+        rostered_latest = rostered_latest.withColumn(SHARE, F.when(F.col("ties") > TIES_IN_A_ROW, share).otherwise(0))
+        keys.append(SHARE)
+        submission = F.struct("tab_ord", srv.submission_digest().alias("digest"))
+        sets.append(F.collect_set(F.when(F.col("ties") > 1, submission)).alias(TIED))
+    sets += [F.collect_set(F.when(F.col("tab_ord") == F.lit(m.tab_ord),
+                                  _module_struct(m, layout.eligibility))).alias(f"_m{k}")
+             for k, m in enumerate(layout.modules)]
     if not sets:
         return rostered_latest.select("email").distinct()
-    return rostered_latest.groupBy(*keys).agg(*sets).drop("_share")
+    return rostered_latest.groupBy(*keys).agg(*sets)
 
 
 def _tied_cells(submissions: str, cell: str) -> Column:
@@ -210,8 +214,12 @@ def add_survey_answers(rows: DataFrame, answer_sets: DataFrame, layout: MasterLa
     without submissions leaves its cells NULL.  Registers the display name of every kept
     cell in ``display``.
     """
-    out = rows.join(answer_sets, "email", "left")
-    eligibility_col = None
+    return add_answer_cells(rows.join(answer_sets, "email", "left"), layout, display, ties_as_rows)
+
+
+def add_answer_cells(rows: DataFrame, layout: MasterLayout, display: dict[str, Column], ties_as_rows: bool) -> DataFrame:
+    """``add_survey_answers`` for rows that have their answer sets already."""
+    out, eligibility_col = rows, None
     for k, m in enumerate(layout.modules):
         out = out.withColumn(f"_m{k}", F.explode_outer(f"_m{k}") if ties_as_rows else F.array_sort(f"_m{k}"))
 
@@ -231,16 +239,13 @@ def add_survey_answers(rows: DataFrame, answer_sets: DataFrame, layout: MasterLa
     return out
 
 
-def add_credential_columns(rows: DataFrame, credentials: DataFrame,
-                           display: dict[str, Column]) -> DataFrame:
+def add_credential_columns(rows: DataFrame, credentials: DataFrame) -> DataFrame:
     """Left join of credential status and notes on the exact email; repeated
     credential rows multiply rows.  The rows keep their email partitioning, so only
     the credential side is shuffled, and an email with many credential rows streams
     through the join."""
     creds = credentials.select("email", F.col("credential_status").alias("_cred_status"),
                                F.col("notes").alias("_cred_notes"))
-    display[CREDENTIAL_STATUS_COLUMN] = F.col("_cred_status")
-    display[NOTES_COLUMN] = F.col("_cred_notes")
     return rows.join(creds, "email", "left")
 
 
@@ -252,15 +257,33 @@ def sort_by_email(rows: DataFrame) -> DataFrame:
 def build_master(gp: DataFrame, sessions: DataFrame, latest: DataFrame,
                  credentials: DataFrame, layout: MasterLayout,
                  sort: bool = True, ties_as_rows: bool = False) -> DataFrame:
-    """Rows of the master report in final column order.
+    """Rows of the master report in final column order."""
+    return report_rows(learner_rows(gp, sessions, latest, credentials, layout), layout, sort, ties_as_rows)
+
+
+def learner_rows(gp: DataFrame, sessions: DataFrame, latest: DataFrame, credentials: DataFrame,
+                 layout: MasterLayout) -> DataFrame:
+    """All that the reports say of each learner-by-group row, before it's laid out in columns.
 
     Attendance and survey answers are first reduced to one row per email: the count
     and markers, and per module the set of distinct latest submissions (ties kept).
     These aggregates are hash-partitioned by email, so joining them to the
-    learner-by-group rows needs no further shuffle of their side.  Tied submissions
-    stay in the learner's row; with ``ties_as_rows`` they multiply the report, and a
-    distinct set per module leaves exactly the rows a whole-row dedup would.
-    Credential rows join last, so repeated credential rows multiply the report.
+    learner-by-group rows needs no further shuffle of their side.  Credential rows join
+    last, so repeated credential rows multiply the report.
+    """
+    base = gp.select("email", "group_name", *[c for c, _ in PROGRESS_DISPLAY if c != "email"])
+    rows = base.join(attendance_pivot(att.rostered_pairs(sessions, gp), layout.labels), "email", "left")
+    rows = rows.join(survey_answer_sets(latest, gp, layout), "email", "left")
+    return add_credential_columns(rows, credentials)
+
+
+def report_rows(rows: DataFrame, layout: MasterLayout, sort: bool = True, ties_as_rows: bool = False,
+                keep: tuple[str, ...] = ()) -> DataFrame:
+    """``learner_rows`` in the report's columns, after those named in ``keep``.
+
+    Tied submissions stay in the learner's row; with ``ties_as_rows`` they multiply the
+    report, and a distinct set per module leaves exactly the rows a whole-row dedup would.
+    Rows are sorted before their cells are made, as sorting reads its input twice.
     Display names (blanks, dots, whole sentences) are applied by the last ``select``.
     """
     display: dict[str, Column] = {}
@@ -270,24 +293,30 @@ def build_master(gp: DataFrame, sessions: DataFrame, latest: DataFrame,
     display[ATTENDANCE_COUNT_COLUMN] = F.coalesce(F.col("_att_n"), F.lit(0)).cast("bigint")
     for i, label in enumerate(layout.labels):
         display[ATTENDANCE_MARKER_PREFIX + label] = F.col(f"_att{i}")
-
-    base = gp.select("email", "group_name", *[c for c, _ in PROGRESS_DISPLAY if c != "email"])
-    rows = base.join(attendance_pivot(att.rostered_pairs(sessions, gp), layout.labels),
-                     "email", "left")
-    rows = add_survey_answers(rows, survey_answer_sets(latest, gp, layout), layout, display,
-                              ties_as_rows)
-    rows = add_credential_columns(rows, credentials, display)
     if sort:
         rows = sort_by_email(rows)
+    rows = add_answer_cells(rows, layout, display, ties_as_rows)
+    display[CREDENTIAL_STATUS_COLUMN] = F.col("_cred_status")
+    display[NOTES_COLUMN] = F.col("_cred_notes")
     null = F.lit(None).cast("string")
-    return rows.select(*[display.get(name, null).alias(name) for name in layout.final_columns])
+    return rows.select(*keep, *[display.get(name, null).alias(name) for name in layout.final_columns])
+
+
+def tied_submissions(rows: DataFrame) -> DataFrame:
+    """Tied submissions of ``learner_rows`` as (email, tab_ord, digest).
+
+    These are all that ``master_row_counts`` needs: a single submission doesn't multiply rows.
+    """
+    return rows.select("email", F.explode(TIED).alias("_one")).select("email", "_one.tab_ord", "_one.digest")
 
 
 def master_row_counts(gp: DataFrame, latest: DataFrame, credentials: DataFrame) -> DataFrame:
     """Master rows each learner-by-group row produces: the product over modules of
-    distinct tied latest rows, times the learner's credential rows (1 if none)."""
+    distinct tied latest rows, times the learner's credential rows (1 if none).
+
+    ``latest`` has ``email``, ``tab_ord`` and whatever else tells submissions apart."""
     distinct_latest = (latest.join(rostered_emails(gp), "email", "left_semi")
-                       .groupBy(*srv.LATEST_COLUMNS).agg(F.lit(1).alias("_one")))
+                       .groupBy(*latest.columns).agg(F.lit(1).alias("_one")))
     per_module = distinct_latest.groupBy("email", "tab_ord").agg(F.count(F.lit(1)).alias("d"))
     exact = F.aggregate("counts", F.lit(1).cast("bigint"), lambda product, d: product * d)
     too_many = F.raise_error(F.concat(F.lit("more combinations of tied submissions than can be counted: "), "email"))

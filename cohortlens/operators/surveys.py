@@ -37,7 +37,7 @@ def module_submissions(surveys: DataFrame) -> DataFrame:
             .withColumn("ts", sheet_time("submitted_at")))
 
 
-def keep_latest(rows: DataFrame, count_ties: bool = False) -> DataFrame:
+def keep_latest(rows: DataFrame, count_ties: bool = False, columns: list[str] = LATEST_COLUMNS) -> DataFrame:
     """Rows whose ``ts`` is the greatest of their (email, tab_ord) group; all ties are
     kept, and NULL times rank below all others (a group with no readable time keeps
     all its rows).
@@ -53,11 +53,11 @@ def keep_latest(rows: DataFrame, count_ties: bool = False) -> DataFrame:
     keys = ["email", "tab_ord"]
     if not count_ties:
         best = rows.groupBy(*keys).agg(F.max("ts").alias("_best"))
-        return rows.join(best, keys).where(F.col("ts").eqNullSafe(F.col("_best"))).select(*LATEST_COLUMNS)
+        return rows.join(best, keys).where(F.col("ts").eqNullSafe(F.col("_best"))).select(*columns)
     best = (rows.groupBy(*keys, "ts").agg(F.count(F.lit(1)).alias("ties"))
             .groupBy(*keys).agg(F.max(F.struct("ts", "ties")).alias("_best")))
     return (rows.join(best, keys).where(F.col("ts").eqNullSafe(F.col("_best.ts")))
-            .select(*LATEST_COLUMNS, "_best.ties"))
+            .select(*columns, "_best.ties"))
 
 
 def latest_submission(surveys: DataFrame, count_ties: bool = False) -> DataFrame:
@@ -65,6 +65,18 @@ def latest_submission(surveys: DataFrame, count_ties: bool = False) -> DataFrame
     return keep_latest(module_submissions(surveys), count_ties)
 
 
+def submission_digest() -> Column:
+    """Tells the submissions of an email and tab apart."""
+    values = F.struct(*[name for name in LATEST_COLUMNS if name not in ("email", "tab_ord", "ts")])
+    return F.sha2(F.to_json(values), 256)
+
+
+def latest_digests(surveys: DataFrame) -> DataFrame:
+    """The latest submissions as (email, tab_ord, digest), to count distinct ones without moving their answers."""
+    rows = module_submissions(surveys).select("email", "tab_ord", "ts", submission_digest().alias("digest"))
+    return keep_latest(rows, columns=["email", "tab_ord", "digest"])
+
+
 def question_list(answers: str = "answers") -> Column:
     """The questions of a sheet; as a plain field it lets the scan leave out the answers."""
     return F.col(f"{answers}.question")

@@ -35,10 +35,18 @@ def _layout(d: CourseData) -> rpt.MasterLayout:
     return rpt.master_layout(d.gp, d.sessions, d.surveys, d.course)
 
 
-def _master(d: CourseData, sort: bool = True, ties_as_rows: bool = False) -> DataFrame:
-    latest = d.latest if ties_as_rows else srv.latest_submission(d.surveys, count_ties=True)
-    return rpt.build_master(d.gp, d.sessions, latest, d.table("credential_status"),
-                            _layout(d), sort=sort, ties_as_rows=ties_as_rows)
+def _learner_rows(d: CourseData, layout: rpt.MasterLayout, all_ties_together: bool = False) -> DataFrame:
+    latest = d.latest if all_ties_together else srv.latest_submission(d.surveys, count_ties=True)
+    return rpt.learner_rows(d.gp, d.sessions, latest, d.table("credential_status"), layout)
+
+
+def _master(d: CourseData) -> DataFrame:
+    layout = _layout(d)
+    return rpt.report_rows(_learner_rows(d, layout), layout)
+
+
+def _row_counts(d: CourseData) -> DataFrame:
+    return rpt.master_row_counts(d.gp, srv.latest_digests(d.surveys), d.table("credential_status"))
 
 
 def master_report(spark: SparkSession, data_dir: str, course: str = DEFAULT_COURSE,
@@ -77,8 +85,7 @@ def drop_columns_by_pattern(spark: SparkSession, data_dir: str,
 
 def master_row_counts(spark: SparkSession, data_dir: str, course: str = DEFAULT_COURSE) -> DataFrame:
     """Master rows produced by each learner-by-group row."""
-    d = CourseData(spark, data_dir, course)
-    return rpt.master_row_counts(d.gp, d.latest, d.table("credential_status"))
+    return _row_counts(CourseData(spark, data_dir, course))
 
 
 def email_variant_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,8 +128,7 @@ MANIFEST_SCHEMA = T.StructType([
 def partner_manifest(d: CourseData) -> DataFrame:
     """Rows each partner report holds: master row copies summed over routed learners."""
     routes = prt.route_partner_rows(d.partners, d.gp)
-    counts = rpt.master_row_counts(d.gp, d.latest, d.table("credential_status"))
-    per_partner = (routes.join(counts, ["group_name", "user_id", "email"])
+    per_partner = (routes.join(_row_counts(d), ["group_name", "user_id", "email"])
                    .groupBy("partner_group", "folder_id")
                    .agg(F.sum("copies").alias("row_count")))
     p = d.partners.select("group_name", "folder_id", "report_name")
@@ -142,17 +148,30 @@ def partner_report_fanout(spark: SparkSession, data_dir: str, course: str = DEFA
 
     Reports go to a new run of ``out_dir`` (default: below the shared folder), one file
     per partner: ``folder_id=<id>/report_name=<name>/<name>``.  Partners with no
-    rows get a header-only report.  The routed master rows are persisted once and
+    rows get a header-only report.  The rows of routed learners are persisted once and
     feed both the row counts of the manifest and the write.  The manifest is stored
     with the run.
     """
     d = CourseData(spark, data_dir, course, drive_prefix, tables=tables)
     out = VersionedOutput(spark, out_dir or job_dir(spark, "partner_reports", data_dir, course))
-    master = _master(d, sort=False, ties_as_rows=True)
-    partners = prt.titled_partners(d.partners).select(
-        F.col("title").alias("_title"), "folder_id", "report_name")
-    routed = (master.join(partners, master["Group"] == partners["_title"])
-              .drop("_title").persist(StorageLevel.MEMORY_AND_DISK))
+    layout = _layout(d)
+    routed = _routed(d, _learner_rows(d, layout, all_ties_together=True)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _publish_partners(d, routed, layout, out)
+    finally:
+        routed.unpersist()
+
+
+def _routed(d: CourseData, rows: DataFrame) -> DataFrame:
+    """Learner rows with the partner reports they belong in."""
+    partners = prt.titled_partners(d.partners).select(F.col("title").alias("_title"), "folder_id", "report_name")
+    return rows.join(partners, rows["group_name"] == partners["_title"]).drop("_title")
+
+
+def _publish_partners(d: CourseData, rows: DataFrame, layout: rpt.MasterLayout, out: VersionedOutput) -> DataFrame:
+    """Write the partner reports of routed learner rows, which are read twice, and return the manifest."""
+    spark = d.spark
+    routed = rpt.report_rows(rows, layout, sort=False, ties_as_rows=True, keep=("folder_id", "report_name"))
     counts = routed.groupBy("folder_id", "report_name").agg(F.count(F.lit(1)).alias("row_count"))
     p = d.partners.select("group_name", "folder_id", "report_name")
     cond = (p["report_name"] == counts["report_name"]) & p["folder_id"].eqNullSafe(counts["folder_id"])
@@ -161,8 +180,7 @@ def partner_report_fanout(spark: SparkSession, data_dir: str, course: str = DEFA
                         F.coalesce(counts["row_count"], F.lit(0)).cast("bigint").alias("row_count"))
                 .collect())
     large = [r["report_name"] for r in manifest if r["row_count"] > ROWS_IN_A_FILE]
-    run = write_partner_reports(routed, master.columns, p, large, out)
-    routed.unpersist()
+    run = write_partner_reports(routed, layout.final_columns, p, large, out)
     manifest_df = spark.createDataFrame(manifest, MANIFEST_SCHEMA)
     manifest_df.coalesce(1).write.parquet(f"{run.path}/_manifest")
     out.commit(run, rows=sum(r["row_count"] for r in manifest))
@@ -241,11 +259,23 @@ def all_course_reports(spark: SparkSession, data_dir: str, drive_prefix: str = D
 
 def _publish_course(spark: SparkSession, data_dir: str, course: str, drive_prefix: str,
                     out_dir: str | None) -> tuple[int, int, int]:
-    """Write one course's reports; returns its learners, master rows (ties as rows) and partner reports."""
+    """Write one course's reports; returns its learners, master rows (ties as rows) and partner reports.
+
+    The master and the partner reports lay out the same learner rows, which are joined once.
+    """
     d = CourseData(spark, data_dir, course, drive_prefix)
     base = f"{out_dir.rstrip('/')}/{quote(course, safe=' ')}" if out_dir else job_dir(spark, "course_reports", data_dir, course)
-    overwrite_table(_master(d), VersionedOutput(spark, f"{base}/master"))
-    partner_report_fanout(spark, data_dir, course, drive_prefix, f"{base}/partners", tables=d.tables)
-    copies = rpt.master_row_counts(d.gp, d.latest, d.table("credential_status"))
-    learners, rows = copies.agg(F.count_distinct("email"), F.coalesce(F.sum("copies"), F.lit(0))).first()
-    return learners, rows, d.partners.count()
+    layout = _layout(d)
+    rows = _learner_rows(d, layout).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        overwrite_table(rpt.report_rows(rows, layout), VersionedOutput(spark, f"{base}/master"))
+        if not rows.where(F.col(rpt.SHARE) > 0).isEmpty():
+            # Some learner's ties are dealt to several rows, but partner reports combine them all.
+            partner_report_fanout(spark, data_dir, course, drive_prefix, f"{base}/partners", tables=d.tables)
+        else:
+            _publish_partners(d, _routed(d, rows), layout, VersionedOutput(spark, f"{base}/partners"))
+        copies = rpt.master_row_counts(d.gp, rpt.tied_submissions(rows), d.table("credential_status"))
+        learners, total = copies.agg(F.count_distinct("email"), F.coalesce(F.sum("copies"), F.lit(0))).first()
+    finally:
+        rows.unpersist()
+    return learners, total, d.partners.count()
