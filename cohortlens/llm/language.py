@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -35,12 +35,23 @@ REJECTED = 0.001  # share of a language's own texts that may be rejected
 BLOCK = 1_000_000  # characters
 UNKNOWN = "und"
 
-NOT_LETTERS = regex.compile(r"[^\p{L}\p{M}]+")
+MARK, LETTER = 1, 2
+BLANK = ord(" ")
 PAD = " " * (ORDER - 1)  # two blanks in a row occur only before a text
 # One odd factor for each place in a run of characters; a run's hash is the sum of its products.
 FACTORS = np.random.default_rng(11).integers(2**62, 2**63, ORDER, dtype=np.uint64) * 2 + 1
 
 
+@lru_cache(maxsize=1)
+def character_kinds() -> np.ndarray:
+    """``LETTER``, ``MARK`` (a sign on a letter) or 0 for each code point."""
+    kinds, characters = np.zeros(0x110000, dtype=np.uint8), "".join(map(chr, range(0x110000)))
+    for kind, pattern in ((MARK, r"\p{M}+"), (LETTER, r"\p{L}+")):
+        for run in regex.finditer(pattern, characters):
+            kinds[run.start():run.end()] = kind
+    return kinds
+
+
 def letter_blocks(texts: Iterable[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Lower-cased letters of texts, about ``BLOCK`` at a time, with one blank for all between.
 
@@ -48,19 +59,24 @@ def letter_blocks(texts: Iterable[str]) -> Iterator[tuple[np.ndarray, np.ndarray
     these; the other places are only context.  Texts without a letter don't occur.
     """
     parts, numbers, size = [], [], 0
+    kinds, pad = character_kinds(), np.full(len(PAD), BLANK, dtype=np.uint32)
 
     def block():
-        codes = np.frombuffer("".join(parts).encode("utf-32-le"), dtype=np.uint32)
+        codes = np.concatenate(parts)
         lengths = np.array([len(part) for part in parts])
         place = np.arange(len(codes)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
         counts = place >= len(PAD)
         return codes, np.flatnonzero(counts), np.repeat(numbers, lengths)[counts]
 
     for number, text in enumerate(texts):
-        letters = NOT_LETTERS.sub(" ", text.lower()).strip(" ")
-        if not regex.search(r"\p{L}", letters):
+        codes = np.frombuffer(f"{text.lower()} ".encode("utf-32-le"), dtype=np.uint32)
+        kind = kinds[codes]
+        if not (kind == LETTER).any():
             continue
-        letters = f"{PAD}{letters} "
+        in_word = kind > 0
+        stays = in_word.copy()
+        stays[1:] |= in_word[:-1]  # what follows a word becomes its blank
+        letters = np.concatenate([pad, np.where(in_word, codes, BLANK)[stays]]).astype(np.uint32)
         for start in range(len(PAD), len(letters), BLOCK):
             parts.append(letters[start - len(PAD):start + BLOCK])
             numbers.append(number)
@@ -83,6 +99,15 @@ def run_hashes(codes: np.ndarray) -> list[np.ndarray]:
     return hashes
 
 
+def distinct_runs(codes: np.ndarray, places: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """``run_hashes``, an end of each distinct run of ``ORDER`` characters, and the number of the run at each place."""
+    hashes = run_hashes(codes)
+    same, found = pd.factorize(hashes[ORDER][places])  # doesn't sort, unlike np.unique
+    ends = np.empty(len(found), dtype=np.int64)
+    ends[same] = places
+    return hashes, ends, same
+
+
 @dataclass
 class HashArray:
     """Numbers by hash, found by binary search."""
@@ -121,9 +146,7 @@ class LanguageModels:
         """Number of characters of each text, and bits that each language needs for all of them."""
         size, bits = np.zeros(len(texts)), np.zeros((len(texts), len(self.names)))
         for codes, places, numbers in letter_blocks(texts):
-            hashes = run_hashes(codes)
-            _, first, same = np.unique(hashes[ORDER][places], return_index=True, return_inverse=True)
-            ends = places[first]
+            hashes, ends, same = distinct_runs(codes, places)
             size += np.bincount(numbers, minlength=len(texts))
             for language, lengths in enumerate(self.shares):
                 chance = np.full(len(ends), 1 / (self.characters[language] + 1))
@@ -153,9 +176,9 @@ def count_runs(labelled: DataFrame, half: Column | None = None) -> DataFrame:
         for batch in batches:
             for (lang, part), texts in batch.groupby(["lang", "half"])["text"]:
                 for codes, places, _ in letter_blocks(texts):
-                    _, first, n = np.unique(run_hashes(codes)[ORDER][places], return_index=True, return_counts=True)
-                    runs = codes[places[first][:, None] + np.arange(1 - ORDER, 1)]
-                    yield pd.DataFrame({"lang": lang, "half": part, "run": runs.view(f"<U{ORDER}").ravel(), "n": n})
+                    _, ends, same = distinct_runs(codes, places)
+                    runs = codes[ends[:, None] + np.arange(1 - ORDER, 1)]
+                    yield pd.DataFrame({"lang": lang, "half": part, "run": runs.view(f"<U{ORDER}").ravel(), "n": np.bincount(same)})
 
     return (labelled.where("lang IS NOT NULL AND text IS NOT NULL")
             .select("lang", (F.lit(0) if half is None else half).cast("int").alias("half"), "text")

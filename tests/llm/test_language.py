@@ -4,11 +4,14 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from cohortlens.llm import language
 from cohortlens.llm.labels import fold
-from cohortlens.llm.language import FOLDS, HELD_OUT, ORDER, PAD, LanguageModels, document_languages, fit, fit_on_labels, language_of
+from cohortlens.llm.language import (
+    FOLDS, HELD_OUT, ORDER, PAD, LanguageModels, distinct_runs, document_languages, fit, fit_on_labels, language_of, letter_blocks,
+)
 
 SYLLABLES = {"aa": ["ka", "to", "ri", "mu"], "bb": ["sch", "ung", "ein", "tz"], "जज": ["कि", "ता", "में", "है"]}
 
@@ -117,3 +120,16 @@ def test_held_out_documents(spark, sf001):
     found = document_languages(spark, sf001).where("held_out").join(
         spark.read.parquet(f"{sf001}/documents.parquet"), "doc_id").where("lang IS NOT NULL AND text IS NOT NULL")
     assert found.select(F.avg((F.col("lang_pred") == F.col("lang")).cast("int"))).first()[0] > 0.99
+
+
+def test_letters_and_distinct_runs_equal_the_definition():
+    for text in ("", "12 .", "́", "  Abc, déf!?", "Áb  3c", "İx \U0001f600 中文", "abc abc abc"):
+        letters = regex.sub(r"[^\p{L}\p{M}]+", " ", text.lower()).strip(" ")
+        wanted = [f"{PAD}{letters} "] if regex.search(r"\p{L}", letters) else []
+        blocks = list(letter_blocks([text]))
+        assert [codes.tobytes().decode("utf-32-le") for codes, _, _ in blocks] == wanted
+        for codes, places, _ in blocks:
+            _, ends, same = distinct_runs(codes, places)
+            runs = ["".join(map(chr, codes[end - ORDER + 1:end + 1])) for end in ends]
+            assert Counter({run: int((same == i).sum()) for i, run in enumerate(runs)}) == Counter(
+                wanted[0][i - ORDER + 1:i + 1] for i in range(len(PAD), len(wanted[0])))
