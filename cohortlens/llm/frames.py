@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from cohortlens.session import ensure_checkpoint_dir
 
+ROWS_AT_ONCE = 500  # results that a Python worker holds before it hands them on
 BLANKS = " \t-\r"  # white space between words: the space and the control characters 9 to 13
 
 
@@ -32,6 +33,12 @@ def free_name(frame: DataFrame, wanted: str) -> str:
     return wanted
 
 
+def results_in_parts(texts: pd.Series, of: Callable[[str], tuple], names: list[str]) -> Iterator[pd.DataFrame]:
+    """A function's results for texts, ``ROWS_AT_ONCE`` at a time, so that few are held in memory."""
+    for start in range(0, len(texts), ROWS_AT_ONCE):
+        yield pd.DataFrame([of(text or "") for text in texts.iloc[start:start + ROWS_AT_ONCE]], columns=names)
+
+
 def map_text(text: Column, returns: str, prepare: Callable[[], Callable[[str], tuple]]) -> Column:
     """Apply a function of one text in Arrow batches; ``returns`` lists the fields of the struct.
 
@@ -43,6 +50,6 @@ def map_text(text: Column, returns: str, prepare: Callable[[], Callable[[str], t
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         of = prepare()
         for texts in batches:
-            yield pd.DataFrame([of(text or "") for text in texts], columns=names)
+            yield from results_in_parts(texts, of, names)
 
     return run(text)
