@@ -2,8 +2,8 @@
 
 Texts are cut into pieces at punctuation, and pieces into words.  Runs of words form a weighted
 de Bruijn graph: a node is a run of four words, and an edge joins two nodes that overlap in
-three, so it is a run of five words, weighted by how often it occurs.  Only edges are counted in
-the texts, and at the ends of pieces the shorter runs that are left.  A phrase then occurs as
+three, so it is a run of five words, weighted by how often it occurs.  Only edges and single words are
+counted in the texts, and at the ends of pieces the shorter runs that are left.  A phrase then occurs as
 often as all edges that leave it, plus the ends of pieces that begin with it.
 
 A phrase that goes on in one way nearly every time it occurs lies on a path without branches.
@@ -11,11 +11,15 @@ Such paths are compacted into their longest phrase, so parts of phrases aren't r
 
 A phrase is as rare as the rarest pair of words in it, so an edge ends early where a rare pair
 begins.  That keeps most of the graph from being shuffled and changes no count that is reported.
+
+A phrase that begins or ends with a usual word, one that occurs more than u times, scores less than
+1000 * n / u among n words.  In a large corpus the best phrases all score more, so such phrases are
+left out at first.  Only languages whose best phrases don't all reach that score are counted in full.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import chain
 from zlib import crc32
@@ -31,10 +35,12 @@ LONGEST = 5  # words
 LEAST = 100  # occurrences
 PASSES_ON = 100  # per cent of a phrase's occurrences that lie in one longer phrase
 BEST = 2000  # phrases of each language
+USUAL = 5000  # occurrences, above which a word is usual
+MOST_USUAL = 100_000  # words that are treated as usual, the most frequent ones
 NO_LANGUAGE = "und"
 BLOCK = 2_000_000  # bytes of text
-FILTER_BITS = 27  # the filter of common words and pairs has 2 ** 27 bits
-KEY_BITS = 40  # of a hash, to count words and pairs by
+FILTER_BITS = 27  # the filter of common pairs has 2 ** 27 bits
+KEY_BITS = 40  # of a hash, to count pairs by
 
 BREAK = b"\xff"  # occurs in no text
 # Lower-cases A-Z, and turns punctuation and line ends into breaks.
@@ -67,22 +73,33 @@ def word_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, list[byt
             yield lang, *words(held)
 
 
-def run_keys(lang: str, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of each word, and of each word with the next one."""
+def word_counts(docs: DataFrame, least: int) -> DataFrame:
+    """Every ``word`` that occurs ``least`` times, by ``lang``; the empty word counts all words."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for lang, words, _ in word_blocks(batches):
+            found = Counter(words)
+            found[b""] = len(words)
+            yield pd.DataFrame({"lang": lang, "word": [word.decode() for word in found], "n": list(found.values())})
+
+    return (docs.mapInPandas(count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+            .where((F.col("n") >= least) | (F.col("word") == "")))
+
+
+def pair_keys(lang: str, words: list[bytes]) -> np.ndarray:
+    """Hashes of each word with the next one."""
     own = np.array([crc32(lang.encode())], dtype=np.uint64) * FACTORS[2]
     single = np.fromiter(map(crc32, words), dtype=np.uint64, count=len(words)) * FACTORS[0] + own
-    return single, single[:-1] * FACTORS[1] + single[1:]
+    return single[:-1] * FACTORS[1] + single[1:]
 
 
-def common_runs(docs: DataFrame, least: int) -> np.ndarray:
-    """A filter with a bit for every word and pair of words that occurs ``least`` times, and for few others.
+def common_pairs(docs: DataFrame, least: int) -> np.ndarray:
+    """A filter with a bit for every pair of words that occurs ``least`` times, and for few others.
 
-    Its size is fixed.  The more runs are common, the less it keeps out, but it never keeps out a common one.
+    Its size is fixed.  The more pairs are common, the less it keeps out, but it never keeps out a common one.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for lang, words, left in word_blocks(batches):
-            single, pair = run_keys(lang, words)
-            keys = np.concatenate([single, pair[left[:-1] > 1]]) >> np.uint64(64 - KEY_BITS)
+            keys = pair_keys(lang, words)[left[:-1] > 1] >> np.uint64(64 - KEY_BITS)
             keys, n = np.unique(keys, return_counts=True)
             yield pd.DataFrame({"key": keys.view(np.int64), "n": n})
 
@@ -96,60 +113,98 @@ def common_runs(docs: DataFrame, least: int) -> np.ndarray:
     return found.ravel()
 
 
-def longest_runs(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """Edges and ends of pieces (``run``) with their weight ``n``; the empty run counts all words."""
-    def is_common(keys: np.ndarray) -> np.ndarray:
-        bit = keys >> np.uint64(64 - FILTER_BITS)
-        return common[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 == 1
+def longest_runs(docs: DataFrame, common: np.ndarray, usual: dict[str, set[bytes]]) -> DataFrame:
+    """Edges and ends of pieces (``run``) of two words or more, with their weight ``n``.
 
+    A run that begins with a usual word is cut after its last word that isn't usual.
+    """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for lang, words, left in word_blocks(batches):
-            single, pair = run_keys(lang, words)
+            bit = pair_keys(lang, words) >> np.uint64(64 - FILTER_BITS)
+            is_common = common[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 == 1
             goes_on = np.zeros(len(words) + LONGEST, dtype=bool)
-            goes_on[:len(pair)] = is_common(pair) & (left[:-1] > 1)
-            length = is_common(single).astype(np.int64)
-            further = length == 1
+            goes_on[:len(bit)] = is_common & (left[:-1] > 1)
+            length = np.ones(len(words), dtype=np.int64)
+            further = np.ones(len(words), dtype=bool)
             for step in range(LONGEST - 1):
                 further = further & goes_on[step:step + len(words)]
                 length += further
-            runs = Counter(words[at] for at in np.flatnonzero(length == 1))
+            if lang in usual:
+                at = np.arange(len(words))
+                is_usual = np.fromiter(map(usual[lang].__contains__, words), dtype=bool, count=len(words))
+                last = np.maximum.accumulate(np.where(is_usual, -1, at))[at + length - 1]
+                length = np.where(is_usual, last - at + 1, length)
             starts = np.flatnonzero(length > 1)
-            runs.update(b" ".join(words[at:at + n]) for at, n in zip(starts.tolist(), length[starts].tolist()))
-            runs[b""] = len(words)
-            yield pd.DataFrame({"lang": lang, "run": [run.decode() for run in runs], "n": list(runs.values())})
+            runs = Counter(b" ".join(words[at:at + n]) for at, n in zip(starts.tolist(), length[starts].tolist()))
+            if runs:
+                yield pd.DataFrame({"lang": lang, "run": [run.decode() for run in runs], "n": list(runs.values())})
 
     return docs.mapInPandas(count, "lang string, run string, n long").groupBy("lang", "run").agg(F.sum("n").alias("n"))
 
 
-def phrase_counts(docs: DataFrame, least: int = LEAST) -> DataFrame:
+def with_language(docs: DataFrame) -> DataFrame:
+    """``lang`` and ``text``; a missing language is ``und`` and a missing text empty."""
+    return docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
+
+
+def phrase_counts(docs: DataFrame, least: int = LEAST, words: DataFrame | None = None, usual: DataFrame | None = None) -> DataFrame:
     """Every run of up to ``LONGEST`` words that occurs at least ``least`` times, by ``lang``, with its ``length``.
 
     ``docs`` has ``lang`` and ``text``; a missing language is ``und`` and a missing text empty.
-    The empty phrase has the length 0 and counts all words of the language.
+    The empty phrase has the length 0 and counts all words of the language.  ``words`` are the
+    ``word_counts``, if known.  Longer phrases that begin and end with ``usual`` words are not all counted.
     """
-    docs = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    runs = longest_runs(docs, common_runs(docs, least))
-    words = F.when(F.col("run") == "", 0).otherwise(F.size(F.split("run", " ")))
-    starts = F.explode(F.sequence(F.least(words, F.lit(1)), words)).alias("length")
-    return (runs.select("lang", "run", "n", starts)
-            .groupBy("lang", F.expr("substring_index(run, ' ', length)").alias("phrase"), "length")
-            .agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("length") == 0)))
-
-
-def collocations(docs: DataFrame, least: int = LEAST, best: int = BEST) -> DataFrame:
+    docs = with_language(docs)
+    words = word_counts(docs, least) if words is None else words
+    held = defaultdict(set)
+    for row in usual.collect() if usual is not None else []:
+        held[row.lang].add(row.word.encode())
+    runs = longest_runs(docs, common_pairs(docs, least), dict(held))
+    starts = F.explode(F.sequence(F.lit(2), F.size(F.split("run", " ")))).alias("length")
+    longer = (runs.select("lang", "run", "n", starts)
+              .groupBy("lang", F.expr("substring_index(run, ' ', length)").alias("phrase"), "length")
+              .agg(F.sum("n").alias("n")).where(F.col("n") >= least))
+    return words.select("lang", F.col("word").alias("phrase"), F.when(F.col("word") == "", 0).otherwise(1).alias("length"),
+                        "n").unionByName(longer)
+
+
+def collocations(docs: DataFrame, least: int = LEAST, best: int = BEST, usual: int | None = None) -> DataFrame:
     """The ``best`` phrases of each language by how much likelier they are than their parts by chance.
 
     A phrase is cut in two where that explains it best.  ``a`` is how often it occurs, ``l`` and
     ``r`` how often its parts do, ``n`` the number of words, and the score a * n / (l * r) in
     thousandths.  Ties go to the more frequent phrase, then to the first by its bytes.
+
+    With ``usual``, phrases that begin or end with a word that occurs more often are only counted in
+    languages where one of them may be among the best.  The result is the same, and large tables take less work.
     """
-    counts = cut_lineage(phrase_counts(docs, least))
+    if usual is None:
+        return best_phrases(cut_lineage(phrase_counts(docs, least)), best)
+    docs = with_language(docs)
+    words = cut_lineage(word_counts(docs, min(least, usual)))
+    ends = cut_lineage(words.where((F.col("n") > usual) & (F.col("word") != "")).orderBy(F.desc("n")).limit(MOST_USUAL)
+                       .select("lang", "word"))
+    found = cut_lineage(best_phrases(cut_lineage(phrase_counts(docs, least, words, ends)), best, ends))
+    settled = found.groupBy("lang").agg(F.count("*").alias("rows"), F.min("score").alias("score"), F.max("n").alias("n")).where(
+        (F.col("rows") == best) & (F.col("score") > F.call_function("div", 1000 * F.col("n"), F.lit(usual))))
+    unsettled = cut_lineage(ends.select("lang").distinct().join(settled, "lang", "left_anti"))
+    if unsettled.isEmpty():
+        return found
+    return found.join(unsettled, "lang", "left_anti").unionByName(
+        collocations(docs.join(F.broadcast(unsettled), "lang", "left_semi"), least, best))
+
+
+def best_phrases(counts: DataFrame, best: int, usual: DataFrame | None = None) -> DataFrame:
+    """Score the phrases of ``phrase_counts`` that neither begin nor end with a ``usual`` word, and rank the ``best``."""
     phrases = counts.where("length > 1").withColumnRenamed("n", "a")
     longer = phrases.where("length > 2").select("lang", F.explode(F.array(
         F.expr("substring_index(phrase, ' ', length - 1)"), F.expr("substring_index(phrase, ' ', 1 - length)"))).alias("phrase"),
         "a").groupBy("lang", "phrase").agg(F.max("a").alias("onward"))
     ends = phrases.join(longer, ["lang", "phrase"], "left").where(
         F.coalesce(100 * F.col("onward") < PASSES_ON * F.col("a"), F.lit(True)))
+    for side in (1, -1) if usual is not None else ():
+        end = usual.select("lang", F.col("word").alias("end"))
+        ends = ends.withColumn("end", F.substring_index("phrase", " ", side)).join(end, ["lang", "end"], "left_anti").drop("end")
     cuts = ends.withColumn("cut", F.explode(F.sequence(F.lit(1), F.col("length") - 1))).withColumns({
         "first": F.expr("substring_index(phrase, ' ', cut)"), "rest": F.expr("substring_index(phrase, ' ', cut - length)")})
     first, rest = (counts.where("length > 0").select("lang", F.col("phrase").alias(part), F.col("n").alias(name))
@@ -166,4 +221,4 @@ def collocations(docs: DataFrame, least: int = LEAST, best: int = BEST) -> DataF
 
 def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best phrases of each language in all documents."""
-    return collocations(read_table(spark, data_dir, "documents"))
+    return collocations(read_table(spark, data_dir, "documents"), usual=USUAL)
